@@ -161,3 +161,45 @@ def monthly_drift_trend(spark: SparkSession, data_dir: str, baseline=dt.date(202
     return out.select(
         "slot", F.col("month").alias(SNAPSHOT), "psi", P.retrain_decision(F.col("psi"), threshold).alias("alert")
     )
+
+
+# -- the drift check and retrain job ---------------------------------------------
+
+def drift_retrain_into(spark: SparkSession, baseline: DataFrame, current: DataFrame, out_dir: str,
+                       extract_path: str | None = None, threshold: float = THRESHOLD) -> DataFrame:
+    """Daily entry point: per-slot PSI, a JSON report, a run-log entry, retrain on drift.
+
+    ``baseline`` and ``current`` are feature rows; sides are tagged here, so any
+    two tables encoded by the same fitted encoding can be compared.  Only the
+    largest PSI reaches the driver.  When it is strictly above the threshold the
+    training run is started on ``extract_path`` and registers a new version;
+    otherwise nothing is registered.
+    """
+    from churnwatch.plans.model import churn_training_run_into
+    from churnwatch.session import store_dir
+
+    tagged = baseline.withColumn("side", F.lit(P.BASELINE)).unionByName(current.withColumn("side", F.lit(P.CURRENT)))
+    per_slot = P.psi_by_key(slot_values(tagged), ["slot"], "guarded").select("slot", "psi")
+    per_slot.write.mode("overwrite").parquet(os.path.join(out_dir, "psi_by_slot"))
+    per_slot = spark.read.parquet(os.path.join(out_dir, "psi_by_slot"))
+    largest = largest_psi(per_slot)
+    report = os.path.join(out_dir, "drift_report")
+    write_report(spark.createDataFrame([(largest,)], "psi double"), report)
+    psi = read_psi(spark, report)
+    import uuid
+
+    log_run(spark, store_dir(spark, "tracking"), uuid.uuid4().hex, "drift_detection", "drift_retrain",
+            metrics={"psi": psi})
+    retrain = decide(psi, threshold)
+    if retrain and extract_path is not None:
+        churn_training_run_into(spark, extract_path, os.path.join(out_dir, "retrain"))
+    return per_slot.withColumn("retrain", F.lit(retrain))
+
+
+def drift_retrain(spark: SparkSession, data_dir: str, baseline_before=BASELINE_BEFORE, current=CURRENT) -> DataFrame:
+    from churnwatch.sources.tables import table_path
+
+    fr = feature_rows(spark, data_dir)
+    base = fr.where(F.col(SNAPSHOT) < as_date(baseline_before))
+    cur = fr.where(F.col(SNAPSHOT) == as_date(current))
+    return drift_retrain_into(spark, base, cur, run_dir(spark, "drift_retrain"), table_path(data_dir, "subscribers"))

@@ -82,14 +82,19 @@ def fit_on_train(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> DataFr
     return fitted_encoding(spark, data_dir, snapshot).slot_table(spark)
 
 
-def encodable_records(raw: DataFrame) -> DataFrame:
-    """Latest records of every extract that the encoding accepts; churn may be null."""
-    rec = with_total(latest_records(raw))
-    ok = F.col("monthly_charges").isNotNull() & ~F.isnan("monthly_charges")
-    ok = ok & F.col("total").isNotNull() & ~F.isnan("total")
+def encodable(rec: DataFrame):
+    """Raw records the encoding accepts: charges, categories and a usable total."""
+    total = parse_number("total_charges")
+    ok = F.col("monthly_charges").isNotNull() & ~F.isnan("monthly_charges") & total.isNotNull() & ~F.isnan(total)
     for c in CATEGORICAL:
         ok = ok & F.col(c).isNotNull()
-    return normalised(rec.where(ok))
+    return ok
+
+
+def encodable_records(raw: DataFrame) -> DataFrame:
+    """Latest records of every extract that the encoding accepts; churn may be null."""
+    rec = latest_records(raw)
+    return normalised(with_total(rec.where(encodable(rec))))
 
 
 def assemble_features(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> DataFrame:
