@@ -203,3 +203,19 @@ def drift_retrain(spark: SparkSession, data_dir: str, baseline_before=BASELINE_B
     base = fr.where(F.col(SNAPSHOT) < as_date(baseline_before))
     cur = fr.where(F.col(SNAPSHOT) == as_date(current))
     return drift_retrain_into(spark, base, cur, run_dir(spark, "drift_retrain"), table_path(data_dir, "subscribers"))
+
+
+def slot_quantiles_approx(spark: SparkSession, data_dir: str, slots=(20, 21, 22), accuracy: int = 10_000) -> DataFrame:
+    """Approximate deciles of the continuous slots per extract, from mergeable sketches.
+
+    ``percentile_approx`` with accuracy ``a`` has rank error at most ``n / a``,
+    so 10,000 keeps every decile within 0.0001 n of its exact rank.
+    """
+    fr = feature_rows(spark, data_dir).where(F.col("features").isNotNull())
+    pairs = F.array(*[F.struct(F.lit(s).alias("slot"), F.try_element_at("features", F.lit(s + 1)).alias("v")) for s in slots])
+    long = fr.select(SNAPSHOT, F.explode(pairs).alias("p")).select(SNAPSHOT, "p.slot", "p.v").where(
+        F.col("v").isNotNull() & ~F.isnan("v")
+    )
+    qs = [i / 10 for i in range(1, 10)]
+    agg = long.groupBy(SNAPSHOT, "slot").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", qs, accuracy).alias("q"))
+    return agg.select(SNAPSHOT, F.col("slot").cast("int"), "n", *[F.col("q")[i].alias(f"q{(i + 1) * 10}") for i in range(9)])

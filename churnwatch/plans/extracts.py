@@ -32,6 +32,11 @@ def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_scan(spark, data_dir)
 
 
+def extract_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored extract row, as delivered, with the declared column types."""
+    return extract_scan(spark, data_dir)
+
+
 # -- validation ---------------------------------------------------------------
 
 def canonical_level(c: str) -> Column:
