@@ -37,7 +37,7 @@ def best_run_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     log = run_log(spark, data_dir)
     fm = final_metrics(log)
     exp = log.select("run_id", "experiment").distinct()
-    auc = fm.where((F.col("key") == "auc") & ~F.isnan("value")).select("run_id", F.col("value").alias("auc"), "run_name")
+    auc = fm.where((F.col("key") == "auc") & F.col("value").isNotNull() & ~F.isnan("value")).select("run_id", F.col("value").alias("auc"), "run_name")
     pr = fm.where(F.col("key") == "pr").select("run_id", F.col("value").alias("pr"))
     cand = auc.join(exp, "run_id")
     # highest auc, then the smallest run_id; a partial aggregate per experiment
