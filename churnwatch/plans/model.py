@@ -147,7 +147,10 @@ def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_and_evaluate(train: DataFrame, test: DataFrame, max_iter: int = TRAIN_MAX_ITER):
-    """(fit, metrics row) for one train/test pair."""
+    """(fit, metrics row) for one train/test pair; rows with a missing slot are left out."""
+    from churnwatch.functions.scoring import all_finite
+
+    train, test = train.where(all_finite("features")), test.where(all_finite("features"))
     f = logreg.fit(train, max_iter=max_iter)
     scored = test.withColumn(
         "score", sigmoid(margin("features", f.weight_column(), F.lit(f.intercept)))
@@ -231,7 +234,7 @@ def score_raw_with(model: PipelineModel, raw: DataFrame, version: str) -> DataFr
     from churnwatch.plans.features import encodable
 
     latest = latest_records(raw)
-    out = model.transform(latest.where(encodable(latest)))
+    out = model.transform(latest.where(encodable(latest) & F.col("tenure").isNotNull()))
     p = vector_to_array("probability")[1]
     return out.select(ID, SNAPSHOT, p.alias("probability"), F.col("prediction"), F.lit(version).alias("model_version"))
 
