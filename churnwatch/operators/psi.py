@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwatch.functions.text import is_finite
@@ -164,22 +164,97 @@ def psi_from_shares(s: DataFrame, keys: Sequence[str], form: str = "raw") -> Dat
     return agg.select(*keys, psi.alias("psi"), "n_baseline", "n_current")
 
 
+def _bin_arrays(v: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+    """Per ``by``: arrays of bin counts per side, clamped (``_all``) and in range (``_in``).
+
+    One aggregate with ``4 x bins`` conditional counters; each task combines
+    its rows into one row per ``by`` value before the shuffle.
+    """
+    def cnt(side: str, i: int, in_range: bool) -> Column:
+        cond = (F.col("side") == side) & (F.col("bin") == i)
+        if in_range:
+            cond = cond & F.col("in_range")
+        return F.count(F.when(cond, 1))
+
+    return v.groupBy(*by).agg(
+        *[F.array(*[cnt(side, i, kind == "in") for i in range(bins)]).alias(f"{side}_{kind}")
+          for side in (BASELINE, CURRENT) for kind in ("all", "in")]
+    )
+
+
+def _psi_of_arrays(b: Column, c: Column, form: str, floor: float) -> Column:
+    """PSI from two arrays of bin counts (same length)."""
+    tb = F.aggregate(b, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    tc = F.aggregate(c, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    if form == "guarded":
+        def term(x, y):
+            bs = F.greatest(x / tb, F.lit(floor))
+            cs = F.greatest(y / tc, F.lit(floor))
+            return (bs - cs) * F.log(bs / cs)
+        total = F.aggregate(F.zip_with(b, c, term), F.lit(0.0), lambda acc, t: acc + t)
+        return F.when((tb > 0) & (tc > 0), total)
+
+    def raw_term(x, y):
+        bs, cs = x / tb, y / tc
+        return (
+            F.when((x == 0) & (y == 0), F.lit(float("nan")))
+            .when((x == 0) | (y == 0), F.lit(INF))
+            .otherwise((bs - cs) * F.log(bs / cs))
+        )
+    terms = F.zip_with(b, c, raw_term)
+    total = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
+    any_nan = F.exists(terms, lambda t: F.isnan(t))
+    return F.when((tb == 0) | (tc == 0) | any_nan, F.lit(float("nan"))).otherwise(total)
+
+
+def psi_table(long_df: DataFrame, keys: Sequence[str], forms: Sequence[str] = ("guarded",), bins: int = 10,
+              groups: Sequence[str] = (), floor: float = SHARE_FLOOR) -> DataFrame:
+    """PSI per key (and current group) in the requested forms, from one counting pass.
+
+    Counts per ``(key, group, side, bin)`` are gathered into fixed-size arrays of
+    ``bins`` entries per key, so empty bins need no grid join and the PSI is
+    an expression over two small arrays.  Columns: keys, groups, ``psi_<form>``
+    per form, ``n_baseline``, ``n_current`` (clamped totals) and
+    ``n_current_in`` (in-range current values).
+    """
+    v = binned(long_df, keys, bins)
+    joined = _bin_arrays(v, [*keys, *groups], bins)
+    if groups:
+        # baseline rows carry null groups: hand their arrays to every group of the key
+        whole = Window.partitionBy(*keys)
+        is_base = F.col(groups[0]).isNull()
+        for kind in ("all", "in"):
+            c = f"{BASELINE}_{kind}"
+            joined = joined.withColumn(c, F.first(F.when(is_base, F.col(c)), ignorenulls=True).over(whole))
+        joined = joined.where(~is_base & F.col(f"{BASELINE}_all").isNotNull())
+    out = []
+    for form in forms:
+        kind = "in" if form == "raw" else "all"
+        out.append(_psi_of_arrays(F.col(f"{BASELINE}_{kind}"), F.col(f"{CURRENT}_{kind}"), form, floor).alias(f"psi_{form}"))
+
+    def total(a):
+        return F.aggregate(F.col(a), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+
+    return joined.select(
+        *keys, *groups, *out, total(f"{BASELINE}_all").alias("n_baseline"),
+        total(f"{CURRENT}_all").alias("n_current"), total(f"{CURRENT}_in").alias("n_current_in"),
+    )
+
+
 def psi_by_key(long_df: DataFrame, keys: Sequence[str], form: str = "guarded", bins: int = 10,
                groups: Sequence[str] = ()) -> DataFrame:
-    """PSI per key (and per current group) in one plan; see the module notes for the two forms."""
-    h = histograms(long_df, keys, bins, groups)
-    k = [*keys, *groups]
-    return psi_from_shares(shares(h, k, form), k, form)
+    """PSI per key (and per current group) in one plan; see the module notes for the two forms.
+
+    ``n_current`` counts the current values the form uses: in range for raw, all for guarded.
+    """
+    t = psi_table(long_df, keys, (form,), bins, groups)
+    n_cur = "n_current_in" if form == "raw" else "n_current"
+    return t.select(*keys, *groups, F.col(f"psi_{form}").alias("psi"), "n_baseline", F.col(n_cur).alias("n_current"))
 
 
 def psi_both_forms(long_df: DataFrame, keys: Sequence[str], bins: int = 10) -> DataFrame:
     """Raw and guarded PSI per key from one histogram pass."""
-    h = histograms(long_df, keys, bins)
-    raw = psi_from_shares(shares(h, keys, "raw"), keys, "raw").select(*keys, F.col("psi").alias("psi_raw"))
-    guarded = psi_from_shares(shares(h, keys, "guarded"), keys, "guarded").select(
-        *keys, F.col("psi").alias("psi_guarded")
-    )
-    return raw.join(guarded, list(keys))
+    return psi_table(long_df, keys, ("raw", "guarded"), bins).select(*keys, "psi_raw", "psi_guarded")
 
 
 def level_psi(long_df: DataFrame, keys: Sequence[str], floor: float = SHARE_FLOOR) -> DataFrame:

@@ -107,7 +107,12 @@ def assemble_features(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> D
 # -- the preparation job -------------------------------------------------------
 
 def prepare(raw: DataFrame, snapshot=EXTRACT, test_ratio: float = 0.3, seed: int = 42):
-    """(encoding, encoded rows with split and label, quarantine) for one extract."""
+    """(encoding, encoded rows with split and label, quarantine, cached records) for one extract.
+
+    The latest records of the extract are persisted for the fit and the two
+    writes; the caller releases them (``cached.unpersist()``) when done.  A lost
+    cached block is recomputed from its lineage.
+    """
     snap = raw.where(F.col(SNAPSHOT) == as_date(snapshot))
     rec = with_total(latest_records(snap))
     null_category = F.lit(False)
@@ -119,22 +124,23 @@ def prepare(raw: DataFrame, snapshot=EXTRACT, test_ratio: float = 0.3, seed: int
         .when(F.col("monthly_charges").isNull() | F.isnan("monthly_charges"), F.lit("missing_monthly"))
         .when(F.col("total").isNull() | F.isnan("total"), F.lit("missing_total"))
     )
-    rec = rec.withColumn("reason", reason)
+    rec = rec.withColumn("reason", reason).persist()
     quarantine = rec.where(F.col("reason").isNotNull()).select(ID, SNAPSHOT, "loaded_at", "reason")
     kept = normalised(rec.where(F.col("reason").isNull() & is_kept(rec)))
     train, _ = split_rows(kept, test_ratio, seed)
     state = enc.Encoding.fit(kept, train)
     rows = state.label(state.encode(kept)).withColumn("split", split_label(ID, test_ratio, seed))
-    return state, rows.select(ID, SNAPSHOT, "split", "label", "features"), quarantine
+    return state, rows.select(ID, SNAPSHOT, "split", "label", "features"), quarantine, rec
 
 
 def prepare_features_into(spark: SparkSession, extract_path: str, out_dir: str, snapshot=EXTRACT,
                           test_ratio: float = 0.3, seed: int = 42) -> DataFrame:
     """Daily entry point: train and test feature tables, quarantine and encoding under ``out_dir``."""
     raw = read_declared(spark, extract_path, SUBSCRIBER_SCHEMA)
-    state, rows, quarantine = prepare(raw, snapshot, test_ratio, seed)
+    state, rows, quarantine, cached = prepare(raw, snapshot, test_ratio, seed)
     rows.write.mode("overwrite").partitionBy("split").parquet(os.path.join(out_dir, "features"))
     quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    cached.unpersist()
     spark.createDataFrame([(state.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(
         os.path.join(out_dir, "encoding")
     )

@@ -156,8 +156,9 @@ def fit_and_evaluate(train: DataFrame, test: DataFrame, max_iter: int = TRAIN_MA
         "score", sigmoid(margin("features", f.weight_column(), F.lit(f.intercept)))
     )
     a = curves.areas(scored, [], "score", "label").first()
-    loss = logreg.log_loss(train, f.intercept, f.weights).first()["log_loss"]
-    return f, {"auc_roc": a["auc_roc"], "auc_pr": a["auc_pr"], "train_log_loss": loss}
+    loss = logreg.log_loss(train, f.intercept, f.weights).first()
+    return f, {"auc_roc": a["auc_roc"], "auc_pr": a["auc_pr"], "train_log_loss": loss["log_loss"],
+               "n_train": loss["n"], "n_test": (a["n_pos"] or 0) + (a["n_neg"] or 0)}
 
 
 def register(spark: SparkSession, f: logreg.Fit, model: PipelineModel, *, name: str, run_id: str,
@@ -182,7 +183,7 @@ def train_evaluate_rows(spark: SparkSession, fr: DataFrame, name: str = MODEL_NA
     log_run(spark, store_dir(spark, "tracking"), run_id, EXPERIMENT, "train_evaluate",
             metrics={"auc": metrics["auc_roc"], "pr": metrics["auc_pr"], "loss": metrics["train_log_loss"]},
             params={"maxIter": TRAIN_MAX_ITER, "regParam": 0.0})
-    n_train, n_test = train.count(), test.count()
+    n_train, n_test = metrics["n_train"], metrics["n_test"]
     return spark.createDataFrame(
         [(n_train, n_test, metrics["auc_roc"], metrics["auc_pr"], metrics["train_log_loss"])],
         "n_train bigint, n_test bigint, auc_roc double, auc_pr double, train_log_loss double",
@@ -207,7 +208,8 @@ def churn_training_run_into(spark: SparkSession, extract_path: str, out_dir: str
     run_id = uuid.uuid4().hex
     version = register(spark, f, model, name=name, run_id=run_id, encoding_json=state.to_json(),
                        input_schema="raw subscriber extract row", example=None)
-    n_train, n_test = train.count(), test.count()
+    sizes = {r["split"]: r["count"] for r in feats.groupBy("split").count().collect()}
+    n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
     log_run(spark, store_dir(spark, "tracking"), run_id, EXPERIMENT, "churn_training_run",
             metrics={"auc": metrics["auc_roc"], "pr": metrics["auc_pr"], "loss": metrics["train_log_loss"]},
             params={"maxIter": TRAIN_MAX_ITER, "regParam": 0.0, "test_ratio": 0.3, "seed": 42})
