@@ -13,11 +13,31 @@ from churnwatch.functions.text import col_of
 
 
 def margin(features: str | Column, weights: str | Column, intercept: str | Column) -> Column:
-    """m = intercept + sum(weights[i] * features[i])."""
+    """m = intercept + sum(weights[i] * features[i]) for per-row weight arrays.
+
+    Higher-order functions are evaluated without code generation; use
+    :func:`fixed_margin` when the coefficients are known.
+    """
     products = F.zip_with(col_of(features), col_of(weights), lambda x, w: x * w)
     return col_of(intercept) + F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
 
 
+def fixed_margin(features: str | Column, weights, intercept: float) -> Column:
+    """m for known coefficients, as plain arithmetic inside whole-stage code generation.
+
+    Products are summed left to right and the intercept added last, the same
+    order as :func:`margin`, so both give bit-identical scores.
+    """
+    f = col_of(features)
+    terms = [f[i] * F.lit(float(w)) for i, w in enumerate(weights)]
+    if not terms:
+        return F.lit(float(intercept))
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return F.lit(float(intercept)) + total
+
+
 def sigmoid(m: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
 

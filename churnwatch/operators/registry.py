@@ -55,6 +55,11 @@ class ServingModel:
     def weight_column(self) -> Column:
         return F.array(*[F.lit(float(w)) for w in self.weights])
 
+    def margin(self, features: str | Column = "features") -> Column:
+        from churnwatch.functions.scoring import fixed_margin
+
+        return fixed_margin(features, self.weights, self.intercept)
+
 
 class NoServingModel(RuntimeError):
     """Raised when a model name has no loadable production version."""

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.functions.scoring import margin, predicted_class, scorable, sigmoid
+from churnwatch.functions.scoring import fixed_margin, predicted_class, scorable, sigmoid
 from churnwatch.functions.split import is_test
 from churnwatch.operators import curves, logreg
 from churnwatch.operators.encoding import ArrayToVector
@@ -44,7 +44,7 @@ def production_model(spark: SparkSession, data_dir: str, name: str = MODEL_NAME)
 
 def score(rows: DataFrame, model: ServingModel, features: str = "features") -> DataFrame:
     """Rows the model can score, with ``margin`` and ``probability``."""
-    m = margin(features, model.weight_column(), F.lit(model.intercept))
+    m = model.margin(features)
     return rows.where(scorable(features, model.width)).withColumn("margin", m).withColumn(
         "probability", sigmoid(F.col("margin"))
     )
@@ -152,9 +152,7 @@ def fit_and_evaluate(train: DataFrame, test: DataFrame, max_iter: int = TRAIN_MA
 
     train, test = train.where(all_finite("features")), test.where(all_finite("features"))
     f = logreg.fit(train, max_iter=max_iter)
-    scored = test.withColumn(
-        "score", sigmoid(margin("features", f.weight_column(), F.lit(f.intercept)))
-    )
+    scored = test.withColumn("score", sigmoid(f.margin("features")))
     a = curves.areas(scored, [], "score", "label").first()
     loss = logreg.log_loss(train, f.intercept, f.weights).first()
     return f, {"auc_roc": a["auc_roc"], "auc_pr": a["auc_pr"], "train_log_loss": loss["log_loss"],
@@ -270,8 +268,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("model_name") == MODEL_NAME) & (F.col("version") == version)
     ).first()
     direct = feats.select(
-        ID, SNAPSHOT, sigmoid(margin("features", F.array(*[F.lit(w) for w in stored["weights"]]),
-                                     F.lit(stored["intercept"]))).alias("saved_p")
+        ID, SNAPSHOT, sigmoid(fixed_margin("features", stored["weights"], stored["intercept"])).alias("saved_p")
     )
     schema = store.load_schema(spark, root, MODEL_NAME, version)
     return direct.join(again, [ID, SNAPSHOT]).select(
@@ -284,28 +281,47 @@ def version_backtest(spark: SparkSession, data_dir: str, month=dt.date(2024, 11,
                      max_models: int = 10_000) -> DataFrame:
     """ROC area of every registered version with weights on one labelled month.
 
-    Every row is scored by every candidate model.  The candidates (a registry
-    slice of at most ``max_models`` coefficient vectors, checked before use)
-    are inlined into the plan as one array, so each row yields one
-    ``(model, score)`` pair per model without any join, and the curve points of
-    all models come from one distributed aggregate.
+    Every row is scored by every candidate model: a dense product of the row
+    batch with the coefficient matrix, done per Arrow batch with NumPy.  The
+    matrix (at most ``max_models`` x ``width`` doubles, checked before use) is
+    shipped with the task; products are accumulated left to right as in the SQL
+    scoring, so scores match the single-model path bit for bit.  The curve
+    points of all models then come from one distributed aggregate.
     """
+    import numpy as np
+    import pandas as pd
+
     reg = registry(spark, data_dir).where(F.col("weights").isNotNull() & (F.size("weights") == width))
-    models = reg.select("model_name", "version", "intercept", "weights").collect() if reg.count() <= max_models else None
-    if models is None:
-        raise ValueError(f"more than {max_models} candidate models; back-test them in slices")
+    n_models = reg.count()
+    if n_models > max_models:
+        raise ValueError(f"{n_models} candidate models exceed {max_models}; back-test them in slices")
+    models = reg.select("model_name", "version", "intercept", "weights").orderBy("model_name", "version").collect()
+    if not models:
+        return spark.createDataFrame([], "model_name string, version string, n bigint, auc_roc double")
+    weights = np.array([list(m["weights"]) for m in models], dtype=np.float64)
+    intercepts = np.array([float(m["intercept"]) for m in models], dtype=np.float64)
     rows = usable_rows(feature_rows(spark, data_dir), width).where(F.col(SNAPSHOT) == as_date(month))
-    cands = F.array(*[
-        F.struct(F.lit(m["model_name"]).alias("model_name"), F.lit(m["version"]).alias("version"),
-                 F.lit(float(m["intercept"])).alias("b"), F.array(*[F.lit(float(w)) for w in m["weights"]]).alias("w"))
-        for m in models
-    ])
-    scored = rows.select("label", F.explode(F.transform(cands, lambda c: F.struct(
-        c["model_name"].alias("model_name"), c["version"].alias("version"),
-        sigmoid(margin(F.col("features"), c["w"], c["b"])).alias("score"),
-    ))).alias("s")).select("s.model_name", "s.version", "s.score", "label")
-    a = curves.areas(scored, ["model_name", "version"], "score", "label")
-    return a.select("model_name", "version", (F.col("n_pos") + F.col("n_neg")).alias("n"), "auc_roc")
+
+    def score_all(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy())
+            acc = x[:, [0]] * weights[:, 0]
+            for i in range(1, width):
+                acc = acc + x[:, [i]] * weights[:, i]
+            p = 1.0 / (1.0 + np.exp(-(intercepts + acc)))
+            n, k = p.shape
+            yield pd.DataFrame({"model": np.tile(np.arange(k, dtype=np.int32), n), "score": p.ravel(),
+                                "label": np.repeat(pdf["label"].to_numpy(), k)})
+
+    scored = rows.select("features", "label").mapInPandas(score_all, "model int, score double, label double")
+    a = curves.areas(scored, ["model"], "score", "label")
+    names = spark.createDataFrame([(i, m["model_name"], m["version"]) for i, m in enumerate(models)],
+                                  "model int, model_name string, version string")
+    return a.join(F.broadcast(names), "model").select(
+        "model_name", "version", (F.col("n_pos") + F.col("n_neg")).alias("n"), "auc_roc"
+    )
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str, first=dt.date(2024, 2, 1), last=dt.date(2024, 11, 1)) -> DataFrame:
@@ -323,8 +339,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str, first=dt.date(2024, 2,
         train = rows.where(F.col(SNAPSHOT) < F.lit(m))
         f = logreg.fit(train)
         test = rows.where(F.col(SNAPSHOT) == F.lit(m))
-        parts.append(test.select(F.lit(m).alias("month"), "label", sigmoid(
-            margin("features", f.weight_column(), F.lit(f.intercept))).alias("score")))
+        parts.append(test.select(F.lit(m).alias("month"), "label", sigmoid(f.margin("features")).alias("score")))
         counts.append((m, train.count()))
     if not parts:
         return spark.createDataFrame([], "month date, n_train bigint, n_test bigint, auc_roc double, auc_pr double")

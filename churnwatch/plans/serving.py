@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.functions.scoring import margin, sigmoid
+from churnwatch.functions.scoring import sigmoid
 from churnwatch.functions.timeparts import MICROS_PER_HOUR, seconds_between, utc_date, utc_floor
 from churnwatch.operators import psi as P
 from churnwatch.operators import registry as R
@@ -101,7 +101,7 @@ def scored_vectors(requests: DataFrame, model: R.ServingModel) -> DataFrame:
         "_chk", Q.checked_body("body", F.lit(model.width))
     ).where(F.col("_chk.error").isNull())
     vec = valid.select("request_id", "received_at", F.explode("_chk.vectors").alias("x"))
-    return vec.withColumn("p", sigmoid(margin("x", model.weight_column(), F.lit(model.intercept))))
+    return vec.withColumn("p", sigmoid(model.margin("x")))
 
 
 def score_drift(spark: SparkSession, data_dir: str, name: str = MODEL_NAME,
