@@ -117,3 +117,31 @@ def score_drift(spark: SparkSession, data_dir: str, name: str = MODEL_NAME,
         F.col("side").isNotNull()
     )
     return P.psi_by_key(long, ["key"], "guarded").select("psi", "n_baseline", "n_current")
+
+
+def score_drift_by_model(spark: SparkSession, data_dir: str, baseline_before=dt.date(2024, 7, 1),
+                         current_month=dt.date(2024, 12, 1)) -> DataFrame:
+    """Guarded PSI of predicted probabilities per served model, early year against December.
+
+    Each first receipt is scored by the model version serving now (the
+    registry's production row of its name, joined as a small table); bins are
+    per model, so one plan covers every model name.
+    """
+    from churnwatch.functions.scoring import margin
+    from churnwatch.operators.registry import production_versions
+
+    reg = read_table(spark, data_dir, "model_registry")
+    prod = production_versions(reg).where(F.col("weights").isNotNull()).select(
+        F.col("model_name").alias("m_name"), "intercept", "weights"
+    )
+    req = first_receipt_rows(spark, data_dir)
+    r = req.join(prod, req["model_name"] == prod["m_name"])
+    r = r.withColumn("_chk", Q.checked_body("body", F.size("weights"))).where(F.col("_chk.error").isNull())
+    vec = r.select("model_name", "received_at", "intercept", "weights", F.explode("_chk.vectors").alias("x"))
+    p = sigmoid(margin("x", "weights", "intercept"))
+    d = utc_date("received_at")
+    side = F.when(d < F.lit(baseline_before), F.lit(P.BASELINE)).when(
+        F.trunc(d, "month") == F.lit(current_month), F.lit(P.CURRENT)
+    )
+    long = vec.select("model_name", side.alias("side"), p.alias("value")).where(F.col("side").isNotNull())
+    return P.psi_by_key(long, ["model_name"], "guarded").select("model_name", "psi", "n_baseline", "n_current")
