@@ -25,3 +25,13 @@ def is_test(customer_id: str | Column, test_ratio: float = 0.3, seed: int = 42)
 
 def split_label(customer_id: str | Column, test_ratio: float = 0.3, seed: int = 42) -> Column:
     return F.when(is_test(customer_id, test_ratio, seed), F.lit("test")).otherwise(F.lit("train"))
+
+
+def random_split(df, test_ratio: float = 0.3, seed: int = 42):
+    """(train, test) by ``randomSplit``, the sampling the original job used.
+
+    Sizes are approximate and the assignment depends on partitioning, so a
+    rerun on repartitioned data can move rows; prefer :func:`is_test`.
+    """
+    train, test = df.randomSplit([1.0 - test_ratio, test_ratio], seed)
+    return train, test

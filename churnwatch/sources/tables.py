@@ -73,3 +73,19 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored extract row and value exactly as delivered, with declared types."""
     return read_declared(spark, table_path(data_dir, "subscribers"), SUBSCRIBER_SCHEMA)
+
+
+def read_extract_csv(spark: SparkSession, path: str, schema: T.StructType | None = SUBSCRIBER_SCHEMA) -> DataFrame:
+    """Read a headered CSV extract.
+
+    With a schema (the default) there is no inference pass and every value keeps
+    its declared type; text is not trimmed, so a single-space total stays a
+    single space.  ``schema=None`` infers types from the data, as a one-off
+    exploration would, at the cost of an extra pass.
+    """
+    reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).option("mode", "FAILFAST")
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(schema).option("enforceSchema", False).csv(path)

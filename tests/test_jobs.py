@@ -124,3 +124,29 @@ def test_churn_training_counts_match_preparation(spark, sf001):
     feats = features.prepare_features(spark, sf001)
     assert run["n_train"] == feats.where(F.col("split") == "train").count()
     assert run["n_test"] == feats.where(F.col("split") == "test").count()
+
+
+def test_csv_extract_round_trip(spark, odd):
+    from churnwatch.sources.tables import read_extract_csv
+
+    src = spark.read.parquet(table_path(odd, "subscribers"))
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "extract")
+    src.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).option("emptyValue", "").option(
+        "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+    back = read_extract_csv(spark, path)
+    assert back.schema == SUBSCRIBER_SCHEMA
+    cols = [c for c in src.columns if c != "total_charges"]
+    assert back.select(cols).exceptAll(src.select(cols)).count() == 0
+    assert src.select(cols).exceptAll(back.select(cols)).count() == 0
+    spaces = back.where(F.col("total_charges") == " ").count()
+    assert spaces == src.where(F.col("total_charges") == " ").count() and spaces > 0
+
+
+def test_random_split_is_disjoint_and_whole(spark, sf001):
+    from churnwatch.functions.split import random_split
+
+    ids = spark.read.parquet(table_path(sf001, "subscribers")).select("customer_id").distinct()
+    train, test = random_split(ids)
+    assert train.count() + test.count() == ids.count()
+    assert train.join(test, "customer_id").count() == 0
