@@ -279,3 +279,27 @@ def level_psi(long_df: DataFrame, keys: Sequence[str], floor: float = SHARE_FLOO
 def retrain_decision(psi: Column, threshold: float = 0.2) -> Column:
     """Strictly above the threshold; NaN and null never retrain, +infinity does."""
     return F.coalesce(F.when(~F.isnan(psi), psi > F.lit(threshold)), F.lit(False))
+
+
+def histogram_on_given_edges(df: DataFrame, value: str, edges: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Counts per bin for explicit, increasing edges ``e_0 < ... < e_k``.
+
+    Bins are ``[e_i, e_{i+1})`` with the last one closed; values outside
+    ``[e_0, e_k]`` and non-finite values are not counted.  Every bin appears,
+    empty ones with 0.  Columns: ``by..., bin, lo, hi, n``.
+    """
+    e = [float(x) for x in edges]
+    if len(e) < 2 or any(b <= a for a, b in zip(e, e[1:])):
+        raise ValueError("edges must be at least two increasing numbers")
+    x = F.col(value)
+    inner = [(x >= F.lit(v)).cast("int") for v in e[1:-1]]
+    b = F.lit(0)
+    for t in inner:
+        b = b + t
+    inside = is_finite(value) & (x >= F.lit(e[0])) & (x <= F.lit(e[-1]))
+    counts = df.where(inside).groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    bins = F.array(*[F.struct(F.lit(i).alias("bin"), F.lit(e[i]).alias("lo"), F.lit(e[i + 1]).alias("hi"))
+                     for i in range(len(e) - 1)])
+    keys = df.select(*by).distinct() if by else df.sparkSession.range(1).select()
+    grid = keys.select(*by, F.inline(bins))
+    return grid.join(counts, [*by, "bin"], "left").fillna(0, ["n"]).select(*by, "bin", "lo", "hi", F.col("n").cast("bigint"))

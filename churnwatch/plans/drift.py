@@ -21,7 +21,7 @@ from churnwatch.plans.features import feature_rows
 from churnwatch.session import run_dir
 from churnwatch.sources.reports import read_psi, write_report
 from churnwatch.sources.runlog import log_run
-from churnwatch.sources.tables import read_table
+
 
 BASELINE_BEFORE = dt.date(2024, 7, 1)
 CURRENT = dt.date(2024, 12, 1)

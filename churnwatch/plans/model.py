@@ -22,7 +22,7 @@ from churnwatch.functions.split import is_test
 from churnwatch.operators import curves, logreg
 from churnwatch.operators.encoding import ArrayToVector
 from churnwatch.operators.records import ID, SNAPSHOT, as_date
-from churnwatch.operators.registry import ServingModel, broadcast_if_small, serving_model
+from churnwatch.operators.registry import ServingModel, serving_model
 from churnwatch.plans.features import EXTRACT, feature_rows, prepare_features_into
 from churnwatch.session import run_dir, store_dir
 from churnwatch.sources import store

@@ -214,3 +214,15 @@ def test_split_is_stable_and_partition_free(spark):
     h = spark.createDataFrame([("0427-KQZPD",)], "customer_id string").select(split_bucket("customer_id")).first()[0]
     import hashlib
     assert h == int(hashlib.md5(b"42:0427-KQZPD").hexdigest()[:8], 16) % 10000
+
+
+def test_histogram_on_given_edges_matches_numpy(spark):
+    import numpy as np
+
+    vals = [0.0, 0.5, 1.0, 2.0, 2.5, 3.0, -1.0, 9.0, float("nan"), None]
+    edges = [0.0, 1.0, 2.5, 3.0]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = [r["n"] for r in P.histogram_on_given_edges(df, "x", edges).orderBy("bin").collect()]
+    finite = [v for v in vals if v is not None and not math.isnan(v)]
+    want = np.histogram(finite, bins=edges)[0].tolist()
+    assert got == want
