@@ -203,19 +203,26 @@ def tenure_cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_churn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers present, new and churned per extract."""
+    """Customers present, new and churned per extract.
+
+    Built from partial aggregates only (records per extract, first extract per
+    customer), so a customer with very many rows never lands in one task.
+    """
     rec = records(spark, data_dir)
-    first = F.min(SNAPSHOT).over(Window.partitionBy(ID))
-    rec = rec.withColumn("first_snapshot", first)
     churned = norm_text("churn") == F.lit("yes")
-    out = rec.groupBy(SNAPSHOT).agg(
+    per = rec.groupBy(SNAPSHOT).agg(
         F.count(F.lit(1)).alias("n_customers"),
-        F.count(F.when(F.col(SNAPSHOT) == F.col("first_snapshot"), 1)).alias("n_new"),
         F.count(F.when(churned, 1)).alias("n_churned"),
         F.count("churn").alias("n_labelled"),
     )
+    new = rec.groupBy(ID).agg(F.min(SNAPSHOT).alias(SNAPSHOT)).groupBy(SNAPSHOT).agg(
+        F.count(F.lit(1)).alias("n_new")
+    )
+    out = per.join(new, SNAPSHOT, "left")
     rate = F.when(F.col("n_labelled") > 0, F.col("n_churned") / F.col("n_customers"))
-    return out.select(SNAPSHOT, "n_customers", "n_new", "n_churned", rate.alias("churn_rate"))
+    return out.select(
+        SNAPSHOT, "n_customers", F.coalesce("n_new", F.lit(0)).alias("n_new"), "n_churned", rate.alias("churn_rate")
+    )
 
 
 def distinct_customers_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:

@@ -92,8 +92,8 @@ def test_half_probability_is_class_zero(spark):
 )
 def test_curve_areas(spark, pairs, roc, pr):
     df = spark.createDataFrame(pairs, "score double, label double")
-    for blocks in (2, 1 << 16):
-        a = curves.areas(df, blocks=blocks).first()
+    for parts in (1, 3, 8):
+        a = curves.areas(df, partitions=parts).first()
         assert a["auc_roc"] == pytest.approx(roc, abs=1e-6)
         assert a["auc_pr"] == pytest.approx(pr, abs=1e-6)
 
@@ -109,7 +109,7 @@ def test_curve_areas_match_brute_force_per_group(spark):
     rnd = random.Random(7)
     rows = [(g, round(rnd.random(), 2), float(rnd.random() < 0.3 + 0.1 * g)) for g in range(3) for _ in range(300)]
     df = spark.createDataFrame(rows, "g int, score double, label double")
-    got = {r["g"]: r["auc_roc"] for r in curves.areas(df, ["g"], blocks=8).collect()}
+    got = {r["g"]: r["auc_roc"] for r in curves.areas(df, ["g"], partitions=5).collect()}
     for g in range(3):
         assert got[g] == pytest.approx(_brute_auc([(s, y) for gg, s, y in rows if gg == g]), abs=1e-12)
     binned = curves.binned_roc_auc(df, ["g"], num_bins=1000).collect()
