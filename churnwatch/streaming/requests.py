@@ -115,11 +115,13 @@ def stream_request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 RESULT_COLUMNS = ["request_id", "position", "model_name", "model_version", "probability", "prediction", "received_at"]
 
 
-def score_batch(requests: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(results, errors) for first receipts ``request_id, model_name, body, received_at``.
+def score_outcomes(requests: DataFrame, registry: DataFrame) -> DataFrame:
+    """Scored vectors and error rows of first receipts ``request_id, model_name, body, received_at``.
 
-    The production versions (one small row per model name) are joined to the
-    requests; the planner broadcasts them when they are small.
+    One pass: a valid request yields one row per vector (``reason`` null), a
+    failed one a single row with its ``reason``.  The production versions (one
+    small row per model name) are joined to the requests; the planner
+    broadcasts them when they are small.
     """
     prod = production_versions(registry).select(
         F.col("model_name").alias("m_name"), F.col("version").alias("model_version"), "intercept", "weights"
@@ -132,17 +134,24 @@ def score_batch(requests: DataFrame, registry: DataFrame) -> tuple[DataFrame, Da
         .when(F.col("weights").isNull(), F.lit("production version has no weights"))
         .otherwise(F.col("_chk.error"))
     )
-    chk = chk.withColumn("reason", reason)
-    errors = chk.where(F.col("reason").isNotNull()).select("request_id", "model_name", "received_at", "reason")
-    ok = chk.where(F.col("reason").isNull()).select(
-        "request_id", "model_name", "model_version", "received_at", "intercept", "weights",
-        F.posexplode("_chk.vectors").alias("position", "x"),
-    )
-    p = sigmoid(margin("x", "weights", "intercept"))
-    results = ok.withColumn("probability", p).select(
+    vectors = F.when(reason.isNull(), F.col("_chk.vectors"))
+    out = chk.select(
+        "request_id", "model_name", "model_version", "received_at", "intercept", "weights", reason.alias("reason"),
+        F.posexplode_outer(vectors).alias("position", "x"),
+    ).where(F.col("reason").isNotNull() | F.col("position").isNotNull())
+    p = F.when(F.col("reason").isNull(), sigmoid(margin("x", "weights", "intercept")))
+    return out.withColumn("probability", p).select(
         "request_id", F.col("position").cast("int"), "model_name", "model_version", "probability",
-        predicted_class(F.col("probability")).alias("prediction"), "received_at",
+        F.when(F.col("reason").isNull(), predicted_class(F.col("probability"))).alias("prediction"),
+        "received_at", "reason",
     )
+
+
+def score_batch(requests: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(results, errors) for first receipts; see :func:`score_outcomes`."""
+    o = score_outcomes(requests, registry)
+    results = o.where(F.col("reason").isNull()).select(*RESULT_COLUMNS)
+    errors = o.where(F.col("reason").isNotNull()).select("request_id", "model_name", "received_at", "reason")
     return results, errors
 
 
@@ -156,11 +165,15 @@ def start_scoring(stream: DataFrame, registry_path: str, out_dir: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         registry = spark.read.parquet(registry_path)
-        results, errors = score_batch(batch, registry)
-        results.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "results", f"batch={batch_id}"))
-        errors.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "errors", f"batch={batch_id}"))
+        outcome = score_outcomes(batch, registry).withColumn("batch_id", F.lit(batch_id)).persist()
+        try:
+            outcome.where(F.col("reason").isNull()).select(*RESULT_COLUMNS, "batch_id").write.mode("overwrite").parquet(
+                os.path.join(out_dir, "results", f"batch={batch_id}"))
+            outcome.where(F.col("reason").isNotNull()).select(
+                "request_id", "model_name", "received_at", "reason", "batch_id"
+            ).write.mode("overwrite").parquet(os.path.join(out_dir, "errors", f"batch={batch_id}"))
+        finally:
+            outcome.unpersist()
 
     return (
         first.writeStream.outputMode("update")
