@@ -328,8 +328,9 @@ def extract_ingest_into(spark: SparkSession, extract_path: str, out_dir: str) ->
     """
     raw = read_declared(spark, extract_path, SUBSCRIBER_SCHEMA)
     clean, quarantine = ingest(raw)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    clean.write.mode("overwrite").partitionBy(SNAPSHOT).parquet(os.path.join(out_dir, "subscribers_clean"))
+    clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT).parquet(
+        os.path.join(out_dir, "subscribers_clean")
+    )
     quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     return spark.read.parquet(os.path.join(out_dir, "subscribers_clean"))
 

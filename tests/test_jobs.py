@@ -150,3 +150,34 @@ def test_random_split_is_disjoint_and_whole(spark, sf001):
     train, test = random_split(ids)
     assert train.count() + test.count() == ids.count()
     assert train.join(test, "customer_id").count() == 0
+
+
+def test_reports_hold_when_one_key_has_a_third_of_the_rows(spark, odd):
+    """A hot customer and a hot request id: results still equal the reference SQL."""
+    from churnwatch.plans import serving
+    from churnwatch.plans.reference_sql import reference_sql
+    from tests.compare import assert_same, duck
+
+    root = tempfile.mkdtemp(prefix="skewed-")
+    for t in ("feature_rows", "model_registry", "stage_changes", "run_log"):
+        os.symlink(table_path(odd, t), table_path(root, t))
+    subs = spark.read.parquet(table_path(odd, "subscribers"))
+    hot = subs.where(F.col("snapshot_date") == "2024-11-01").limit(1)
+    n = subs.count() // 2
+    # made-up repeats of one delivered row, so that it holds a third of the table
+    copies = hot.withColumn("_c", F.explode(F.sequence(F.lit(1), F.lit(n)))).drop("_c")
+    subs.unionByName(copies).write.parquet(table_path(root, "subscribers"))
+    reqs = spark.read.parquet(table_path(odd, "score_requests"))
+    one = reqs.limit(1)
+    later = one.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 1 SECOND"))
+    retries = later.withColumn("_c", F.explode(F.sequence(F.lit(1), F.lit(reqs.count() // 2)))).drop("_c")
+    reqs.unionByName(retries).write.parquet(table_path(root, "score_requests"))
+    con = duck(root)
+    sql = reference_sql()
+    for name, fn in [("extract_quality_report", extracts.extract_quality_report),
+                     ("monthly_churn_counts", extracts.monthly_churn_counts),
+                     ("quarantine_bad_rows", extracts.quarantine_bad_rows),
+                     ("request_dedup", serving.request_dedup),
+                     ("request_volume_by_window", serving.request_volume_by_window),
+                     ("label_index", features.label_index)]:
+        assert_same(fn(spark, root), con, sql[name])
