@@ -606,6 +606,20 @@ FROM p GROUP BY model_name, version
 """
 
 
+RETRAIN_HISTORY_SQL = """
+WITH checks AS (SELECT run_id, max(logged_at) AS checked_at,
+                       max(CASE WHEN NOT isnan(metric_value) THEN metric_value END) AS psi
+                FROM run_log WHERE kind = 'metric' AND key = 'psi' GROUP BY run_id),
+hits AS (SELECT c.*, r.version AS new_version FROM checks c LEFT JOIN model_registry r
+         ON r.model_name = 'churn_log_reg' AND r.created_at >= c.checked_at
+        AND r.created_at <= c.checked_at + INTERVAL 24 HOUR)
+SELECT run_id, checked_at, psi, coalesce(psi > 0.2, false) AS retrain,
+       arg_min(new_version, CAST(new_version AS BIGINT)) AS new_version,
+       coalesce(psi > 0.2, false) = (arg_min(new_version, CAST(new_version AS BIGINT)) IS NOT NULL) AS consistent
+FROM hits GROUP BY run_id, checked_at, psi
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every constant named ``<QUERY>_SQL`` in this module."""
     return {k[: -len("_SQL")].lower(): v for k, v in globals().items() if k.endswith("_SQL") and isinstance(v, str)}

@@ -102,3 +102,32 @@ def version_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("version") == F.col("serving_version"), F.lit(False)).alias("serving"),
     )
 
+
+
+def retrain_history(spark: SparkSession, data_dir: str, name: str = "churn_log_reg", threshold: float = 0.2,
+                    within_hours: int = 24) -> DataFrame:
+    """Audit of the retrain loop: did a new model version follow each drift check?
+
+    A drift check is a run with PSI rows in the log; it is due a retrain when
+    its largest non-NaN PSI is strictly above the threshold.  The follow-up
+    is the lowest version of ``name`` registered within ``within_hours`` after
+    the check's last PSI row (an interval join against the registry, which is
+    broadcast after a row count).  ``consistent`` is true when a retrain was
+    due exactly when a version followed.
+    """
+    from churnwatch.operators.registry import broadcast_if_small, version_number
+
+    checks = drift_rows(run_log(spark, data_dir)).groupBy("run_id").agg(
+        F.max("logged_at").alias("checked_at"),
+        F.max(F.when(~F.isnan("metric_value"), F.col("metric_value"))).alias("psi"),
+    ).withColumn("retrain", retrain_decision(F.col("psi"), threshold))
+    reg = read_table(spark, data_dir, "model_registry").where(F.col("model_name") == F.lit(name)).select(
+        F.col("version").alias("new_version"), F.col("created_at").alias("created_at")
+    )
+    reg = broadcast_if_small(reg)
+    window_end = F.col("checked_at") + F.make_dt_interval(F.lit(0), F.lit(within_hours))
+    cond = (F.col("created_at") >= F.col("checked_at")) & (F.col("created_at") <= window_end)
+    hits = checks.join(reg, cond, "left")
+    first = F.min_by(F.col("new_version"), version_number("new_version")).alias("new_version")
+    out = hits.groupBy("run_id", "checked_at", "psi", "retrain").agg(first)
+    return out.withColumn("consistent", F.col("retrain") == F.col("new_version").isNotNull())
