@@ -29,16 +29,24 @@ from churnwatch.operators import requests as Q
 from churnwatch.operators.registry import production_versions
 from churnwatch.functions.timeparts import utc_date
 from churnwatch.session import run_dir
-from churnwatch.sources.tables import SCORE_REQUEST_SCHEMA, table_path
+from churnwatch.sources.tables import SCORE_REQUEST_SCHEMA, is_directory, table_path
 
 
 def request_stream(spark: SparkSession, source_dir: str, file_name: str = "score_requests.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The request log as a stream: Parquet files named ``file_name`` under ``source_dir``."""
-    reader = spark.readStream.schema(SCORE_REQUEST_SCHEMA).option("pathGlobFilter", file_name)
+    """The request log as a stream, new files picked up as they land.
+
+    ``<source_dir>/<file_name>`` may be a folder of Parquet files (the usual
+    layout of a large log), which is watched as a whole; otherwise files named
+    ``file_name`` (a glob) directly under ``source_dir`` are read.
+    """
+    reader = spark.readStream.schema(SCORE_REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    table = os.path.join(source_dir, file_name)
+    if "*" not in file_name and is_directory(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", file_name).parquet(source_dir)
 
 
 def _batch_writer(sink: str):

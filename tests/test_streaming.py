@@ -127,3 +127,13 @@ def test_checked_body_matches_unpack(spark, sf001):
     unpacked = Q.unpack(log).where(F.col("error").isNull()).select("request_id").distinct().count()
     empty = log.where(F.col("body").rlike(r'^\{"features": ?\[\]\}$')).count()
     assert valid == unpacked + empty
+
+
+def test_log_written_as_a_folder_is_streamed(spark, sf001):
+    root = tempfile.mkdtemp(prefix="folder-log-")
+    log = spark.read.parquet(table_path(sf001, "score_requests"))
+    log.repartition(5).write.parquet(os.path.join(root, "score_requests.parquet"))
+    out = tempfile.mkdtemp(prefix="dedup-folder-")
+    S.run_available(S.start_request_dedup(S.request_stream(spark, root), out))
+    got = spark.read.parquet(os.path.join(out, "sink"))
+    assert got.count() == log.select("request_id").distinct().count()
