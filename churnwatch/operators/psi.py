@@ -128,41 +128,6 @@ def shares(h: DataFrame, keys: Sequence[str], form: str = "raw", floor: float =
     return s.withColumn("n", F.col(n)).withColumn("share", share)
 
 
-def psi_from_shares(s: DataFrame, keys: Sequence[str], form: str = "raw") -> DataFrame:
-    """Per key: PSI, baseline count and current count of the values the form uses."""
-    pair = s.groupBy(*keys, "bin").agg(
-        F.max(F.when(F.col("side") == BASELINE, F.col("share"))).alias("b"),
-        F.max(F.when(F.col("side") == CURRENT, F.col("share"))).alias("c"),
-        F.max(F.when(F.col("side") == BASELINE, F.col("side_total"))).alias("nb"),
-        F.max(F.when(F.col("side") == CURRENT, F.col("side_total"))).alias("nc"),
-    )
-    b, c = F.col("b"), F.col("c")
-    if form == "raw":
-        term = (
-            F.when(b.isNull() | c.isNull(), F.lit(float("nan")))
-            .when((b == 0) & (c == 0), F.lit(float("nan")))
-            .when((b == 0) | (c == 0), F.lit(INF))
-            .otherwise((b - c) * F.log(b / c))
-        )
-    else:
-        term = (b - c) * F.log(b / c)
-    agg = pair.groupBy(*keys).agg(
-        F.sum(term).alias("psi_sum"),
-        F.max(F.isnan(term).cast("int")).alias("any_nan"),
-        F.max((term == F.lit(INF)).cast("int")).alias("any_inf"),
-        F.max("nb").cast("bigint").alias("n_baseline"),
-        F.max("nc").cast("bigint").alias("n_current"),
-    )
-    if form == "raw":
-        psi = (
-            F.when(F.col("any_nan") == 1, F.lit(float("nan")))
-            .when(F.col("any_inf") == 1, F.lit(INF))
-            .otherwise(F.col("psi_sum"))
-        )
-    else:
-        psi = F.col("psi_sum")
-    return agg.select(*keys, psi.alias("psi"), "n_baseline", "n_current")
-
 
 def _bin_arrays(v: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """Per ``by``: arrays of bin counts per side, clamped (``_all``) and in range (``_in``).

@@ -161,9 +161,3 @@ def stage_anomalies(registry: DataFrame) -> DataFrame:
         "model_name", "version", stage.alias("stage"), F.lit("missing_weights").alias("problem")
     )
     return near.unionByName(missing)
-
-
-def registry_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnwatch.sources.tables import read_table
-
-    return read_table(spark, data_dir, "model_registry")

@@ -133,11 +133,6 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.psi_both_forms(long, ["slot"])
 
 
-def slot_drift(features: DataFrame, baseline_before=BASELINE_BEFORE, current=CURRENT) -> DataFrame:
-    """Guarded PSI per slot between two sides of feature rows."""
-    long = slot_values(with_side(features, baseline_before, current))
-    return P.psi_by_key(long, ["slot"], "guarded").select("slot", "psi")
-
 
 def largest_psi(per_slot: DataFrame) -> float | None:
     """The largest non-NaN PSI (one row reaches the driver)."""

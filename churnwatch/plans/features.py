@@ -173,7 +173,3 @@ def example_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     fr = feature_rows(spark, data_dir)
     train = fr.where(F.col("churn").isNotNull() & F.col("features").isNotNull() & ~is_test(ID))
     return train.orderBy(ID, SNAPSHOT, "features").limit(n).select(ID, SNAPSHOT, "features")
-
-
-def parse_total_column(df: DataFrame) -> DataFrame:
-    return df.withColumn("total", parse_number("total_charges"))

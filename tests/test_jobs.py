@@ -181,3 +181,30 @@ def test_reports_hold_when_one_key_has_a_third_of_the_rows(spark, odd):
                      ("request_volume_by_window", serving.request_volume_by_window),
                      ("label_index", features.label_index)]:
         assert_same(fn(spark, root), con, sql[name])
+
+
+def test_promotion_in_the_store_changes_the_serving_version(spark, sf001):
+    from churnwatch.operators.registry import production_versions
+
+    root = tempfile.mkdtemp(prefix="store-")
+    fr = model.usable_rows(features.feature_rows(spark, sf001)).limit(200)
+    f = logreg.fit(fr, max_iter=5)
+    from pyspark.ml import PipelineModel
+    from churnwatch.operators.encoding import ArrayToVector
+
+    pm = PipelineModel(stages=[ArrayToVector(), f.model])
+    for _ in range(2):
+        store.save_model(spark, root, "m", pm, encoding_json="{}", input_schema="features array<double>",
+                         output_schema="probability double", intercept=f.intercept, weights=list(f.weights), run_id="r")
+    def serving():
+        rows = production_versions(store.latest_versions(store.read_versions(spark, root))).collect()
+        return [r["version"] for r in rows]
+    assert serving() == []
+    store.set_stage(spark, root, "m", "1", "Production")
+    assert serving() == ["1"]
+    store.set_stage(spark, root, "m", "2", "Production")
+    assert serving() == ["2"]
+    store.set_stage(spark, root, "m", "2", None)
+    assert serving() == ["1"]
+    loaded = store.load_model(spark, root, "m", "2")
+    assert len(loaded.stages) == 2
