@@ -50,19 +50,27 @@ def default_width(model_name: str | Column = "model_name") -> Column:
     return F.when(m == F.lit(LEGACY_MODEL), F.lit(LEGACY_WIDTH)).otherwise(F.lit(DEFAULT_WIDTH))
 
 
-def checked_body(body: str | Column, width: Column) -> Column:
-    """Struct ``(vectors array<array<double>>, error string)``; exactly one is null."""
-    b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(b, BODY_SCHEMA)
-    raw = F.get_json_object(b, "$.features")
-    vectors = parsed["features"]
+def check_bodies(df: DataFrame, width: Column, body: str = "body") -> DataFrame:
+    """Add ``_vectors array<array<double>>`` and ``_error string`` (exactly one is null).
+
+    The two parses of the body are staged as columns of their own, so each
+    runs once per row; the checks that follow, including the interpreted
+    higher-order width check, only read those columns.
+    """
+    b = F.col(body)
+    staged = df.withColumn("_parsed", F.from_json(b, BODY_SCHEMA)).withColumn(
+        "_raw", F.get_json_object(b, "$.features")
+    )
+    vectors = F.col("_parsed.features")
     error = (
-        F.when(parsed.isNull() | ~F.trim(b).startswith("{"), F.lit("body is not a JSON object"))
-        .when(raw.isNull() | vectors.isNull(), F.lit("features missing or not a list of lists"))
-        .when(~raw.rlike(FEATURES_PATTERN), F.lit("features hold a value that is not a number"))
+        F.when(F.col("_parsed").isNull() | ~F.ltrim(b).startswith("{") | ~F.rtrim(b).endswith("}"),
+               F.lit("body is not a JSON object"))
+        .when(F.col("_raw").isNull() | vectors.isNull(), F.lit("features missing or not a list of lists"))
+        .when(~F.col("_raw").rlike(FEATURES_PATTERN), F.lit("features hold a value that is not a number"))
         .when(~F.forall(vectors, lambda v: F.size(v) == width), F.lit("feature row of the wrong width"))
     )
-    return F.struct(F.when(error.isNull(), vectors).alias("vectors"), error.alias("error"))
+    checked = staged.withColumn("_error", error)
+    return checked.withColumn("_vectors", F.when(F.col("_error").isNull(), vectors)).drop("_parsed", "_raw")
 
 
 def unpack(requests: DataFrame, width: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -73,15 +81,11 @@ def unpack(requests: DataFrame, width: Column | None = None, keep: tuple[str, ..
     and for an empty valid body (dropped).
     """
     w = width if width is not None else default_width()
-    chk = requests.withColumn("_chk", checked_body("body", w))
+    chk = check_bodies(requests, w)
     out = chk.select(
         "request_id",
         *keep,
-        F.posexplode_outer(F.col("_chk.vectors")).alias("position", "features"),
-        F.col("_chk.error").alias("error"),
+        F.posexplode_outer(F.col("_vectors")).alias("position", "features"),
+        F.col("_error").alias("error"),
     )
     return out.where(F.col("error").isNotNull() | F.col("position").isNotNull())
-
-
-def is_valid_body(body: str | Column, width: Column) -> Column:
-    return checked_body(body, width)["error"].isNull()

@@ -74,8 +74,8 @@ def request_volume_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of requests with invalid bodies per model."""
-    r = first_receipt_rows(spark, data_dir)
-    valid = Q.is_valid_body("body", Q.default_width())
+    r = Q.check_bodies(first_receipt_rows(spark, data_dir), Q.default_width())
+    valid = F.col("_error").isNull()
     return r.groupBy("model_name", utc_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_requests"), F.count(F.when(~valid, 1)).alias("n_invalid")
     ).withColumn("error_rate", F.col("n_invalid") / F.col("n_requests"))
@@ -97,10 +97,9 @@ def ingest_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_
 
 def scored_vectors(requests: DataFrame, model: R.ServingModel) -> DataFrame:
     """Probabilities of every vector of the valid requests for one model."""
-    valid = requests.where(F.col("model_name") == F.lit(model.name)).withColumn(
-        "_chk", Q.checked_body("body", F.lit(model.width))
-    ).where(F.col("_chk.error").isNull())
-    vec = valid.select("request_id", "received_at", F.explode("_chk.vectors").alias("x"))
+    mine = requests.where(F.col("model_name") == F.lit(model.name))
+    valid = Q.check_bodies(mine, F.lit(model.width)).where(F.col("_error").isNull())
+    vec = valid.select("request_id", "received_at", F.explode("_vectors").alias("x"))
     return vec.withColumn("p", sigmoid(model.margin("x")))
 
 
@@ -136,8 +135,8 @@ def score_drift_by_model(spark: SparkSession, data_dir: str, baseline_before=dt.
     )
     req = first_receipt_rows(spark, data_dir)
     r = req.join(prod, req["model_name"] == prod["m_name"])
-    r = r.withColumn("_chk", Q.checked_body("body", F.size("weights"))).where(F.col("_chk.error").isNull())
-    vec = r.select("model_name", "received_at", "intercept", "weights", F.explode("_chk.vectors").alias("x"))
+    r = Q.check_bodies(r, F.size("weights")).where(F.col("_error").isNull())
+    vec = r.select("model_name", "received_at", "intercept", "weights", F.explode("_vectors").alias("x"))
     p = sigmoid(margin("x", "weights", "intercept"))
     d = utc_date("received_at")
     side = F.when(d < F.lit(baseline_before), F.lit(P.BASELINE)).when(

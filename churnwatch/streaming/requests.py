@@ -136,16 +136,16 @@ def score_outcomes(requests: DataFrame, registry: DataFrame) -> DataFrame:
     )
     r = requests.join(prod, requests["model_name"] == prod["m_name"], "left")
     width = F.coalesce(F.size("weights"), Q.default_width())
-    chk = r.withColumn("_chk", Q.checked_body("body", width))
+    chk = Q.check_bodies(r, width)
     reason = (
         F.when(F.col("m_name").isNull(), F.lit("no production version for this model name"))
         .when(F.col("weights").isNull(), F.lit("production version has no weights"))
-        .otherwise(F.col("_chk.error"))
+        .otherwise(F.col("_error"))
     )
-    vectors = F.when(reason.isNull(), F.col("_chk.vectors"))
+    chk = chk.withColumn("reason", reason)
     out = chk.select(
-        "request_id", "model_name", "model_version", "received_at", "intercept", "weights", reason.alias("reason"),
-        F.posexplode_outer(vectors).alias("position", "x"),
+        "request_id", "model_name", "model_version", "received_at", "intercept", "weights", "reason",
+        F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("_vectors"))).alias("position", "x"),
     ).where(F.col("reason").isNotNull() | F.col("position").isNotNull())
     p = F.when(F.col("reason").isNull(), sigmoid(margin("x", "weights", "intercept")))
     return out.withColumn("probability", p).select(

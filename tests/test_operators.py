@@ -226,3 +226,15 @@ def test_histogram_on_given_edges_matches_numpy(spark):
     finite = [v for v in vals if v is not None and not math.isnan(v)]
     want = np.histogram(finite, bins=edges)[0].tolist()
     assert got == want
+
+
+def test_truncated_and_broken_bodies_are_invalid(spark):
+    # made-up broken request bodies for the test
+    bodies = ['{"features": [[1]], "x": tru', '{"features": [[1]], "x": "a', '{"features": [[1]]} trailing',
+              '{"features": [[1e400]]}', '{"features": [[-0.5, 2E3]]}', '  {"features":[[1]]}  ']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id bigint, body string")
+    got = {r["request_id"]: r["error"] for r in Q.unpack(df, F.lit(2)).collect()}
+    assert got[0] is not None and got[1] is not None and got[2] is not None
+    assert got[4] is None
+    ones = {r["request_id"]: r["error"] for r in Q.unpack(df, F.lit(1)).collect()}
+    assert ones[5] is None

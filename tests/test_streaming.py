@@ -123,7 +123,7 @@ def test_daily_score_psi_uses_fixed_baseline(spark):
 
 def test_checked_body_matches_unpack(spark, sf001):
     log = spark.read.parquet(table_path(sf001, "score_requests")).dropDuplicates(["request_id"])
-    valid = log.where(Q.is_valid_body("body", Q.default_width())).count()
+    valid = Q.check_bodies(log, Q.default_width()).where(F.col("_error").isNull()).count()
     unpacked = Q.unpack(log).where(F.col("error").isNull()).select("request_id").distinct().count()
     empty = log.where(F.col("body").rlike(r'^\{"features": ?\[\]\}$')).count()
     assert valid == unpacked + empty
