@@ -28,7 +28,7 @@ def split_label(customer_id: str | Column, test_ratio: float = 0.3, seed: int =
 
 
 def random_split(df, test_ratio: float = 0.3, seed: int = 42):
-    """(train, test) by ``randomSplit``, the sampling the original job used.
+    """(train, test) by Spark's seeded ``randomSplit``.
 
     Sizes are approximate and the assignment depends on partitioning, so a
     rerun on repartitioned data can move rows; prefer :func:`is_test`.
