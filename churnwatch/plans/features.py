@@ -106,7 +106,8 @@ def assemble_features(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> D
 
 # -- the preparation job -------------------------------------------------------
 
-def prepare(raw: DataFrame, snapshot=EXTRACT, test_ratio: float = 0.3, seed: int = 42):
+def prepare(raw: DataFrame, snapshot=EXTRACT, test_ratio: float = 0.3, seed: int = 42,
+            positive_label: str | None = None):
     """(encoding, encoded rows with split and label, quarantine, cached records) for one extract.
 
     The latest records of the extract are persisted for the fit and the two
@@ -128,16 +129,16 @@ def prepare(raw: DataFrame, snapshot=EXTRACT, test_ratio: float = 0.3, seed: int
     quarantine = rec.where(F.col("reason").isNotNull()).select(ID, SNAPSHOT, "loaded_at", "reason")
     kept = normalised(rec.where(F.col("reason").isNull() & is_kept(rec)))
     train, _ = split_rows(kept, test_ratio, seed)
-    state = enc.Encoding.fit(kept, train)
+    state = enc.Encoding.fit(kept, train, positive_label)
     rows = state.label(state.encode(kept)).withColumn("split", split_label(ID, test_ratio, seed))
     return state, rows.select(ID, SNAPSHOT, "split", "label", "features"), quarantine, rec
 
 
 def prepare_features_into(spark: SparkSession, extract_path: str, out_dir: str, snapshot=EXTRACT,
-                          test_ratio: float = 0.3, seed: int = 42) -> DataFrame:
+                          test_ratio: float = 0.3, seed: int = 42, positive_label: str | None = None) -> DataFrame:
     """Daily entry point: train and test feature tables, quarantine and encoding under ``out_dir``."""
     raw = read_declared(spark, extract_path, SUBSCRIBER_SCHEMA)
-    state, rows, quarantine, cached = prepare(raw, snapshot, test_ratio, seed)
+    state, rows, quarantine, cached = prepare(raw, snapshot, test_ratio, seed, positive_label)
     rows.write.mode("overwrite").partitionBy("split").parquet(os.path.join(out_dir, "features"))
     quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     cached.unpersist()

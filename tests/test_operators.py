@@ -238,3 +238,17 @@ def test_truncated_and_broken_bodies_are_invalid(spark):
     assert got[4] is None
     ones = {r["request_id"]: r["error"] for r in Q.unpack(df, F.lit(1)).collect()}
     assert ones[5] is None
+
+
+def test_positive_label_can_be_pinned(spark):
+    rows = [("yes", "a", 1.0)] * 3 + [("no", "a", 1.0)]
+    cols = "churn string, gender string, tenure double"
+    df = spark.createDataFrame(rows, cols)
+    for c in enc.CATEGORICAL:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit("x"))
+    df = df.withColumn("monthly_charges", F.lit(1.0)).withColumn("total", F.lit(1.0))
+    assert enc.Encoding.fit(df, df).label_levels == ["yes", "no"]
+    assert enc.Encoding.fit(df, df, positive_label="yes").label_levels == ["no", "yes"]
+    with pytest.raises(ValueError):
+        enc.Encoding.fit(df, df, positive_label="maybe")
