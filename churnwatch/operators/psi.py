@@ -268,3 +268,39 @@ def histogram_on_given_edges(df: DataFrame, value: str, edges: Sequence[float],
     keys = df.select(*by).distinct() if by else df.sparkSession.range(1).select()
     grid = keys.select(*by, F.inline(bins))
     return grid.join(counts, [*by, "bin"], "left").fillna(0, ["n"]).select(*by, "bin", "lo", "hi", F.col("n").cast("bigint"))
+
+
+def quantile_edges(long_df: DataFrame, keys: Sequence[str], bins: int = 10, accuracy: int = 10_000) -> DataFrame:
+    """Per key: distinct inner edges at the baseline's 1/bins .. (bins-1)/bins quantiles.
+
+    ``percentile_approx`` merges sketches map-side; with accuracy ``a`` each
+    edge is within ``n / a`` ranks of the exact quantile.  Repeated quantiles
+    (a slot with few distinct values) collapse into one edge.
+    """
+    qs = [i / bins for i in range(1, bins)]
+    base = long_df.where((F.col("side") == BASELINE) & is_finite("value"))
+    q = base.groupBy(*keys).agg(F.percentile_approx("value", qs, accuracy).alias("q"))
+    return q.select(*keys, F.array_sort(F.array_distinct("q")).alias("edges"))
+
+
+def psi_on_edges(long_df: DataFrame, edges: DataFrame, keys: Sequence[str], bins: int = 10,
+                 floor: float = SHARE_FLOOR) -> DataFrame:
+    """Guarded PSI per key with per-key inner edges (at most ``bins - 1`` of them).
+
+    A value's bin is the number of edges at or below it; missing edges are
+    padded with +infinity so the comparison stays plain generated code.
+    """
+    e = F.col("edges")
+    hits = [(F.col("value") >= F.coalesce(F.try_element_at(e, F.lit(i + 1)), F.lit(INF))).cast("int")
+            for i in range(bins - 1)]
+    b = hits[0]
+    for h in hits[1:]:
+        b = b + h
+    v = long_df.where(is_finite("value")).join(F.broadcast(edges), list(keys)).withColumn("bin", b).withColumn(
+        "in_range", F.lit(True)
+    )
+    arr = _bin_arrays(v, list(keys), bins)
+    psi = _psi_of_arrays(F.col(f"{BASELINE}_all"), F.col(f"{CURRENT}_all"), "guarded", floor)
+    return arr.join(edges, list(keys)).select(
+        *keys, (F.size("edges") + 1).cast("int").alias("n_bins"), psi.alias("psi")
+    )

@@ -214,3 +214,14 @@ def slot_quantiles_approx(spark: SparkSession, data_dir: str, slots=(20, 21, 22)
     qs = [i / 10 for i in range(1, 10)]
     agg = long.groupBy(SNAPSHOT, "slot").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", qs, accuracy).alias("q"))
     return agg.select(SNAPSHOT, F.col("slot").cast("int"), "n", *[F.col("q")[i].alias(f"q{(i + 1) * 10}") for i in range(9)])
+
+
+def slot_psi_equal_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guarded PSI per slot on bins cut at the baseline deciles (equal-frequency bins).
+
+    Less sensitive than equal-width bins to a few extreme values stretching
+    the range.  The edge table has one short array per slot and is broadcast.
+    """
+    long = slot_values(with_side(feature_rows(spark, data_dir)))
+    edges = P.quantile_edges(long, ["slot"])
+    return P.psi_on_edges(long, edges, ["slot"])

@@ -215,3 +215,29 @@ def test_ingest_splits_latest_records(spark, odd):
     levels = extracts.CANONICAL_LEVELS
     for c in ("contract", "payment_method", "internet_service"):
         assert {r[0] for r in out.select(c).distinct().collect()} <= set(levels[c])
+
+
+def test_equal_frequency_psi_matches_numpy(spark, sf001):
+    fr = spark.read.parquet(table_path(sf001, "feature_rows")).where(F.col("features").isNotNull()).collect()
+    base, cur = {}, {}
+    for r in fr:
+        d = r["snapshot_date"].isoformat()
+        side = base if d < "2024-07-01" else cur if d == "2024-12-01" else None
+        if side is None:
+            continue
+        for s, x in enumerate(r["features"]):
+            if x is not None and math.isfinite(x):
+                side.setdefault(s, []).append(x)
+    got = {r["slot"]: r for r in drift.slot_psi_equal_frequency(spark, sf001).collect()}
+    assert set(got) == set(base)
+    for s, b in base.items():
+        v = np.sort(np.asarray(b))
+        edges = sorted(set(float(v[max(int(math.ceil(q / 10 * len(v))) - 1, 0)]) for q in range(1, 10)))
+        def shares(vals):
+            vals = np.asarray(vals)
+            bins = sum((vals >= e).astype(int) for e in edges)
+            return np.maximum(np.bincount(bins, minlength=10) / len(vals), 1e-4)
+        sb, sc = shares(b), shares(cur[s])
+        want = float(np.sum((sb - sc) * np.log(sb / sc)))
+        assert got[s]["n_bins"] == len(edges) + 1
+        assert got[s]["psi"] == pytest.approx(want, rel=1e-9, abs=1e-12), s
