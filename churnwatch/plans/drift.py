@@ -49,6 +49,7 @@ def column_values(spark: SparkSession, data_dir: str, column: str = "monthly_cha
 
 
 def baseline_histogram(spark: SparkSession, data_dir: str, column: str = "monthly_charges") -> DataFrame:
+    """Ten equal-width bins over the baseline range of a raw column, with baseline counts."""
     h = P.histograms(column_values(spark, data_dir, column), ["column"])
     return h.where(F.col("side") == P.BASELINE).select(
         "bin", F.col("bin_lo").alias("lo"), F.col("bin_hi").alias("hi"), F.col("n_all").cast("bigint").alias("n")
@@ -56,6 +57,7 @@ def baseline_histogram(spark: SparkSession, data_dir: str, column: str = "monthl
 
 
 def histogram_on_edges(spark: SparkSession, data_dir: str, column: str = "monthly_charges") -> DataFrame:
+    """Current counts in the baseline's bins, plus the count of dropped out-of-range values."""
     v = column_values(spark, data_dir, column)
     h = P.histograms(v, ["column"]).where(F.col("side") == P.CURRENT)
     per_bin = h.select("bin", F.col("n_in").cast("bigint").alias("n"))
@@ -66,17 +68,20 @@ def histogram_on_edges(spark: SparkSession, data_dir: str, column: str = "monthl
 
 
 def bin_shares(spark: SparkSession, data_dir: str, column: str = "monthly_charges") -> DataFrame:
+    """In-range bin counts and shares of both sides, the inputs of the raw PSI."""
     h = P.histograms(column_values(spark, data_dir, column), ["column"])
     return P.shares(h, ["column"], "raw").select("side", "bin", F.col("n").cast("bigint").alias("n"), "share")
 
 
 def psi_raw(spark: SparkSession, data_dir: str, column: str = "monthly_charges") -> DataFrame:
+    """Raw PSI of a raw column (out-of-range current values dropped; NaN or +inf for empty bins)."""
     return P.psi_by_key(column_values(spark, data_dir, column), ["column"], "raw").select(
         "psi", "n_baseline", "n_current"
     )
 
 
 def psi_guarded(spark: SparkSession, data_dir: str, column: str = "monthly_charges") -> DataFrame:
+    """Guarded PSI of a raw column (end bins clamp, shares floored at 1e-4)."""
     return P.psi_by_key(column_values(spark, data_dir, column), ["column"], "guarded").select(
         "psi", "n_baseline", "n_current"
     )
@@ -192,6 +197,7 @@ def drift_retrain_into(spark: SparkSession, baseline: DataFrame, current: DataFr
 
 
 def drift_retrain(spark: SparkSession, data_dir: str, baseline_before=BASELINE_BEFORE, current=CURRENT) -> DataFrame:
+    """Per-slot guarded PSI, JSON report, run-log entry, and a retrain when PSI passes 0.2."""
     from churnwatch.sources.tables import table_path
 
     fr = feature_rows(spark, data_dir)

@@ -336,6 +336,7 @@ def extract_ingest_into(spark: SparkSession, extract_path: str, out_dir: str) ->
 
 
 def extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, de-duplicated extract table partitioned by extract month, with a quarantine beside it."""
     out = run_dir(spark, "extract_ingest")
     df = extract_ingest_into(spark, table_path(data_dir, "subscribers"), out)
     cols = [F.col(f.name).cast("double" if f.name == "total_charges" else f.dataType) for f in SUBSCRIBER_SCHEMA.fields]

@@ -53,26 +53,31 @@ def fitted_encoding(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> enc
 
 
 def label_index(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> DataFrame:
+    """Label text to 0.0, 1.0 by falling frequency over the kept rows of one extract."""
     kept, _, _ = extract_rows(spark, data_dir, snapshot)
     return enc.label_index(kept)
 
 
 def category_index(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> DataFrame:
+    """Level numbering of every categorical column by falling train frequency."""
     _, train, _ = extract_rows(spark, data_dir, snapshot)
     return enc.category_index(train)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> DataFrame:
+    """One-hot vectors of the three one-hot columns, the rarest level all zeros."""
     _, train, _ = extract_rows(spark, data_dir, snapshot)
     return enc.one_hot_table(enc.category_index(train, ONE_HOT))
 
 
 def standard_scale(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> DataFrame:
+    """Train mean and sample standard deviation of tenure, monthly charges and total."""
     _, train, _ = extract_rows(spark, data_dir, snapshot)
     return enc.standard_scale(train)
 
 
 def assemble_numeric(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> DataFrame:
+    """The unscaled numeric vector [tenure, monthly charges, total] of each kept row."""
     kept, _, _ = extract_rows(spark, data_dir, snapshot)
     return kept.select(ID, F.array(*[F.col(c).cast("double") for c in NUMERIC]).alias("numeric"))
 
@@ -150,6 +155,7 @@ def prepare_features_into(spark: SparkSession, extract_path: str, out_dir: str,
 
 
 def prepare_features(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> DataFrame:
+    """Train and test feature rows of one extract with split and label (run folder kept)."""
     out = run_dir(spark, "prepare_features")
     feats = prepare_features_into(spark, table_path(data_dir, "subscribers"), out, snapshot)
     return feats.select(ID, "split", "label", "features")

@@ -80,18 +80,22 @@ def logreg_predict(spark: SparkSession, data_dir: str, name: str = MODEL_NAME) -
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC area of the production model on labelled feature rows."""
     return curves.areas(labelled_scores(spark, data_dir)).select("n_pos", "n_neg", "auc_roc")
 
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact trapezoidal precision-recall area of the production model on labelled rows."""
     return curves.areas(labelled_scores(spark, data_dir)).select("n_pos", "n_neg", "auc_pr")
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str, num_bins: int = 1000) -> DataFrame:
+    """ROC area from at most 1000 score thresholds."""
     return curves.binned_roc_auc(labelled_scores(spark, data_dir), num_bins=num_bins)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and false positives and negatives at the 0.5 threshold per extract month."""
     s = labelled_scores(spark, data_dir)
     pred = F.col("score") > F.lit(0.5)
     act = F.col("label") == F.lit(1.0)
@@ -104,6 +108,7 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted probability against observed churn rate in ten probability bins."""
     s = labelled_scores(spark, data_dir)
     b = F.least(F.floor(F.col("score") * 10), F.lit(9)).cast("int")
     return s.groupBy(b.alias("bin")).agg(
@@ -189,6 +194,7 @@ def train_evaluate_rows(spark: SparkSession, fr: DataFrame, name: str = MODEL_NA
 
 
 def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on train feature rows, evaluate on test rows, register the model and log the run."""
     return train_evaluate_rows(spark, feature_rows(spark, data_dir))
 
 
@@ -220,6 +226,7 @@ def churn_training_run_into(spark: SparkSession, extract_path: str, out_dir: str
 
 
 def churn_training_run(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> DataFrame:
+    """Preparation and training of one extract in one application, returning the run's metrics."""
     out, _ = churn_training_run_into(spark, table_path(data_dir, "subscribers"), run_dir(spark, "churn_training"),
                                      snapshot)
     return out

@@ -29,6 +29,7 @@ def final_metrics(log: DataFrame) -> DataFrame:
 
 
 def latest_metric_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final value of every metric of every run."""
     return final_metrics(run_log(spark, data_dir)).drop("run_name")
 
 

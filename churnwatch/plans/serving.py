@@ -33,6 +33,7 @@ def first_receipt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving version of every model name: highest version tagged exactly Production."""
     reg = read_table(spark, data_dir, "model_registry")
     return R.production_versions(reg).select(
         "model_name", "version", "created_at", "run_id", F.col("weights").isNotNull().alias("has_weights")
@@ -40,16 +41,19 @@ def production_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals in which each version was its model's serving version, from the tag history."""
     return R.serving_timeline(read_table(spark, data_dir, "stage_changes"))
 
 
 def production_version_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with the version that was serving its model name when it was received."""
     req = first_receipt_rows(spark, data_dir).select("request_id", "model_name", "received_at")
     tl = production_timeline(spark, data_dir)
     return R.attribute_versions(req, tl).select("request_id", "model_name", "received_at", "version")
 
 
 def requests_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per model name, and those with no serving version at receipt."""
     a = production_version_asof(spark, data_dir)
     return a.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n_requests"), F.count(F.when(F.col("version").isNull(), 1)).alias("n_unserved")
@@ -57,10 +61,12 @@ def requests_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_tag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions with near-miss Production tags or Production tags without weights."""
     return R.stage_anomalies(read_table(spark, data_dir, "model_registry"))
 
 
 def request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per request at its first receipt, with first and last receipt and deliveries."""
     return Q.first_receipts(score_requests(spark, data_dir))
 
 
@@ -82,6 +88,7 @@ def request_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpack_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid request bodies as one row per feature vector; invalid ones as one error row."""
     r = first_receipt_rows(spark, data_dir)
     return Q.unpack(r).select("request_id", F.col("position").cast("int"), "features", "error")
 

@@ -92,6 +92,7 @@ def request_counts_view(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-minute window counts per model from the request stream, late rows included."""
     out = run_dir(spark, "stream_request_counts")
     run_available(start_request_counts(request_stream(spark, data_dir), out))
     return request_counts_view(spark, out)
@@ -113,6 +114,7 @@ def start_request_dedup(stream: DataFrame, out_dir: str):
 
 
 def stream_request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request once from a stream of retries and repeats."""
     out = run_dir(spark, "stream_request_dedup")
     run_available(start_request_dedup(request_stream(spark, data_dir), out))
     return spark.read.parquet(os.path.join(out, "sink"))
@@ -207,6 +209,7 @@ def scoring_errors(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the request stream with the serving versions, refreshed every micro-batch."""
     out = run_dir(spark, "stream_score")
     run_available(start_scoring(request_stream(spark, data_dir), table_path(data_dir, "model_registry"), out))
     return scoring_results(spark, out)
@@ -229,6 +232,7 @@ def daily_score_psi(scores: DataFrame, baseline_before="2024-07-01") -> DataFram
 
 
 def stream_score_drift(spark: SparkSession, data_dir: str, name: str = "churn_log_reg") -> DataFrame:
+    """Daily guarded PSI of streamed production scores against the first half of the year."""
     out = run_dir(spark, "stream_score_drift")
     run_available(start_scoring(request_stream(spark, data_dir), table_path(data_dir, "model_registry"), out))
     scores = scoring_results(spark, out).where(F.col("model_name") == F.lit(name))
