@@ -299,8 +299,7 @@ def psi_on_edges(long_df: DataFrame, edges: DataFrame, keys: Sequence[str], bins
     v = long_df.where(is_finite("value")).join(F.broadcast(edges), list(keys)).withColumn("bin", b).withColumn(
         "in_range", F.lit(True)
     )
-    arr = _bin_arrays(v, list(keys), bins)
+    # the edges travel with the counts, so one evaluation of them serves both
+    arr = _bin_arrays(v, [*keys, "edges"], bins)
     psi = _psi_of_arrays(F.col(f"{BASELINE}_all"), F.col(f"{CURRENT}_all"), "guarded", floor)
-    return arr.join(edges, list(keys)).select(
-        *keys, (F.size("edges") + 1).cast("int").alias("n_bins"), psi.alias("psi")
-    )
+    return arr.select(*keys, (F.size("edges") + 1).cast("int").alias("n_bins"), psi.alias("psi"))
