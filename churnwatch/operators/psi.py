@@ -2,10 +2,12 @@
 
 Input is a long table ``(key..., side, value)`` with side ``'baseline'`` or
 ``'current'``; a key is a feature slot, a raw column, a day, and so on.  All keys
-are handled in one plan: one aggregate finds each key's baseline range, one
-aggregate counts ``(key, side, bin)`` with map-side combining, and the PSI is a
-final aggregate over at most ``keys x 2 x bins`` rows.  No job is launched per key
-and no value ever reaches the driver.
+are handled in one plan with two scans of the input: one aggregate finds each
+key's baseline range (a table of one row per key, broadcast to the second scan),
+and one aggregate gathers each key's bin counts of both sides into fixed-size
+arrays, combined map-side, so a task emits one row per key whatever the data
+size.  The PSI is an expression over those arrays: no grid join for empty bins,
+no job per key, and no value reaches the driver.
 
 Bins follow the equal-width rule: edges ``e_i = lo + i * ((hi - lo) / bins)``
 with ``e_bins = hi``; a value's bin is the number of inner edges ``e_1 .. e_{bins-1}``
