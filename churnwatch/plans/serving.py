@@ -137,9 +137,9 @@ def score_drift_by_model(spark: SparkSession, data_dir: str, baseline_before=dt.
     from churnwatch.operators.registry import production_versions
 
     reg = read_table(spark, data_dir, "model_registry")
-    prod = production_versions(reg).where(F.col("weights").isNotNull()).select(
+    prod = R.broadcast_if_small(production_versions(reg).where(F.col("weights").isNotNull()).select(
         F.col("model_name").alias("m_name"), "intercept", "weights"
-    )
+    ))
     req = first_receipt_rows(spark, data_dir)
     r = req.join(prod, req["model_name"] == prod["m_name"])
     r = Q.check_bodies(r, F.size("weights")).where(F.col("_error").isNull())

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from churnwatch.functions.scoring import margin, predicted_class, sigmoid
 from churnwatch.operators import psi as P
 from churnwatch.operators import requests as Q
-from churnwatch.operators.registry import production_versions
+from churnwatch.operators.registry import broadcast_if_small, production_versions
 from churnwatch.functions.timeparts import utc_date
 from churnwatch.session import run_dir
 from churnwatch.sources.tables import SCORE_REQUEST_SCHEMA, is_directory, table_path
@@ -130,12 +130,13 @@ def score_outcomes(requests: DataFrame, registry: DataFrame) -> DataFrame:
 
     One pass: a valid request yields one row per vector (``reason`` null), a
     failed one a single row with its ``reason``.  The production versions (one
-    small row per model name) are joined to the requests; the planner
-    broadcasts them when they are small.
+    small row per model name) are broadcast to the requests after a row count,
+    so the request side is never shuffled and a dominant model name cannot
+    skew a task.
     """
-    prod = production_versions(registry).select(
+    prod = broadcast_if_small(production_versions(registry).select(
         F.col("model_name").alias("m_name"), F.col("version").alias("model_version"), "intercept", "weights"
-    )
+    ))
     r = requests.join(prod, requests["model_name"] == prod["m_name"], "left")
     width = F.coalesce(F.size("weights"), Q.default_width())
     chk = Q.check_bodies(r, width)
