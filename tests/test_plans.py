@@ -45,3 +45,21 @@ def test_extract_scan_uses_the_declared_schema(spark, sf001):
     df = extracts.extract_scan_query(spark, sf001)
     assert [f.name for f in df.schema.fields][:3] == ["customer_id", "snapshot_date", "gender"]
     assert "InferSchema" not in _plan(df)
+
+
+@pytest.mark.parametrize("query", [serving.request_volume_by_window, serving.request_error_rate,
+                                   extracts.late_rows_report])
+def test_calendar_reports_ignore_the_session_time_zone(spark, sf001, query):
+    from churnwatch.plans import runs
+
+    def rows(q):
+        return sorted(map(repr, q(spark, sf001).collect()))
+
+    base = rows(query)
+    base_psi = rows(runs.psi_history)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert rows(query) == base
+        assert rows(runs.psi_history) == base_psi
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
