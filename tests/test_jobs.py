@@ -208,3 +208,22 @@ def test_promotion_in_the_store_changes_the_serving_version(spark, sf001):
     assert serving() == ["1"]
     loaded = store.load_model(spark, root, "m", "2")
     assert len(loaded.stages) == 2
+
+
+def test_command_line_jobs(spark, sf001):
+    from churnwatch.__main__ import run
+
+    base = tempfile.mkdtemp(prefix="cli-")
+    sub = table_path(sf001, "subscribers")
+    fr = table_path(sf001, "feature_rows")
+    got = run(spark, ["prepare", "--extract", sub, "--out", os.path.join(base, "prep")])
+    assert got["train"] > 0 and got["test"] > 0
+    got = run(spark, ["train", "--extract", sub, "--out", os.path.join(base, "train")])
+    assert got["n_train"] > 0 and 0 < got["auc_roc"] <= 1
+    got = run(spark, ["drift", "--baseline", fr, "--current", fr, "--out", os.path.join(base, "drift")])
+    assert got["retrain"] is False
+    got = run(spark, ["score", "--features", fr, "--registry", table_path(sf001, "model_registry"),
+                      "--out", os.path.join(base, "scores")])
+    assert spark.read.parquet(os.path.join(base, "scores")).count() > 0
+    got = run(spark, ["merge", "--extract", sub, "--out", os.path.join(base, "state")])
+    assert got["customers"] > 0
