@@ -4,6 +4,8 @@ import math
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from churnwatch.functions.scoring import predicted_class
@@ -252,3 +254,19 @@ def test_positive_label_can_be_pinned(spark):
     assert enc.Encoding.fit(df, df, positive_label="yes").label_levels == ["no", "yes"]
     with pytest.raises(ValueError):
         enc.Encoding.fit(df, df, positive_label="maybe")
+
+
+_values = st.lists(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False), min_size=1, max_size=40)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(base=_values, cur=_values)
+def test_guarded_psi_properties(spark, base, cur):
+    rows = [("k", "baseline", v) for v in base] + [("k", "current", v) for v in cur]
+    df = spark.createDataFrame(rows, "key string, side string, value double")
+    psi = P.psi_by_key(df, ["key"], "guarded").first()["psi"]
+    assert psi >= -1e-12
+    same = [("k", "baseline", v) for v in base] + [("k", "current", v) for v in base]
+    self_psi = P.psi_by_key(spark.createDataFrame(same, "key string, side string, value double"), ["key"],
+                            "guarded").first()["psi"]
+    assert abs(self_psi) < 1e-12
