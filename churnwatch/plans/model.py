@@ -338,16 +338,16 @@ def rolling_backtest(spark: SparkSession, data_dir: str, first=dt.date(2024, 2,
     and the areas of all months are then a single plan grouped by month.
     """
     rows = usable_rows(feature_rows(spark, data_dir)).select(SNAPSHOT, "features", "label")
-    months = [r[SNAPSHOT] for r in rows.where(
-        (F.col(SNAPSHOT) >= as_date(first)) & (F.col(SNAPSHOT) <= as_date(last))
-    ).select(SNAPSHOT).distinct().orderBy(SNAPSHOT).collect()]
+    # one small aggregate gives both the months to test and the train sizes
+    per_month = {r[SNAPSHOT]: r["count"] for r in rows.groupBy(SNAPSHOT).count().collect()}
+    months = sorted(d for d in per_month if first <= d <= last)
     parts, counts = [], []
     for m in months:
         train = rows.where(F.col(SNAPSHOT) < F.lit(m))
         f = logreg.fit(train)
         test = rows.where(F.col(SNAPSHOT) == F.lit(m))
         parts.append(test.select(F.lit(m).alias("month"), "label", sigmoid(f.margin("features")).alias("score")))
-        counts.append((m, train.count()))
+        counts.append((m, sum(n for d, n in per_month.items() if d < m)))
     if not parts:
         return spark.createDataFrame([], "month date, n_train bigint, n_test bigint, auc_roc double, auc_pr double")
     scored = parts[0]
