@@ -270,3 +270,12 @@ def test_guarded_psi_properties(spark, base, cur):
     self_psi = P.psi_by_key(spark.createDataFrame(same, "key string, side string, value double"), ["key"],
                             "guarded").first()["psi"]
     assert abs(self_psi) < 1e-12
+
+
+def test_histogram_on_given_edges_per_group_keeps_empty_bins(spark):
+    rows = [("a", 0.5), ("a", 2.0), ("b", 2.9), ("b", 3.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {(r["g"], r["bin"]): r["n"] for r in P.histogram_on_given_edges(df, "x", [0.0, 1.0, 2.5, 3.0], ["g"]).collect()}
+    assert got == {("a", 0): 1, ("a", 1): 1, ("a", 2): 0, ("b", 0): 0, ("b", 1): 0, ("b", 2): 2}
+    with pytest.raises(ValueError):
+        P.histogram_on_given_edges(df, "x", [1.0, 1.0])
