@@ -26,25 +26,27 @@ from pyspark.sql import functions as F
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="churnwatch")
     sub = p.add_subparsers(dest="job", required=True)
+    helps = {"prepare": "feature tables, quarantine and fitted encoding of one extract",
+             "train": "prepare, train, evaluate, register the model and log the run"}
     for name in ("prepare", "train"):
-        s = sub.add_parser(name)
+        s = sub.add_parser(name, help=helps[name])
         s.add_argument("--extract", required=True)
         s.add_argument("--out", required=True)
         s.add_argument("--snapshot", default="2024-11-01")
-    s = sub.add_parser("drift")
+    s = sub.add_parser("drift", help="per-slot PSI, drift report, run-log entry, retrain on drift")
     s.add_argument("--baseline", required=True)
     s.add_argument("--current", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--extract")
     s.add_argument("--threshold", type=float, default=0.2)
-    s = sub.add_parser("ingest")
+    s = sub.add_parser("ingest", help="typed, de-duplicated extract table and its quarantine")
     s.add_argument("--extract", required=True)
     s.add_argument("--out", required=True)
-    s = sub.add_parser("merge")
+    s = sub.add_parser("merge", help="upsert an extract into the per-customer current state")
     s.add_argument("--extract", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--state")
-    s = sub.add_parser("score")
+    s = sub.add_parser("score", help="score encoded feature rows with the serving version")
     s.add_argument("--features", required=True)
     s.add_argument("--registry", required=True)
     s.add_argument("--out", required=True)
