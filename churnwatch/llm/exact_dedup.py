@@ -76,7 +76,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", b
         width *= 2
     identified = written(rows.select("row", "key", "text_sha256").join(done, "row"), "block-identities")
     first = F.min(F.struct(F.col("key").isNull().alias("absent"), F.col("key").alias("key"), F.col("row").alias("row")))
-    groups = identified.groupBy("blocks", "name").agg(first.alias("first"), F.count("*").alias("group_size"))
+    groups = written(identified.groupBy("blocks", "name").agg(first.alias("first"), F.count("*").alias("group_size")), "copy-groups")
     return identified.join(groups, ["blocks", "name"]).select(
         F.col("key").alias(key), F.col("first.key").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
