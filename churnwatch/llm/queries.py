@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm import bpe, exact_dedup, mixing, quality
+from churnwatch.llm import bpe, exact_dedup, mixing, quality, token_files
+from churnwatch.session import run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +46,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the equal one that stays, and its group's size."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and checksum of every document's ids, read back from newly written token-id files."""
+    out = run_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), token_files.tokenizer_file(), out, end_id=2)
+    return token_files.read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
