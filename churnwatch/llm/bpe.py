@@ -19,15 +19,20 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from churnwatch.llm.text_arrays import list_column, runs, slices, span_hashes
 
-CACHED_PIECES = 300_000
+CACHED_PIECES = 1_000_000
+#: A byte offset is kept for every so many ids; from each of them decoding can start.
+OFFSET_STRIDE = 64
 ROW_WIDTH = 256
 
 # Symbols of code points.  A mark ending in LAST is white space before something else than white space;
@@ -36,6 +41,7 @@ LETTER, NUMBER, OTHER, BLANK, BLANK_LAST, SPACE_LAST, QUOTE_1, QUOTE_2 = range(8
 # States: what the piece may take next.
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHER, AFTER_SPACE, IN_BLANKS, ONE_MORE, TWO_MORE = range(8)
 N = 8
+START = 256
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
@@ -53,10 +59,12 @@ def _step(state: int, symbol: int) -> tuple[int, bool]:
 
 
 @lru_cache(1)
-def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tables: function then symbol, function then function, state of a function, next state, piece start.
+def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tables: function then symbol, function then function, state after a function from FRESH, and moves.
 
     Symbols from N on are the same ones at the start of a text, where the state before doesn't matter.
+    The first and last table are flat, with 2 * N entries for each function or state, and hold the places of such
+    rows; a move has START added if a piece starts.
     """
     steps = [tuple(_step(s, x)[0] for s in range(N)) for x in range(N)]
     steps += [(step[FRESH],) * N for step in steps]
@@ -70,7 +78,8 @@ def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.nda
     add = np.array([[known[tuple(g[s] for s in f)] for g in steps] for f in functions], np.uint16)
     join = np.array([[known[tuple(g[s] for s in f)] for g in functions] for f in functions], np.uint16)
     starts = np.array([[_step(s, x)[1] for x in range(N)] + [True] * N for s in range(N)])
-    return add, join, np.array(functions, np.uint8), np.array(steps, np.uint8).T.copy(), starts
+    moves = np.array(steps, np.uint16).T * 2 * N + starts * START
+    return add.reshape(-1) * 2 * N, join, np.array(functions, np.uint8)[:, FRESH], moves.reshape(-1).astype(np.uint16)
 
 
 @lru_cache(1)
@@ -108,7 +117,7 @@ def piece_starts(points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Positions of the code points at which pieces start."""
     if not len(points):
         return np.zeros(0, np.int64)
-    add, join, states, step, starts = _automaton()
+    add, join, after, moves = _automaton()
     symbols = _symbols(points, firsts)
     rows = -(-len(points) // ROW_WIDTH)
     grid = np.zeros(rows * ROW_WIDTH, np.uint8)
@@ -116,17 +125,18 @@ def piece_starts(points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     grid = np.ascontiguousarray(grid.reshape(rows, ROW_WIDTH).T)
     folded = np.zeros(rows, np.uint16)
     for column in grid:
-        folded = add[folded, column]
+        folded = add[folded + column]
+    folded //= 2 * N
     reach = 1
     while reach < rows:  # inclusive scan: after it, folded[i] stands for all rows up to i
         folded[reach:] = join[folded[:-reach], folded[reach:]]
         reach *= 2
-    state = np.concatenate([[FRESH], states[folded[:-1], FRESH]]).astype(np.uint8)
-    found = np.empty((ROW_WIDTH, rows), bool)
+    state = np.concatenate([[FRESH], after[folded[:-1]]]).astype(np.uint16) * 2 * N
+    found = np.empty((ROW_WIDTH, rows), np.uint16)
     for i, column in enumerate(grid):
-        found[i] = starts[state, column]
-        state = step[state, column]
-    return np.flatnonzero(found.T.reshape(-1)[:len(points)])
+        found[i] = moves[state + column]
+        state = found[i] & (START - 1)
+    return np.flatnonzero((found >= START).T.reshape(-1)[:len(points)])
 
 
 def cut(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,8 +193,8 @@ class PairMerger:
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, self.merged[at], self.NONE)
 
-    def __call__(self, pieces: list[bytes]) -> list[np.ndarray]:
-        found = [np.array([self.ranks[p]]) if p in self.ranks else merge_pairs(p, self.ranks) if len(p) > self.LONG else None
+    def __call__(self, pieces: list[bytes]) -> list[list[int]]:
+        found = [[self.ranks[p]] if p in self.ranks else merge_pairs(p, self.ranks) if len(p) > self.LONG else None
                  for p in pieces]
         open_ = [i for i, x in enumerate(found) if x is None]
         if not open_:
@@ -200,7 +210,7 @@ class PairMerger:
             best = np.minimum.reduceat(rank, starts)
             done = best == self.NONE
             for a, n in zip(starts[done].tolist(), lengths[done].tolist()):
-                found[owner[a]] = ids[a:a + n]
+                found[owner[a]] = ids[a:a + n].tolist()
             hits = np.flatnonzero((rank == np.repeat(best, lengths)) & (rank != self.NONE))
             hits = hits[np.diff(owner[hits], prepend=-1) != 0]  # the leftmost of each piece
             ids[hits] = rank[hits]
@@ -215,30 +225,48 @@ class PairMerger:
 
 
 class PieceCoder:
-    """Encodes slices of texts, keeping the ids of pieces it has met."""
+    """Encodes slices of texts, keeping the ids of pieces it has met, by the hash of their bytes."""
 
     def __init__(self, encode_pieces):
         """``encode_pieces`` takes a list of distinct pieces and returns the ids of each."""
         self.encode_pieces = encode_pieces
-        self.cache: dict[bytes, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.at, self.lengths, self.flat = (np.zeros(0, np.int32) for _ in range(3))
+
+    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        found = self.encode_pieces(pieces)
+        lengths = np.fromiter(map(len, found), np.int32, len(found))
+        order = np.argsort(hashes)
+        place = np.searchsorted(self.hashes, hashes[order])
+        at = len(self.flat) + np.cumsum(lengths) - lengths
+        self.hashes = np.insert(self.hashes, place, hashes[order])
+        self.at = np.insert(self.at, place, at[order])
+        self.lengths = np.insert(self.lengths, place, lengths[order])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))])
 
     def ids(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a slice of texts, and how many each text has."""
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(bounds) - 1, np.int64)
+        if len(self.hashes) > CACHED_PIECES:
+            self._forget()
         starts, ends = cut(data, bounds)
-        _, firsts, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        pieces = [raw[a:b] for a, b in zip(starts[firsts].tolist(), ends[firsts].tolist())]
-        if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
-        unknown = [p for p in pieces if p not in self.cache]
-        self.cache.update(zip(unknown, (np.array(x, np.int32) for x in self.encode_pieces(unknown))))
-        known = [self.cache[p] for p in pieces]
-        lengths = np.fromiter(map(len, known), np.int64, len(known))
-        flat, at = np.concatenate(known), np.cumsum(lengths) - lengths
-        counts = lengths[which]
-        ids = flat[np.repeat(at[which], counts) + runs(counts)]
+        which, distinct = pd.factorize(span_hashes(data, starts, ends))
+        order = np.argsort(distinct)  # looked up in order, they touch the cache from end to end
+        near = np.empty(len(distinct), np.int64)
+        near[order] = np.searchsorted(self.hashes, distinct[order])
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[near] != distinct)
+        if len(new):
+            first = np.empty(len(distinct), np.int64)
+            first[which[::-1]] = np.arange(len(which))[::-1]
+            raw = data.tobytes()
+            self._learn(distinct[new], [raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            near[order] = np.searchsorted(self.hashes, distinct[order])
+        counts, at = self.lengths[near][which], self.at[near][which]
+        ids = self.flat[np.repeat(at, counts) + runs(counts)]
         before = np.concatenate([[0], np.cumsum(counts)])
         return ids, np.diff(before[np.searchsorted(starts, bounds)])
 
@@ -269,7 +297,7 @@ def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") ->
 
 
 def encode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "token_ids", offsets: str = "token_offsets") -> DataFrame:
-    """Add the ids of each text and the byte offset at which each id's bytes start.
+    """Add the ids of each text and the byte offset of every OFFSET_STRIDE-th id in it.
 
     ``ranks`` is the path of a rank file.  Columns that already have the new names are replaced.
     """
@@ -283,17 +311,44 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "token_id
         for batch in batches:
             for first, last, data, bounds in slices(batch.column(place)):
                 found, counts = coder.ids(data, bounds)
-                sizes = lengths[found]
-                at = np.cumsum(sizes) - sizes - np.repeat(bounds[:-1], counts)
+                total = np.concatenate([[0], np.cumsum(lengths[found])])
+                marks = -(-counts // OFFSET_STRIDE)
+                marked = np.repeat(np.cumsum(counts) - counts, marks) + OFFSET_STRIDE * runs(marks)
+                at = total[marked] - np.repeat(bounds[:-1], marks)
                 rows = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, list_column(found, counts), list_column(at.astype(np.int32), counts)],
+                    [*rows.columns, list_column(found, counts), list_column(at.astype(np.int32), marks)],
                     [*rows.schema.names, ids, offsets])
 
     array = T.ArrayType(T.IntegerType())
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(ids, array), T.StructField(offsets, array)]))
 
 
+def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a list column behind one another, and their number by row."""
+    return column.flatten().to_numpy(), column.value_length().fill_null(0).to_numpy().astype(np.int64)
+
+
+def _spell(ids: tuple, offsets: tuple, letters: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of texts given by (values, number by text) of their ids and of the offsets kept for them."""
+    (ids, counts), (marks, blocks) = ids, offsets
+    sizes = lengths[ids]
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    begins = np.cumsum(counts) - counts
+    ends = total[begins + counts]
+    bounds = np.concatenate([[0], ends]).astype(np.int64)
+    first = np.repeat(begins, blocks) + OFFSET_STRIDE * runs(blocks)
+    inside = np.diff(np.append(first, len(ids)))
+    start = np.repeat(np.repeat(bounds[:-1], blocks) + marks - total[first], inside) + total[:-1]
+    text = np.empty(int(bounds[-1]), np.uint8)
+    for size in np.unique(sizes).tolist():  # all ids of one length are written at once, at their offsets
+        own = np.flatnonzero(sizes == size)
+        to, source = start[own], places[ids[own]]
+        for k in range(size):
+            text[to + k] = letters[source + k]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(text)]).cast(pa.binary())
+
+
 def decode(tokens: DataFrame, ranks: str, ids: str = "token_ids", offsets: str = "token_offsets", out: str = "decoded") -> DataFrame:
     """Replace ids and offsets by the bytes they stand for; null ids give null."""
     with open(ranks, "rb") as f:
@@ -304,21 +359,11 @@ def decode(tokens: DataFrame, ranks: str, ids: str = "token_ids", offsets: str =
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, places, lengths = _spellings(content.value)
         for batch in batches:
-            column, at = batch.column(len(kept)), batch.column(len(kept) + 1)
-            texts = []
-            for i in range(len(column)):
-                if not column[i].is_valid:
-                    texts.append(None)
-                    continue
-                found, start = column[i].values.to_numpy(), at[i].values.to_numpy()
-                sizes = lengths[found]
-                text = np.empty(int(start[-1] + sizes[-1]) if len(found) else 0, np.uint8)
-                for size in np.unique(sizes):  # all ids of one length are written at once, at their offsets
-                    own = np.flatnonzero(sizes == size)
-                    for k in range(size):
-                        text[start[own] + k] = letters[places[found[own]] + k]
-                texts.append(text.tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(texts, pa.binary())], [*kept, out])
+            for first in range(0, len(batch), 200):
+                rows = batch.slice(first, 200)
+                known = rows.column(len(kept)).is_valid()
+                texts = _spell(*(_flat(rows.column(len(kept) + k)) for k in (0, 1)), letters, places, lengths)
+                yield pa.RecordBatch.from_arrays([*rows.columns[:len(kept)], pc.if_else(known, texts, None)], [*kept, out])
 
     fields = [f for f in tokens.schema.fields if f.name in kept]
     return tokens.mapInArrow(run, T.StructType([*fields, T.StructField(out, T.BinaryType())]))
