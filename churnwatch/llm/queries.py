@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm import bpe, exact_dedup, mixing, quality, token_files
+from churnwatch.llm import bpe, exact_dedup, mixing, personal_data, quality, token_files, vector_search
 from churnwatch.session import run_dir
 
 
@@ -53,3 +53,22 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), token_files.tokenizer_file(), out, end_id=2)
     return token_files.read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what the patterns find, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), out="found").drop("text")
+    spelled = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("found", lambda s: s["pattern"])
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS),
+                        F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("found")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    usable = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, folder, "embeddings").where(usable).select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    found = vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+    return found
