@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm import bpe, exact_dedup, mixing, personal_data, quality, token_files, vector_search
+from churnwatch.llm import bpe, exact_dedup, html_text, mixing, personal_data, quality, token_files, vector_search
 from churnwatch.session import run_dir
 
 
@@ -72,3 +72,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     found = vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
     return found
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    texts = html_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
