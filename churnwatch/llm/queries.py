@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm import bpe, exact_dedup, html_text, mixing, personal_data, quality, token_files, vector_search
+from churnwatch.llm import (bpe, exact_dedup, html_text, mixing, ngram_join, personal_data, quality, token_files,
+                            vector_search)
 from churnwatch.session import run_dir
 
 
@@ -78,3 +79,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page, and its length."""
     texts = html_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by similar sets of four-word shingles."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents"))
