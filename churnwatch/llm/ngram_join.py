@@ -90,7 +90,7 @@ def _mapped(docs: DataFrame, make, schema: str | T.StructType, size: int) -> Dat
     return docs.mapInArrow(run, schema)
 
 
-def _bit_table(rows: DataFrame, column: str) -> np.ndarray:
+def bit_table(rows: DataFrame, column: str) -> np.ndarray:
     """A table of COMMON_BITS bits, those of the column's values set."""
     place = F.pmod(column, F.lit(COMMON_BITS))
     bit = F.call_function("shiftleft", F.lit(1), (place % 8).cast("int"))
@@ -116,7 +116,7 @@ def _common(docs: DataFrame, size: int) -> tuple[np.ndarray, float]:
     level = 3
     while sum(n for k, n in by_level.items() if k >= level) > COMMON_BITS // 8:
         level += 1
-    table = _bit_table(grams.where(F.col("times") >= 2 ** level), "gram")
+    table = bit_table(grams.where(F.col("times") >= 2 ** level), "gram")
     rest = grams.where(F.col("times") < 2 ** level).agg(F.sum(F.col("times") * (F.col("times") - 1)), F.sum("times")).first()
     return table, (rest[0] / rest[1] if rest[1] else 0.0)
 
@@ -166,7 +166,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, thres
     close = written(pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(
         (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * threshold) & (differ <= total - 2 * least)).select("a", "b"), "close-pairs")
     nodes = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-    table = _bit_table(nodes, "id")  # which sets to make again; a few more do no harm
+    table = bit_table(nodes, "id")  # which sets to make again; a few more do no harm
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def make(found, counts, _):

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm import (bpe, exact_dedup, html_text, mixing, ngram_join, personal_data, quality, token_files,
-                            vector_search)
+from churnwatch.llm import (bpe, exact_dedup, html_text, mixing, ngram_join, personal_data, quality,
+                            repeated_passages, token_files, vector_search)
 from churnwatch.session import run_dir
 
 
@@ -84,3 +84,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Group of every document by similar sets of four-word shingles."""
     return ngram_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    left = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
