@@ -2,16 +2,16 @@
 
 Two sets are linked when the size of their intersection is at least ``threshold`` percent of their union.  The join
 is exact.  All sets are put in one order, rare n-grams first.  A set of n needs at least threshold % of n in common
-with any partner, so two linked sets share one n-gram, and even two, among the few first ones of each.
+with any partner, so two linked sets share one n-gram, and a little further on two or three, among the few first ones of each.
 
-* Small sets list every pair of their first n-grams: a pair is rarer than a single n-gram.
-* Large sets, for which pairs would be too many, go into inverted lists by their single first n-grams.
-* Small sets just below the boundary do both, as they can be linked with large ones.  The boundary is where the pairs
+* Small sets list every subset of three of their first n-grams: together, those are rarer than a single one.
+* Large sets, for which subsets would be too many, go into inverted lists by their single first n-grams.
+* Small sets just below the boundary do both, as they can be linked with large ones.  The boundary is where the subsets
   of a set begin to cost more than the rows of the lists that it would meet; it is computed from their measured lengths.
 
 Sets that share a key are not all compared with one another.  In rounds, each is compared with one leader of its
-key; sets already in one component need no further look, and only pairs across components remain.  A 512-bit parity
-sketch excludes most wrong pairs (its bits differ in no more places than the sets do), and the rest is counted exactly.
+key; sets already in one component need no further look, and only pairs across components remain.  A parity sketch
+excludes most wrong pairs (it differs in no more bits than the sets do in n-grams), and the rest is counted exactly.
 
 Defined cases: words are lower-cased (A-Z) runs of other bytes than white space; a text with fewer than ``size`` words
 counts as one n-gram; null texts and texts without words have an empty set and link with nothing; rows with a null key
@@ -21,6 +21,7 @@ are linked like others, and a component's name is its smallest known key; an emp
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -31,12 +32,15 @@ from pyspark.sql import types as T
 
 from churnwatch.llm.components import components
 from churnwatch.llm.tables import written
-from churnwatch.llm.text_arrays import LOWER, mix, ngram_hashes, runs, slices, span_hashes, words
+from churnwatch.llm.text_arrays import LOWER, list_column, mix, ngram_hashes, runs, slices, span_hashes, words
 
-SKETCH = 8  # words of 64 bits
 #: Bits of the table of frequent n-grams; at most an eighth of them get set.
 COMMON_BITS = 1 << 24
-LEADER_ROUNDS = 6
+#: Small sets are keyed by so many of their first n-grams at once.
+SUBSET = 3
+LEADER_ROUNDS = 3
+#: Once the pairs across components are at most so many for each row left, all of them are compared.
+PAIRS_PER_ROW = 64
 
 
 def ngram_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,10 +77,16 @@ def _set_ids(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(_totals(mix(sets + np.uint64(77)), counts) + counts.astype(np.uint64)).view(np.int64)
 
 
-def _sketches(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    bits = np.bincount(np.repeat(np.arange(len(counts)), counts) * 64 * SKETCH + (sets % np.uint64(64 * SKETCH)).astype(np.int64),
-                       minlength=len(counts) * 64 * SKETCH) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64).reshape(len(counts), SKETCH)
+def _sketches(sets: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """Parity sketches: bit i tells whether an odd number of hashes leave the rest i.
+
+    Each has 2 to 4 bits for every n-gram, and a power of two, so that a longer one can be folded onto a shorter one.
+    """
+    size = np.int64(1) << np.maximum(9, np.ceil(np.log2(np.maximum(2 * counts, 1)))).astype(np.int64)
+    begin = np.cumsum(size) - size
+    place = np.repeat(begin, counts) + (sets & np.repeat(size - 1, counts).astype(np.uint64)).astype(np.int64)
+    bits = np.bincount(place, minlength=int(size.sum())) & 1
+    return list_column(np.packbits(bits.astype(np.uint8), bitorder="little").view(np.int64), size // 64)
 
 
 def _mapped(docs: DataFrame, make, schema: str | T.StructType, size: int) -> DataFrame:
@@ -100,15 +110,18 @@ def bit_table(rows: DataFrame, column: str) -> np.ndarray:
     return table
 
 
-def _common(docs: DataFrame, size: int) -> tuple[np.ndarray, float]:
+def _common(docs: DataFrame, size: int, threshold: int) -> tuple[np.ndarray, float]:
     """A bit table of frequent n-grams, and how many other sets an average n-gram outside it is in.
 
-    Only the lowest three tenths of all hashes are counted, as others rarely stand among a set's first ones.  The table
+    Hashes above the lowest ones rarely stand among a set's first; they count only where a slice of texts repeats them.  The table
     just gives the order: whatever it holds, the join finds the same links.
     """
+    lowest = np.uint64(int((100 - threshold) / 75 * 2 ** 64))
+
     def count(sets, counts, _):
-        values, times = np.unique(sets[sets < np.uint64(int(0.3 * 2 ** 64))], return_counts=True)
-        return {"gram": values.view(np.int64), "times": times}
+        values, times = np.unique(sets, return_counts=True)
+        take = (values < lowest) | (times > 1)
+        return {"gram": values[take].view(np.int64), "times": times[take]}
 
     grams = _mapped(docs, count, "gram long, times long", size).groupBy("gram").agg(F.sum("times").alias("times")).where("times > 1")
     grams = written(grams, "gram-counts")
@@ -121,14 +134,17 @@ def _common(docs: DataFrame, size: int) -> tuple[np.ndarray, float]:
     return table, (rest[0] / rest[1] if rest[1] else 0.0)
 
 
-def _keys(docs: DataFrame, size: int, threshold: int) -> DataFrame:
-    """(gram, id) rows: linked sets that aren't equal share a gram."""
-    table, others = _common(docs, size)
+def _shared_keys(docs: DataFrame, size: int, threshold: int) -> DataFrame:
+    """(gram, id) rows of grams that several sets have: linked sets that aren't equal share one.
+
+    Most grams belong to one set.  Which don't is found first; a bit table then stops nearly all others at their source.
+    """
+    table, others = _common(docs, size, threshold)
     shared = docs.sparkSession.sparkContext.broadcast(table)
     first = lambda n: n - -(-threshold * n // 100) + 1  # so many first n-grams: one is shared with any partner
-    boundary = int((1 + 2 * others) * 100 / (100 - threshold))  # up to here the pairs cost less than the lists
+    boundary = int((1 + 2 * others) * 100 / (100 - threshold))  # up to here the subsets cost less than the lists
 
-    def make(sets, counts, _):
+    def keys(sets, counts, _):
         ids, text = _set_ids(sets, counts), np.repeat(np.arange(len(counts)), counts)
         place = (sets % np.uint64(COMMON_BITS)).astype(np.int64)
         common = (shared.value[place >> 3] >> (place & 7)) & 1
@@ -143,28 +159,44 @@ def _keys(docs: DataFrame, size: int, threshold: int) -> DataFrame:
         grams, owners = [sets[np.repeat(begins[lists], take) + runs(take)]], [np.repeat(lists, take)]
         for n in np.unique(counts[able & small]).tolist():
             own = np.flatnonzero(able & (counts == n))
-            a, b = np.triu_indices(min(first(n) + 1, n), 1)
-            left, right = sets[begins[own][:, None] + a], sets[begins[own][:, None] + b]
-            low, high = np.minimum(left, right), np.maximum(left, right)
-            grams.append(mix(low * np.uint64(0x9E3779B97F4A7C15) + high).reshape(-1))
-            owners.append(np.repeat(own, len(a)))
+            picks = np.array(list(combinations(range(min(first(n) + SUBSET - 1, n)), SUBSET)))
+            chosen = np.sort(sets[begins[own][:, None, None] + picks], 2)
+            grams.append(ngram_hashes(chosen.reshape(-1), SUBSET)[::SUBSET])
+            owners.append(np.repeat(own, len(picks)))
         return {"gram": np.concatenate(grams).view(np.int64), "id": ids[np.concatenate(owners)]}
 
-    return _mapped(docs, make, "gram long, id long", size)
+    several = written(_mapped(docs, keys, "gram long, id long", size).groupBy("gram").agg(
+        F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("gram"), "shared-grams")
+    wanted = docs.sparkSession.sparkContext.broadcast(bit_table(several, "gram"))
+
+    def shared_keys(*args):
+        found = keys(*args)
+        place = found["gram"] & (COMMON_BITS - 1)
+        take = (wanted.value[place >> 3] >> (place & 7)) & 1 == 1
+        return {name: column[take] for name, column in found.items()}
+
+    return _mapped(docs, shared_keys, "gram long, id long", size).join(several, "gram").distinct()
+
+
+def _differ(a: str, b: str) -> Column:
+    """In how many bits two sketches differ, the longer one folded: never more than their sets do."""
+    width = F.least(F.size(a), F.size(b))
+    fold = lambda c: F.when(F.size(c) == width, F.col(c)).otherwise(
+        F.zip_with(F.slice(c, 1, width), F.slice(c, width + 1, width), lambda x, y: x.bitwiseXOR(y)))
+    return F.aggregate(F.zip_with(fold(a), fold(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
 
 
-def _bits(column: str) -> list[Column]:
-    return [F.col(column)[i] for i in range(SKETCH)]
+def _maybe(a: str, b: str, threshold: int) -> Column:
+    """Whether sizes (n...) and sketches (s...) leave it open that two sets are linked."""
+    x, y = F.col(f"n{a}"), F.col(f"n{b}")
+    least = F.ceil((x + y) * threshold / (100 + threshold))  # in common
+    return (F.least(x, y) * 100 >= F.greatest(x, y) * threshold) & (_differ(f"s{a}", f"s{b}") <= x + y - 2 * least)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
     """Those of the (a, b) pairs whose sets are similar enough."""
     sides = [sets.select(F.col("id").alias(s), F.col("n").alias(f"n{s}"), F.col("sketch").alias(f"s{s}")) for s in "ab"]
-    differ = sum((F.bit_count(x.bitwiseXOR(y)) for x, y in zip(_bits("sa"), _bits("sb"))), F.lit(0))
-    total = F.col("na") + F.col("nb")
-    least = F.ceil(total * threshold / (100 + threshold))  # in common
-    close = written(pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(
-        (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * threshold) & (differ <= total - 2 * least)).select("a", "b"), "close-pairs")
+    close = written(pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(_maybe("a", "b", threshold)).select("a", "b"), "close-pairs")
     nodes = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
     table = bit_table(nodes, "id")  # which sets to make again; a few more do no harm
     shared = docs.sparkSession.sparkContext.broadcast(table)
@@ -205,17 +237,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def describe(found, counts, keys):
-        sketch = _sketches(found, counts)
-        return {"key": keys, "n": counts, "id": _set_ids(found, counts),
-                "sketch": pa.FixedSizeListArray.from_arrays(pa.array(sketch.reshape(-1)), SKETCH).cast(pa.list_(pa.int64()))}
+        return {"key": keys, "n": counts, "id": _set_ids(found, counts), "sketch": _sketches(found, counts)}
 
     fields = T.StructType([T.StructField("key", source.schema["key"].dataType), T.StructField("n", T.LongType()),
                            T.StructField("id", T.LongType()), T.StructField("sketch", T.ArrayType(T.LongType()))])
     rows = written(_mapped(source, describe, fields, size), "gram-documents")
     sets = written(rows.where("n > 0").groupBy("id").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), "gram-documents")
-    keys = written(_keys(source, size, threshold), "gram-keys")
-    shared = keys.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("gram")
-    open_ = written(keys.join(shared, "gram").distinct(), "gram-keys")
+    open_ = written(_shared_keys(source, size, threshold), "gram-keys")
     links, labels = None, None
     for turn in range(LEADER_ROUNDS + 1):
         leader = F.min_by("id", F.xxhash64(F.lit(turn), "id"))
@@ -223,11 +251,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         cost = size_of.agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("rows")).alias("pairs")).first()
         if not cost.rows:
             break
-        every = turn == LEADER_ROUNDS or turn and cost.pairs <= 8 * cost.rows
+        every = turn == LEADER_ROUNDS or turn and cost.pairs <= PAIRS_PER_ROW * cost.rows
         component = [] if turn == 0 else ["component"]
         if every:  # few enough: all pairs across components
-            other = open_.select("gram", F.col("id").alias("other"), *(F.col(c).alias("theirs") for c in component))
-            pairs = open_.join(other, "gram").where("id < other").where("component != theirs" if turn else "true")
+            full = open_.join(sets.select("id", F.col("n").alias("na"), F.col("sketch").alias("sa")), "id")
+            other = full.select("gram", F.col("id").alias("other"), F.col("na").alias("nb"), F.col("sa").alias("sb"),
+                                *(F.col(c).alias("theirs") for c in component))
+            pairs = full.join(other, "gram").where("id < other").where("component != theirs" if turn else "true").where(_maybe("a", "b", threshold))
         else:
             pairs = open_.join(written(size_of.select("gram", F.col("leader").alias("other")), "leaders"), "gram").where("id != other")
         found = _linked(pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), sets, source, size, threshold)
