@@ -103,11 +103,11 @@ def _mapped(docs: DataFrame, make, schema: str | T.StructType, size: int) -> Dat
 def bit_table(rows: DataFrame, column: str) -> np.ndarray:
     """A table of COMMON_BITS bits, those of the column's values set."""
     place = F.pmod(column, F.lit(COMMON_BITS))
-    bit = F.call_function("shiftleft", F.lit(1), (place % 8).cast("int"))
-    found = rows.groupBy(F.floor(place / 8).alias("byte")).agg(F.bit_or(bit).alias("bits")).toPandas()  # at most 2 Mi rows
-    table = np.zeros(COMMON_BITS // 8, np.uint8)
-    table[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return table
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    found = rows.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()  # at most 256 Ki rows
+    table = np.zeros(COMMON_BITS // 64, "<i8")
+    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return table.view(np.uint8)
 
 
 def _common(docs: DataFrame, size: int, threshold: int) -> tuple[np.ndarray, float]:
