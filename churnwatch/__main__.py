@@ -2,7 +2,7 @@
 
     python -m churnwatch prepare  --extract PATH --out DIR [--snapshot 2024-11-01]
     python -m churnwatch train    --extract PATH --out DIR [--snapshot 2024-11-01]
-    python -m churnwatch drift    --baseline PATH --current PATH --out DIR [--extract PATH] [--threshold 0.2]
+    python -m churnwatch drift    --baseline PATH --current PATH --out DIR [--extract PATH] [--threshold 0.2] [--snapshot MONTH]
     python -m churnwatch ingest   --extract PATH --out DIR
     python -m churnwatch merge    --extract PATH --out DIR [--state DIR]
     python -m churnwatch score    --features PATH --registry PATH --out DIR [--model churn_log_reg]
@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--out", required=True)
     s.add_argument("--extract")
     s.add_argument("--threshold", type=float, default=0.2)
+    s.add_argument("--snapshot", type=dt.date.fromisoformat, help="month to retrain on; default: the latest with known outcomes")
     s = sub.add_parser("ingest", help="typed, de-duplicated extract table and its quarantine")
     s.add_argument("--extract", required=True)
     s.add_argument("--out", required=True)
@@ -71,7 +72,7 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
         return {"job": "train", "version": version, **{k: (str(v) if k == "snapshot" else v) for k, v in r.items()}}
     if a.job == "drift":
         res = drift.drift_retrain_into(spark, spark.read.parquet(a.baseline), spark.read.parquet(a.current), a.out,
-                                       a.extract, a.threshold)
+                                       a.extract, a.threshold, a.snapshot)
         rows = res.collect()
         return {"job": "drift", "retrain": bool(rows and rows[0]["retrain"]),
                 "max_psi": max((r["psi"] for r in rows if r["psi"] == r["psi"]), default=None)}

@@ -20,19 +20,24 @@ def norm_text(c: str | Column) -> Column:
     return F.lower(F.trim(col_of(c)))
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without any white space around it: spaces, tabs and line ends alike."""
+    return F.trim(col_of(c), F.lit(" \t\n\r\f\v"))
+
+
 def parse_number(c: str | Column) -> Column:
     """Parse trimmed text as a double; blank or malformed text gives null.
 
     Accepts ``12.5``, ``-3``, ``1e3``, ``.5``, ``NaN`` and ``Infinity`` (any
     case, optionally signed).  Thousands separators, ``N/A`` and ``--`` give null.
     """
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def is_blank(c: str | Column) -> Column:
     """True when the text is null or empty after trimming."""
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     return t.isNull() | (t == F.lit(""))
 
 

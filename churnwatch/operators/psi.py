@@ -39,20 +39,23 @@ INF = float("inf")
 
 
 def ranges(long_df: DataFrame, keys: Sequence[str], bins: int = 10) -> DataFrame:
-    """Per key: ``lo``, ``hi`` (widened by 0.5 when constant) and ``step``."""
+    """Per key: ``lo``, ``hi`` (widened by 0.5 when constant) and ``span``, their distance."""
     base = long_df.where((F.col("side") == BASELINE) & is_finite("value"))
     r = base.groupBy(*keys).agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
     same = F.col("vmin") == F.col("vmax")
     lo = F.when(same, F.col("vmin") - 0.5).otherwise(F.col("vmin"))
     hi = F.when(same, F.col("vmax") + 0.5).otherwise(F.col("vmax"))
-    return r.select(*keys, lo.alias("lo"), hi.alias("hi")).withColumn(
-        "step", (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    )
+    return r.select(*keys, lo.alias("lo"), hi.alias("hi")).withColumn("span", F.col("hi") - F.col("lo"))
+
+
+def edge(i: Column, bins: int) -> Column:
+    """The ``i``-th edge; multiplied before it is divided, so that round edges stay exact."""
+    return F.col("lo") + i.cast("double") * F.col("span") / F.lit(float(bins))
 
 
-def bin_of(value: Column, lo: Column, step: Column, bins: int = 10) -> Column:
+def bin_of(value: Column, bins: int = 10) -> Column:
     """Number of inner edges at or below the value (0 .. bins-1)."""
-    hits = [(value >= lo + F.lit(float(i)) * step).cast("int") for i in range(1, bins)]
+    hits = [(value >= edge(F.lit(i), bins)).cast("int") for i in range(1, bins)]
     total = hits[0]
     for h in hits[1:]:
         total = total + h
@@ -62,9 +65,10 @@ def bin_of(value: Column, lo: Column, step: Column, bins: int = 10) -> Column:
 def binned(long_df: DataFrame, keys: Sequence[str], bins: int = 10) -> DataFrame:
     """Finite values tagged with their key's range and their bin."""
     r = ranges(long_df, keys, bins)
-    v = long_df.where(is_finite("value")).join(r, list(keys))
+    # one row per slot, column or model: broadcast, so the values themselves never shuffle on a few hot keys
+    v = long_df.where(is_finite("value")).join(F.broadcast(r), list(keys) or None)
     in_range = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-    return v.withColumn("bin", bin_of(F.col("value"), F.col("lo"), F.col("step"), bins)).withColumn(
+    return v.withColumn("bin", bin_of(F.col("value"), bins)).withColumn(
         "in_range", in_range
     )
 
@@ -72,7 +76,7 @@ def binned(long_df: DataFrame, keys: Sequence[str], bins: int = 10) -> DataFrame
 def bin_grid(r: DataFrame, keys: Sequence[str], sides: Sequence[str], bins: int = 10) -> DataFrame:
     """Every (key, side, bin) with the bin's edges, so empty bins appear."""
     b = F.col("bin")
-    upper = F.when(b + 1 == bins, F.col("hi")).otherwise(F.col("lo") + (b + 1).cast("double") * F.col("step"))
+    upper = F.when(b + 1 == bins, F.col("hi")).otherwise(edge(b + 1, bins))
     return (
         r.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
         .withColumn("side", F.explode(F.array(*[F.lit(s) for s in sides])))
@@ -80,7 +84,7 @@ def bin_grid(r: DataFrame, keys: Sequence[str], sides: Sequence[str], bins: int
             *keys,
             "side",
             b.cast("int").alias("bin"),
-            (F.col("lo") + b.cast("double") * F.col("step")).alias("bin_lo"),
+            edge(b, bins).alias("bin_lo"),
             upper.alias("bin_hi"),
         )
     )

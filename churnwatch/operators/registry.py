@@ -26,7 +26,12 @@ def stage_tag() -> Column:
 
 
 def production_versions(registry: DataFrame) -> DataFrame:
-    """Per model_name with a tagged version: the highest version tagged Production."""
+    """Per model_name with a tagged version: the highest version tagged Production.
+
+    A store appends a row for each change of a version's tags; only the newest row of each version counts.
+    """
+    newest = F.max_by(F.struct("tags", "created_at", "run_id", "intercept", "weights"), "created_at").alias("r")
+    registry = registry.groupBy("model_name", "version").agg(newest).select("model_name", "version", "r.*")
     tagged = registry.where(stage_tag() == F.lit(PRODUCTION))
     best = F.max_by(
         F.struct("version", "created_at", "run_id", "intercept", "weights"), version_number()

@@ -58,12 +58,14 @@ def check_bodies(df: DataFrame, width: Column, body: str = "body") -> DataFrame:
     higher-order width check, only read those columns.
     """
     b = F.col(body)
-    staged = df.withColumn("_parsed", F.from_json(b, BODY_SCHEMA)).withColumn(
+    # parsed as the only item of a list: text behind the object then makes the list invalid or longer
+    whole = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<{BODY_SCHEMA}>", {"allowSingleQuotes": "false"})
+    staged = df.withColumn("_parsed", F.when(F.size(whole) == 1, whole[0])).withColumn(
         "_raw", F.get_json_object(b, "$.features")
     )
     vectors = F.col("_parsed.features")
     error = (
-        F.when(F.col("_parsed").isNull() | ~F.ltrim(b).startswith("{") | ~F.rtrim(b).endswith("}"),
+        F.when(F.col("_parsed").isNull() | ~b.rlike(r"^[ \t\r\n]*\{") | ~b.rlike(r"\}[ \t\r\n]*$"),
                F.lit("body is not a JSON object"))
         .when(F.col("_raw").isNull() | vectors.isNull(), F.lit("features missing or not a list of lists"))
         .when(~F.col("_raw").rlike(FEATURES_PATTERN), F.lit("features hold a value that is not a number"))

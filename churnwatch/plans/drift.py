@@ -166,17 +166,19 @@ def monthly_drift_trend(spark: SparkSession, data_dir: str, baseline=dt.date(202
 # -- the drift check and retrain job ---------------------------------------------
 
 def drift_retrain_into(spark: SparkSession, baseline: DataFrame, current: DataFrame, out_dir: str,
-                       extract_path: str | None = None, threshold: float = THRESHOLD) -> DataFrame:
+                       extract_path: str | None = None, threshold: float = THRESHOLD, snapshot=None) -> DataFrame:
     """Daily entry point: per-slot PSI, a JSON report, a run-log entry, retrain on drift.
 
     ``baseline`` and ``current`` are feature rows; sides are tagged here, so any
     two tables encoded by the same fitted encoding can be compared.  Only the
     largest PSI reaches the driver.  When it is strictly above the threshold the
     training run is started on ``extract_path`` and registers a new version;
-    otherwise nothing is registered.
+    otherwise nothing is registered.  It trains on the month ``snapshot``, by
+    default the latest one in the extract whose outcomes are known.
     """
     from churnwatch.plans.model import churn_training_run_into
     from churnwatch.session import store_dir
+    from churnwatch.sources.tables import SUBSCRIBER_SCHEMA, read_declared
 
     tagged = baseline.withColumn("side", F.lit(P.BASELINE)).unionByName(current.withColumn("side", F.lit(P.CURRENT)))
     per_slot = P.psi_by_key(slot_values(tagged), ["slot"], "guarded").select("slot", "psi")
@@ -192,7 +194,12 @@ def drift_retrain_into(spark: SparkSession, baseline: DataFrame, current: DataFr
             metrics={"psi": psi})
     retrain = decide(psi, threshold)
     if retrain and extract_path is not None:
-        churn_training_run_into(spark, extract_path, os.path.join(out_dir, "retrain"))
+        if snapshot is None:
+            known = read_declared(spark, extract_path, SUBSCRIBER_SCHEMA).where(F.col("churn").isNotNull())
+            snapshot = known.agg(F.max(SNAPSHOT)).first()[0]
+            if snapshot is None:
+                raise ValueError(f"{extract_path} holds no month with known outcomes to train on")
+        churn_training_run_into(spark, extract_path, os.path.join(out_dir, "retrain"), snapshot)
     return per_slot.withColumn("retrain", F.lit(retrain))
 
 

@@ -25,7 +25,7 @@ from churnwatch.operators.records import (
     latest_records,
 )
 from churnwatch.session import run_dir
-from churnwatch.sources.tables import SUBSCRIBER_SCHEMA, extract_scan, read_declared, table_path
+from churnwatch.sources.tables import SUBSCRIBER_SCHEMA, extract_scan, is_directory, read_declared, table_path
 
 
 def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,15 +323,24 @@ def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def extract_ingest_into(spark: SparkSession, extract_path: str, out_dir: str) -> DataFrame:
     """Daily entry point: typed, de-duplicated extract table partitioned by extract month.
 
-    Partitions are overwritten dynamically, so a rerun or a restart after a stop
-    rewrites the same partitions with the same rows.
+    A delivery may hold late rows of earlier months.  The latest record of every
+    customer and month is kept as delivered in ``records``; a month that the
+    delivery touches is merged with its stored records by load time, then checked
+    and typed anew.  Only these months are overwritten, so a rerun or a restart
+    gives the same tables.
     """
     raw = read_declared(spark, extract_path, SUBSCRIBER_SCHEMA)
-    clean, quarantine = ingest(raw)
-    clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT).parquet(
-        os.path.join(out_dir, "subscribers_clean")
-    )
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    records = os.path.join(out_dir, "records")
+    if is_directory(spark, records):
+        stored = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(records)
+        raw = raw.unionByName(stored.join(raw.select(SNAPSHOT).distinct(), SNAPSHOT, "left_semi"))
+    merged = os.path.join(run_dir(spark, "extract_merge"), "records")  # the stored months can't be read while they are replaced
+    latest_records(raw).write.parquet(merged)
+    latest = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(merged)
+    clean, quarantine = ingest(latest)
+    for table, name in ((latest, "records"), (clean, "subscribers_clean"), (quarantine, "quarantine")):
+        table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            SNAPSHOT).parquet(os.path.join(out_dir, name))
     return spark.read.parquet(os.path.join(out_dir, "subscribers_clean"))
 
 

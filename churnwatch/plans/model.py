@@ -155,13 +155,17 @@ def fit_and_evaluate(train: DataFrame, test: DataFrame, max_iter: int = TRAIN_MA
     """(fit, metrics row) for one train/test pair; rows with a missing slot are left out."""
     from churnwatch.functions.scoring import all_finite
 
+    delivered = train.count()
     train, test = train.where(all_finite("features")), test.where(all_finite("features"))
+    left_out = delivered - train.count()
+    if delivered and left_out == delivered:
+        raise ValueError("no train row has finite features; look for an infinite total_charges in the extract")
     f = logreg.fit(train, max_iter=max_iter)
     scored = test.withColumn("score", sigmoid(f.margin("features")))
     a = curves.areas(scored, [], "score", "label").first()
     loss = logreg.log_loss(train, f.intercept, f.weights).first()
     return f, {"auc_roc": a["auc_roc"], "auc_pr": a["auc_pr"], "train_log_loss": loss["log_loss"],
-               "n_train": loss["n"], "n_test": (a["n_pos"] or 0) + (a["n_neg"] or 0)}
+               "n_train": loss["n"], "n_left_out": left_out, "n_test": (a["n_pos"] or 0) + (a["n_neg"] or 0)}
 
 
 def register(spark: SparkSession, f: logreg.Fit, model: PipelineModel, *, name: str, run_id: str,
@@ -205,7 +209,7 @@ def churn_training_run_into(spark: SparkSession, extract_path: str, out_dir: str
 
     feats = prepare_features_into(spark, extract_path, out_dir, snapshot)
     train, test = feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test")
-    f, metrics = fit_and_evaluate(train, test)
+    f, metrics = fit_and_evaluate(train, test, logreg.MAX_ITER)
     state = Encoding.from_json("\n".join(r["value"] for r in spark.read.text(os.path.join(out_dir, "encoding")).collect()))
     model = PipelineModel(stages=[state.transformer(), ArrayToVector(inputCol="features", outputCol="features_vec"),
                                   f.model])
@@ -215,8 +219,9 @@ def churn_training_run_into(spark: SparkSession, extract_path: str, out_dir: str
     sizes = {r["split"]: r["count"] for r in feats.groupBy("split").count().collect()}
     n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
     log_run(spark, store_dir(spark, "tracking"), run_id, EXPERIMENT, "churn_training_run",
-            metrics={"auc": metrics["auc_roc"], "pr": metrics["auc_pr"], "loss": metrics["train_log_loss"]},
-            params={"maxIter": TRAIN_MAX_ITER, "regParam": 0.0, "test_ratio": 0.3, "seed": 42})
+            metrics={"auc": metrics["auc_roc"], "pr": metrics["auc_pr"], "loss": metrics["train_log_loss"],
+                     "rows_left_out": float(metrics["n_left_out"])},
+            params={"maxIter": logreg.MAX_ITER, "regParam": 0.0, "test_ratio": 0.3, "seed": 42})
     snap = snapshot if isinstance(snapshot, dt.date) else dt.date.fromisoformat(snapshot)
     out = spark.createDataFrame(
         [(snap, n_train, n_test, metrics["auc_roc"], metrics["auc_pr"])],
@@ -284,14 +289,13 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def version_backtest(spark: SparkSession, data_dir: str, month=dt.date(2024, 11, 1), width: int = 23,
-                     max_models: int = 10_000) -> DataFrame:
+def version_backtest(spark: SparkSession, data_dir: str, month=dt.date(2024, 11, 1), width: int = 23) -> DataFrame:
     """ROC area of every registered version with weights on one labelled month.
 
     Every row is scored by every candidate model: a dense product of the row
     batch with the coefficient matrix, done per Arrow batch with NumPy.  The
-    matrix (at most ``max_models`` x ``width`` doubles, checked before use) is
-    shipped with the task; products are accumulated left to right as in the SQL
+    matrix is shipped with the task and applied in slices of models, so memory
+    stays bounded; products are accumulated left to right as in the SQL
     scoring, so scores match the single-model path bit for bit.  The curve
     points of all models then come from one distributed aggregate.
     """
@@ -299,9 +303,6 @@ def version_backtest(spark: SparkSession, data_dir: str, month=dt.date(2024, 11,
     import pandas as pd
 
     reg = registry(spark, data_dir).where(F.col("weights").isNotNull() & (F.size("weights") == width))
-    n_models = reg.count()
-    if n_models > max_models:
-        raise ValueError(f"{n_models} candidate models exceed {max_models}; back-test them in slices")
     models = reg.select("model_name", "version", "intercept", "weights").orderBy("model_name", "version").collect()
     if not models:
         return spark.createDataFrame([], "model_name string, version string, n bigint, auc_roc double")
@@ -314,13 +315,15 @@ def version_backtest(spark: SparkSession, data_dir: str, month=dt.date(2024, 11,
             if pdf.empty:
                 continue
             x = np.stack(pdf["features"].to_numpy())
-            acc = x[:, [0]] * weights[:, 0]
-            for i in range(1, width):
-                acc = acc + x[:, [i]] * weights[:, i]
-            p = 1.0 / (1.0 + np.exp(-(intercepts + acc)))
-            n, k = p.shape
-            yield pd.DataFrame({"model": np.tile(np.arange(k, dtype=np.int32), n), "score": p.ravel(),
-                                "label": np.repeat(pdf["label"].to_numpy(), k)})
+            for first in range(0, len(weights), 200):
+                w = weights[first:first + 200]
+                acc = x[:, [0]] * w[:, 0]
+                for i in range(1, width):
+                    acc = acc + x[:, [i]] * w[:, i]
+                p = 1.0 / (1.0 + np.exp(-(intercepts[first:first + 200] + acc)))
+                n, k = p.shape
+                yield pd.DataFrame({"model": np.tile(np.arange(first, first + k, dtype=np.int32), n), "score": p.ravel(),
+                                    "label": np.repeat(pdf["label"].to_numpy(), k)})
 
     scored = rows.select("features", "label").mapInPandas(score_all, "model int, score double, label double")
     a = curves.areas(scored, ["model"], "score", "label")

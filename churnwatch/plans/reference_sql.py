@@ -239,16 +239,16 @@ ORDER BY customer_id, snapshot_date, features LIMIT 5
 # -- drift ------------------------------------------------------------------------------
 
 
-def _bin(value: str, lo: str, step: str) -> str:
-    return "(" + " + ".join(f"CAST({value} >= {lo} + {i}.0 * {step} AS INTEGER)" for i in range(1, 10)) + ")"
+def _bin(value: str, lo: str, span: str) -> str:
+    return "(" + " + ".join(f"CAST({value} >= {lo} + {i}.0 * {span} / 10.0 AS INTEGER)" for i in range(1, 10)) + ")"
 
 
 def _ranges(values: str, keys: str) -> str:
-    """Per-key lo/hi/step over baseline finite values of a CTE ``values(keys, side, value)``."""
+    """Per-key lo/hi/span over baseline finite values of a CTE ``values(keys, side, value)``."""
     return f"""
     SELECT {keys}, CASE WHEN vmin = vmax THEN vmin - 0.5 ELSE vmin END AS lo,
            CASE WHEN vmin = vmax THEN vmax + 0.5 ELSE vmax END AS hi,
-           (CASE WHEN vmin = vmax THEN vmax + 0.5 ELSE vmax END - CASE WHEN vmin = vmax THEN vmin - 0.5 ELSE vmin END) / 10.0 AS step
+           (CASE WHEN vmin = vmax THEN vmax + 0.5 ELSE vmax END - CASE WHEN vmin = vmax THEN vmin - 0.5 ELSE vmin END) AS span
     FROM (SELECT {keys}, min(value) AS vmin, max(value) AS vmax FROM {values}
           WHERE side = 'baseline' AND isfinite(value) GROUP BY {keys})
     """
@@ -258,11 +258,11 @@ def _hist(values: str, keys: str, join_keys: str) -> str:
     """``(keys, side, bin, n_all, n_in)`` with every bin of both sides."""
     return f"""
     WITH r AS ({_ranges(values, keys)}),
-    b AS (SELECT v.*, {_bin('v.value', 'r.lo', 'r.step')} AS bin, (v.value >= r.lo AND v.value <= r.hi) AS in_range
+    b AS (SELECT v.*, {_bin('v.value', 'r.lo', 'r.span')} AS bin, (v.value >= r.lo AND v.value <= r.hi) AS in_range
           FROM {values} v JOIN r USING ({join_keys}) WHERE isfinite(v.value)),
     c AS (SELECT {keys}, side, bin, count(*) AS n_all, count(*) FILTER (WHERE in_range) AS n_in FROM b GROUP BY ALL),
-    g AS (SELECT r.*, s.side, CAST(i AS INTEGER) AS bin, r.lo + i * r.step AS bin_lo,
-                 CASE WHEN i = 9 THEN r.hi ELSE r.lo + (i + 1) * r.step END AS bin_hi
+    g AS (SELECT r.*, s.side, CAST(i AS INTEGER) AS bin, r.lo + i * r.span / 10.0 AS bin_lo,
+                 CASE WHEN i = 9 THEN r.hi ELSE r.lo + (i + 1) * r.span / 10.0 END AS bin_hi
           FROM r, (VALUES ('baseline'), ('current')) s(side), range(10) t(i))
     SELECT g.*, coalesce(c.n_all, 0) AS n_all, coalesce(c.n_in, 0) AS n_in
     FROM g LEFT JOIN c USING ({join_keys}, side, bin)

@@ -57,14 +57,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet with a declared schema and no inference pass.
+    """Read Parquet, or headered CSV where the path ends in ``.csv``, with a declared schema and no inference pass.
 
     Spark would fill a missing column with nulls, which hides a broken delivery,
     so the footer's column names are checked against the declaration first
     (a metadata read, no data is scanned).
     """
-    present = set(spark.read.parquet(path).schema.fieldNames())
-    missing = [f.name for f in schema.fields if f.name not in present]
+    if path.rstrip("/").endswith(".csv"):
+        return read_extract_csv(spark, path, schema)
+    found = spark.read.parquet(path)
+    missing = [f.name for f in schema.fields if f.name not in found.columns]
     if missing:
         raise ValueError(f"{path} lacks declared columns: {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)

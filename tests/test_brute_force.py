@@ -87,8 +87,7 @@ def _guarded_psi(base, cur, bins=10):
     lo, hi = base.min(), base.max()
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
-    step = (hi - lo) / bins
-    edges = [lo + i * step for i in range(1, bins)]
+    edges = [lo + i * (hi - lo) / bins for i in range(1, bins)]
     def shares(v):
         b = sum((v >= e).astype(int) for e in edges)
         return np.maximum(np.bincount(b, minlength=bins) / len(v), 1e-4)

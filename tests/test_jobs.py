@@ -99,6 +99,21 @@ def test_ingest_rerun_gives_the_same_table(spark, odd):
     assert q.where(F.col("reason").isNull()).count() == 0 and q.count() > 0
 
 
+def test_late_rows_are_merged_with_the_stored_month(spark, odd):
+    raw = spark.read.parquet(table_path(odd, "subscribers"))
+    base, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="ingest-")
+    october = raw.where("snapshot_date = '2024-10-01'")
+    late = october.orderBy("customer_id").limit(1).withColumn("customer_id", F.lit("late-row"))  # made up for the test
+    october.write.parquet(os.path.join(base, "first"))
+    raw.where("snapshot_date = '2024-11-01'").unionByName(late).write.parquet(os.path.join(base, "second"))
+    read = lambda name: {(r["customer_id"], r["snapshot_date"]) for r in spark.read.parquet(os.path.join(out, name)).collect()}
+    extracts.extract_ingest_into(spark, os.path.join(base, "first"), out)
+    clean, failed = read("subscribers_clean"), read("quarantine")
+    extracts.extract_ingest_into(spark, os.path.join(base, "second"), out)
+    assert clean < read("subscribers_clean") and failed <= read("quarantine")
+    assert "late-row" in {c for c, _ in read("subscribers_clean") | read("quarantine")}
+
+
 def test_merge_is_order_free_and_idempotent(spark, odd):
     raw = spark.read.parquet(table_path(odd, "subscribers"))
     empty = spark.createDataFrame([], extracts.CURRENT_STATE_SCHEMA)

@@ -279,3 +279,28 @@ def test_histogram_on_given_edges_per_group_keeps_empty_bins(spark):
     assert got == {("a", 0): 1, ("a", 1): 1, ("a", 2): 0, ("b", 0): 0, ("b", 1): 0, ("b", 2): 2}
     with pytest.raises(ValueError):
         P.histogram_on_given_edges(df, "x", [1.0, 1.0])
+
+
+def test_round_edges_stay_exact(spark):
+    from churnwatch.operators import psi
+
+    rows = [("baseline", 9.55), ("baseline", 108.8), ("baseline", 69.1)]
+    df = spark.createDataFrame(rows, "side string, value double").withColumn("slot", F.lit(0))
+    assert {r["value"]: r["bin"] for r in psi.binned(df, ["slot"]).collect()}[69.1] == 6
+
+
+def test_bodies_must_be_one_json_object(spark):
+    from churnwatch.operators.requests import check_bodies
+
+    bad = ["{'features': [[1]]}", '{"features": [[1]]} {}', '{"features": [[1]]} x}', '[{"features": [[1]]}]', ""]
+    good = ['{"features": [[1]]}', '\n\t{"features": [[1]]}\n', '{ "features" : [ [ 1 ] ] }']
+    df = spark.createDataFrame([(b, b in good) for b in bad + good], "body string, good boolean")
+    assert all(r["_error"] is None if r["good"] else r["_error"] for r in check_bodies(df, F.lit(1)).collect())
+
+
+def test_white_space_around_numbers(spark):
+    from churnwatch.functions.text import is_blank, parse_number
+
+    df = spark.createDataFrame([("\t12.5",), ("12.5\n",), (" 12.5 ",), ("\t\n",)], "t string")
+    assert [r[0] for r in df.select(parse_number("t")).collect()] == [12.5, 12.5, 12.5, None]
+    assert [r[0] for r in df.select(is_blank("t")).collect()] == [False, False, False, True]
