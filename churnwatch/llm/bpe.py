@@ -326,7 +326,7 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "token_id
 
 def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Values of a list column behind one another, and their number by row."""
-    return column.flatten().to_numpy(), column.value_length().fill_null(0).to_numpy().astype(np.int64)
+    return column.flatten().to_numpy(), pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
 
 
 def _spell(ids: tuple, offsets: tuple, letters: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> pa.Array:

@@ -6,7 +6,8 @@ with any partner, so two linked sets share one n-gram, and a little further on t
 
 * Small sets list every subset of three of their first n-grams: together, those are rarer than a single one.
 * Large sets, for which subsets would be too many, go into inverted lists by their single first n-grams.
-* Small sets just below the boundary do both, as they can be linked with large ones.  The boundary is where the subsets
+* Small sets just below the boundary do both, as they can be linked with large ones, and so do those next to sets that
+  are too small for a subset.  The boundary is where the subsets
   of a set begin to cost more than the rows of the lists that it would meet; it is computed from their measured lengths.
 
 Sets that share a key are not all compared with one another.  In rounds, each is compared with one leader of its
@@ -150,11 +151,12 @@ def _shared_keys(docs: DataFrame, size: int, threshold: int) -> DataFrame:
         common = (shared.value[place >> 3] >> (place & 7)) & 1
         sets = sets[np.lexsort((sets, common, text))]
         begins = np.cumsum(counts) - counts
-        small = counts <= boundary
+        small = (counts <= boundary) & (counts >= SUBSET)
         # equality is the only link of sets so small that one n-gram more or less is too much
         able = counts * 100 >= threshold * (counts + 1)
         able |= (counts - 1) * 100 >= threshold * counts
-        lists = np.flatnonzero(able & (~small | (counts * 100 >= threshold * (boundary + 1))))
+        beside = (counts * 100 >= threshold * (boundary + 1)) | (counts * threshold <= 100 * (SUBSET - 1))
+        lists = np.flatnonzero(able & (~small | beside))
         take = first(counts[lists])
         grams, owners = [sets[np.repeat(begins[lists], take) + runs(take)]], [np.repeat(lists, take)]
         for n in np.unique(counts[able & small]).tolist():
