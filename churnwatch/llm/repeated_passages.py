@@ -72,7 +72,7 @@ def _repeated_windows(length: int):
         which, distinct = pd.factorize(span_hashes(data, start, start + length))
         again = np.flatnonzero(np.bincount(which, minlength=len(distinct))[which] > 1)
         opens = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(owner[again], prepend=-1) != 0))
-        closes = np.append(opens[1:], len(again)) - 1
+        closes = np.append(opens[1:], len(again))[:len(opens)] - 1
         first, last = again[opens], again[closes]
         return pa.RecordBatch.from_arrays([pa.array(group["stretch"].to_numpy()[owner[first]]), pa.array(inner[first].astype(np.int32)),
                                            pa.array(inner[last].astype(np.int32))], ["stretch", "low", "high"])

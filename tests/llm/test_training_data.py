@@ -114,6 +114,15 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_passages_shorter_than_the_length_stay(spark):
+    """Texts share anchors, but no string of the full length."""
+    letters = np.random.default_rng(5).integers(97, 123, (40, 60), np.uint8)
+    letters[:, 20:38] = letters[0, 20:38]
+    docs = spark.createDataFrame([(i, bytes(t).decode()) for i, t in enumerate(letters)], "doc_id long, text string")
+    left = rows(repeated_passages.remove_repeats(docs, length=24), "doc_id", "n_removed", "kept")
+    assert left == {i: (0, bytearray(bytes(t))) for i, t in enumerate(letters)}
+
+
 def test_nearest_vectors(spark):
     v = RNG.integers(-50, 50, (300, 6))
     v[100:140] = v[0]
