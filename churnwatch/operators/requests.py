@@ -27,18 +27,18 @@ def first_receipts(requests: DataFrame) -> DataFrame:
     """One row per request_id: name and body of its earliest receipt, first/last time, deliveries.
 
     A partial aggregate, so retries and repeats of a hot request are merged in
-    each task before the shuffle.
+    each task before the shuffle.  A log without bodies gives receipts without
+    them, so jobs that only count requests need not read them.
     """
-    first = F.min_by(F.struct("model_name", "body"), F.col("received_at")).alias("f")
+    kept = [c for c in ("model_name", "body") if c in requests.columns]
     return requests.groupBy("request_id").agg(
-        first,
+        F.min_by(F.struct(*kept), F.col("received_at")).alias("f"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("n_deliveries"),
     ).select(
         "request_id",
-        F.col("f.model_name").alias("model_name"),
-        F.col("f.body").alias("body"),
+        *[F.col(f"f.{c}").alias(c) for c in kept],
         "first_received_at",
         "last_received_at",
         "n_deliveries",

@@ -76,20 +76,21 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract: repeats, corrections, blank or malformed totals, missing charges, bad categories."""
     raw = subscribers(spark, data_dir)
-    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     bad_cat = F.lit(False)
     for c in CATEGORICAL:
         bad_cat = bad_cat | F.col(c).isNull() | ~is_canonical_exact(c)
     blank = is_blank("total_charges")
-    bad_total = ~blank & parse_number("total_charges").isNull()
-    w = F.col("copies")
+    counts = {
+        "n_rows": F.lit(True),
+        "n_blank_total": blank,
+        "n_bad_total": ~blank & parse_number("total_charges").isNull(),
+        "n_null_monthly": F.col("monthly_charges").isNull(),
+        "n_bad_category": bad_cat,
+    }
+    # Rows equal in customer, extract and load time are copies of one delivery.
+    rows = raw.groupBy(SNAPSHOT, ID, LOADED).agg(*[F.count(F.when(flag, 1)).alias(c) for c, flag in counts.items()])
     per_snapshot = rows.groupBy(SNAPSHOT).agg(
-        F.sum(w).alias("n_rows"),
-        (F.sum(w) - F.count(F.lit(1))).alias("n_repeats"),
-        F.sum(F.when(blank, w).otherwise(0)).alias("n_blank_total"),
-        F.sum(F.when(bad_total, w).otherwise(0)).alias("n_bad_total"),
-        F.sum(F.when(F.col("monthly_charges").isNull(), w).otherwise(0)).alias("n_null_monthly"),
-        F.sum(F.when(bad_cat, w).otherwise(0)).alias("n_bad_category"),
+        *[F.sum(c).alias(c) for c in counts], (F.sum("n_rows") - F.count(F.lit(1))).alias("n_repeats")
     )
     corrected = (
         rows.groupBy(SNAPSHOT, ID)
@@ -146,13 +147,14 @@ def train_test_split(spark: SparkSession, data_dir: str, test_ratio: float = 0.3
 
 # -- subscriber base reports -----------------------------------------------------
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_records(subscribers(spark, data_dir))
+def records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Latest records with the given columns; the others are neither read nor shuffled."""
+    return latest_records(subscribers(spark, data_dir).select(ID, SNAPSHOT, LOADED, *columns))
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level counts of every categorical column per extract, after normalising text."""
-    rec = records(spark, data_dir)
+    rec = records(spark, data_dir, *CATEGORICAL)
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), norm_text(category_text(c)).alias("level")) for c in CATEGORICAL])
     long = rec.select(SNAPSHOT, F.explode(pairs).alias("p")).select(SNAPSHOT, "p.column", "p.level")
     counts = long.groupBy(SNAPSHOT, "column", "level").agg(F.count(F.lit(1)).alias("n"))
@@ -162,7 +164,7 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, missing, mean, sample std, min and max of each numeric column per extract."""
-    rec = records(spark, data_dir).withColumn("total", parse_number("total_charges"))
+    rec = records(spark, data_dir, "tenure", "monthly_charges", "total_charges").withColumn("total", parse_number("total_charges"))
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in ("tenure", "monthly_charges", "total")]
     )
@@ -181,7 +183,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed churn rate per (contract, internet service, payment method) over labelled records."""
-    rec = records(spark, data_dir).where(F.col("churn").isNotNull())
+    rec = records(spark, data_dir, "contract", "internet_service", "payment_method", "churn").where(F.col("churn").isNotNull())
     churned = (norm_text("churn") == F.lit("yes")).cast("int")
     return rec.groupBy(
         norm_text("contract").alias("contract"),
@@ -194,7 +196,7 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenure_cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate per extract and tenure band of 12 months (72 and more in band 6)."""
-    rec = records(spark, data_dir).where(F.col("churn").isNotNull() & F.col("tenure").isNotNull())
+    rec = records(spark, data_dir, "tenure", "churn").where(F.col("churn").isNotNull() & F.col("tenure").isNotNull())
     band = F.least(F.floor(F.col("tenure") / 12), F.lit(6)).cast("int")
     churned = (norm_text("churn") == F.lit("yes")).cast("int")
     return rec.groupBy(SNAPSHOT, band.alias("band")).agg(
@@ -208,7 +210,7 @@ def monthly_churn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Built from partial aggregates only (records per extract, first extract per
     customer), so a customer with very many rows never lands in one task.
     """
-    rec = records(spark, data_dir)
+    rec = records(spark, data_dir, "churn")
     churned = norm_text("churn") == F.lit("yes")
     per = rec.groupBy(SNAPSHOT).agg(
         F.count(F.lit(1)).alias("n_customers"),
@@ -239,7 +241,7 @@ def distinct_customers_approx(spark: SparkSession, data_dir: str, rsd: float = 0
 
 def contract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose contract type changed between consecutive extracts they appear in."""
-    rec = records(spark, data_dir).withColumn("c", norm_text("contract")).where(F.col("c").isNotNull())
+    rec = records(spark, data_dir, "contract").withColumn("c", norm_text("contract")).where(F.col("c").isNotNull())
     prev = F.lag("c").over(Window.partitionBy(ID).orderBy(SNAPSHOT))
     return rec.withColumn("from_contract", prev).where(
         F.col("from_contract").isNotNull() & (F.col("from_contract") != F.col("c"))

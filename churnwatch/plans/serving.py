@@ -32,6 +32,12 @@ def first_receipt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def receipt_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First receipts without their bodies: ``request_id, model_name, received_at, n_deliveries``."""
+    log = score_requests(spark, data_dir).select("request_id", "model_name", "received_at")
+    return Q.first_receipts(log).drop("last_received_at").withColumnRenamed("first_received_at", "received_at")
+
+
 def production_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving version of every model name: highest version tagged exactly Production."""
     reg = read_table(spark, data_dir, "model_registry")
@@ -47,7 +53,7 @@ def production_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_version_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the version that was serving its model name when it was received."""
-    req = first_receipt_rows(spark, data_dir).select("request_id", "model_name", "received_at")
+    req = receipt_times(spark, data_dir).select("request_id", "model_name", "received_at")
     tl = production_timeline(spark, data_dir)
     return R.attribute_versions(req, tl).select("request_id", "model_name", "received_at", "version")
 
@@ -72,7 +78,7 @@ def request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_volume_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests per model at first receipt, with all their deliveries."""
-    r = first_receipt_rows(spark, data_dir)
+    r = receipt_times(spark, data_dir)
     return r.groupBy("model_name", utc_floor("received_at", MICROS_PER_HOUR).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_requests"), F.sum("n_deliveries").cast("bigint").alias("n_deliveries")
     )

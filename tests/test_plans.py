@@ -63,3 +63,11 @@ def test_calendar_reports_ignore_the_session_time_zone(spark, sf001, query):
         assert rows(runs.psi_history) == base_psi
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("query, unread", [
+    (serving.production_version_asof, ["body", "ingested_at"]), (serving.request_volume_by_window, ["body", "ingested_at"]),
+    (extracts.tenure_cohort_churn, ["gender", "contract", "total_charges"]), (extracts.contract_changes, ["gender", "tenure"])])
+def test_reports_read_only_their_columns(spark, sf001, query, unread):
+    scans = [line for line in _plan(query(spark, sf001)).splitlines() if "FileScan parquet" in line]
+    assert scans and not any(f"{c}:" in s.split("ReadSchema: ")[1] for s in scans for c in unread)
