@@ -2,6 +2,7 @@
 
     python -m churnwatch prepare  --extract PATH --out DIR [--snapshot 2024-11-01]
     python -m churnwatch train    --extract PATH --out DIR [--snapshot 2024-11-01]
+    python -m churnwatch challenge --train PATH --test PATH --registry PATH [--model churn_log_reg]
     python -m churnwatch drift    --baseline PATH --current PATH --out DIR [--extract PATH] [--threshold 0.2] [--snapshot MONTH]
     python -m churnwatch ingest   --extract PATH --out DIR
     python -m churnwatch merge    --extract PATH --out DIR [--state DIR]
@@ -33,6 +34,11 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--extract", required=True)
         s.add_argument("--out", required=True)
         s.add_argument("--snapshot", default="2024-11-01")
+    s = sub.add_parser("challenge", help="train on stored feature tables; promote if better than the model in production")
+    s.add_argument("--train", required=True)
+    s.add_argument("--test", required=True)
+    s.add_argument("--registry", required=True)
+    s.add_argument("--model", default="churn_log_reg")
     s = sub.add_parser("drift", help="per-slot PSI, drift report, run-log entry, retrain on drift")
     s.add_argument("--baseline", required=True)
     s.add_argument("--current", required=True)
@@ -70,6 +76,9 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
         out, version = model.churn_training_run_into(spark, a.extract, a.out, dt.date.fromisoformat(a.snapshot))
         r = out.first().asDict()
         return {"job": "train", "version": version, **{k: (str(v) if k == "snapshot" else v) for k, v in r.items()}}
+    if a.job == "challenge":
+        rows = model.challenge(spark, a.train, a.test, spark.read.parquet(a.registry), a.model).collect()
+        return {"job": "challenge", "promoted": rows[0]["promote"], **{r["role"]: r["auc_roc"] for r in rows}}
     if a.job == "drift":
         res = drift.drift_retrain_into(spark, spark.read.parquet(a.baseline), spark.read.parquet(a.current), a.out,
                                        a.extract, a.threshold, a.snapshot)

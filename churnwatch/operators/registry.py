@@ -105,13 +105,10 @@ def production_intervals(stage_changes: DataFrame) -> DataFrame:
     )
 
 
-def serving_timeline(stage_changes: DataFrame) -> DataFrame:
-    """Maximal intervals in which one version is the serving production version.
+def serving_at_changes(stage_changes: DataFrame) -> DataFrame:
+    """``model_name, t, serving``: the highest version whose Production interval contains each change time, or null.
 
-    At each change time of a model the serving version is the highest version
-    whose Production interval contains that time (an interval join against the
-    model's own Production intervals); consecutive change times with the same
-    serving version are merged.
+    An interval join against the model's own Production intervals.
     """
     intervals = production_intervals(stage_changes)
     points = stage_events(stage_changes).select("model_name", F.col("changed_at").alias("t")).distinct()
@@ -122,9 +119,17 @@ def serving_timeline(stage_changes: DataFrame) -> DataFrame:
         & (F.col("iv.start") <= F.col("pt.t"))
         & (F.col("iv.end").isNull() | (F.col("pt.t") < F.col("iv.end")))
     )
-    hits = pt.join(iv, cond, "left").groupBy(F.col("pt.model_name").alias("model_name"), F.col("pt.t").alias("t")).agg(
+    return pt.join(iv, cond, "left").groupBy(F.col("pt.model_name").alias("model_name"), F.col("pt.t").alias("t")).agg(
         F.max_by(F.col("iv.version"), version_number("iv.version")).alias("serving")
     )
+
+
+def serving_timeline(stage_changes: DataFrame) -> DataFrame:
+    """Maximal intervals in which one version is the serving production version.
+
+    Consecutive change times with the same serving version are merged.
+    """
+    hits = serving_at_changes(stage_changes)
     order = Window.partitionBy("model_name").orderBy("t")
     changed = hits.withColumn("prev", F.lag("serving").over(order)).where(
         ~F.col("serving").eqNullSafe(F.col("prev"))
@@ -136,24 +141,45 @@ def serving_timeline(stage_changes: DataFrame) -> DataFrame:
     )
 
 
+def server_reloads(stage_changes: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every reload of a model's server: ``model_name, t, found, loaded, version, intercept, weights``.
+
+    A server reloads whenever a stage of its model changes.  It takes the version
+    ``found`` in production; if there is none, or the registry has no weights for it,
+    the reload fails (``loaded`` is false) and the ``version`` held before stays.
+    """
+    stored = registry.where(F.col("weights").isNotNull()).groupBy("model_name", F.col("version").alias("serving")).agg(
+        F.max_by(F.struct(F.col("version"), "intercept", "weights"), "created_at").alias("m"))
+    order = Window.partitionBy("model_name").orderBy("t")
+    return serving_at_changes(stage_changes).join(stored, ["model_name", "serving"], "left").select(
+        "model_name", "t", F.col("serving").alias("found"), F.col("m").isNotNull().alias("loaded"),
+        F.last("m", ignorenulls=True).over(order).alias("held"),
+    ).select("model_name", "t", "found", "loaded", "held.*")
+
+
+def held_timeline(reloads: DataFrame) -> DataFrame:
+    """Intervals ``[valid_from, valid_to)`` in which a server holds one version, from its first successful load on."""
+    order = Window.partitionBy("model_name").orderBy("t")
+    changed = reloads.withColumn("before", F.lag("version").over(order)).where(
+        F.col("version").isNotNull() & ~F.col("version").eqNullSafe(F.col("before")))
+    return changed.select("model_name", "version", "intercept", "weights", F.col("t").alias("valid_from"),
+                          F.lead("t").over(order).alias("valid_to"))
+
+
 def attribute_versions(requests: DataFrame, timeline: DataFrame, at: str = "received_at") -> DataFrame:
-    """As-of join: each request gets the serving version of its model at time ``at``.
+    """As-of join: each request gets the version of its model at time ``at``, with the timeline's other columns.
 
     The timeline has one row per change of serving version, a small table bounded
     by the tag history, so it is broadcast after a row count; the request side is
     never shuffled, which keeps a dominant model name from skewing a task.
     """
-    tl = broadcast_if_small(timeline.select(
-        F.col("model_name").alias("tl_model"), F.col("version").alias("tl_version"), "valid_from", "valid_to"
-    ))
+    tl = broadcast_if_small(timeline.withColumnRenamed("model_name", "tl_model"))
     cond = (
         (F.col("model_name") == F.col("tl_model"))
         & (F.col("valid_from") <= F.col(at))
         & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
     )
-    return requests.join(tl, cond, "left").drop("tl_model", "valid_from", "valid_to").withColumnRenamed(
-        "tl_version", "version"
-    )
+    return requests.join(tl, cond, "left").drop("tl_model", "valid_from", "valid_to")
 
 
 def stage_anomalies(registry: DataFrame) -> DataFrame:

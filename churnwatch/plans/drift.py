@@ -13,9 +13,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwatch.functions.scoring import sigmoid
 from churnwatch.functions.text import parse_number
 from churnwatch.operators import psi as P
-from churnwatch.operators.records import CATEGORICAL, SNAPSHOT, as_date, category_text
+from churnwatch.operators.records import CATEGORICAL, ID, SNAPSHOT, as_date, category_text
+from churnwatch.operators.registry import ServingModel
 from churnwatch.plans.extracts import subscribers
 from churnwatch.plans.features import feature_rows
 from churnwatch.session import run_dir
@@ -238,3 +240,43 @@ def slot_psi_equal_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     long = slot_values(with_side(feature_rows(spark, data_dir)))
     edges = P.quantile_edges(long, ["slot"])
     return P.psi_on_edges(long, edges, ["slot"])
+
+
+# -- simulated drift -------------------------------------------------------------
+
+def drifted_rows(rows: DataFrame, slots: tuple[int, ...], strengths: tuple[float, ...]) -> DataFrame:
+    """Every row once per slot and strength, with the strength added to that slot of its features."""
+    cases = F.array(*[F.struct(F.lit(s).alias("slot"), F.lit(float(d)).alias("strength")) for s in slots for d in strengths])
+    moved = F.transform("features", lambda x, i: F.when(i == F.col("slot"), x + F.col("strength")).otherwise(x))
+    return rows.withColumn("original", F.col("features")).select("*", F.inline(cases)).withColumn("features", moved)
+
+
+def simulate_drift_into(spark: SparkSession, rows: DataFrame, model: ServingModel, out_dir: str, slots: tuple[int, ...] = (20, 21, 22),
+                        strengths: tuple[float, ...] = (0.0, 0.25, 0.5, 1.0, 2.0), threshold: float = 0.2) -> DataFrame:
+    """PSI alarm and model quality at each strength of drift in each slot of labelled feature rows.
+
+    The drifted rows are kept as one feature table for each case, in
+    ``<out_dir>/slot=<slot>/strength=<strength>``, for trials of the drift and training jobs.
+    """
+    drifted = drifted_rows(rows, slots, strengths)
+    drifted.drop("original").write.mode("overwrite").partitionBy("slot", "strength").parquet(out_dir)
+    at = lambda features: F.element_at(features, F.col("slot") + 1)
+    current = drifted.select("slot", "strength", F.lit(P.CURRENT).alias("side"), at("features").alias("value"))
+    baseline = rows.withColumn("slot", F.explode(F.array(*map(F.lit, slots)))).select(
+        "slot", F.lit(None).cast("double").alias("strength"), F.lit(P.BASELINE).alias("side"), at("features").alias("value"))
+    psi = P.psi_by_key(current.unionByName(baseline), ["slot"], "guarded", groups=["strength"]).select("slot", "strength", "psi")
+    m, yes = F.col("m"), F.col("churn").cast("double")
+    loss = F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m))) - yes * m
+    flipped = (sigmoid(m) > 0.5) != (sigmoid(model.margin("original")) > 0.5)
+    quality = drifted.withColumn("m", model.margin("features")).groupBy("slot", "strength").agg(
+        F.mean(loss).alias("log_loss"), F.count(F.when(flipped, 1)).alias("n_flipped"))
+    return psi.join(F.broadcast(quality), ["slot", "strength"]).select(
+        "slot", "strength", "psi", P.retrain_decision(F.col("psi"), threshold).alias("retrain"), "log_loss", "n_flipped")
+
+
+def drift_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether PSI would raise the alarm as drift grows, and how well the production model still works."""
+    from churnwatch.plans.model import production_model, usable_rows
+
+    rows = usable_rows(feature_rows(spark, data_dir)).select(ID, SNAPSHOT, "churn", "features")
+    return simulate_drift_into(spark, rows, production_model(spark, data_dir), run_dir(spark, "drift_simulation"))

@@ -12,6 +12,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,12 @@ from churnwatch.functions.split import is_test
 from churnwatch.operators import curves, logreg
 from churnwatch.operators.encoding import ArrayToVector
 from churnwatch.operators.records import ID, SNAPSHOT, as_date
-from churnwatch.operators.registry import ServingModel, serving_model
+from churnwatch.operators.registry import PRODUCTION, NoServingModel, ServingModel, serving_model
 from churnwatch.plans.features import EXTRACT, feature_rows, prepare_features_into
 from churnwatch.session import run_dir, store_dir
 from churnwatch.sources import store
 from churnwatch.sources.runlog import log_run
-from churnwatch.sources.tables import read_table, table_path
+from churnwatch.sources.tables import SUBSCRIBER_SCHEMA, read_table, table_path
 
 MODEL_NAME = "churn_log_reg"
 TRAIN_MAX_ITER = 10
@@ -202,6 +203,54 @@ def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_evaluate_rows(spark, feature_rows(spark, data_dir))
 
 
+def _stored_features(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return usable_rows(spark.read.parquet(path))
+    except PySparkException as error:
+        raise ValueError(f"can't read the stored feature table {path}") from error
+
+
+def challenge(spark: SparkSession, train_path: str, test_path: str, registry: DataFrame, name: str = MODEL_NAME) -> DataFrame:
+    """Fit a challenger on stored train rows and promote it if it ranks the test rows better than the champion.
+
+    The challenger becomes the next version in the model store and its areas go to the run log, promoted or not.
+    Without a champion in production it is promoted.  One row per role: ``role, n_test, auc_roc, auc_pr, promote``.
+    """
+    train, test = _stored_features(spark, train_path), _stored_features(spark, test_path)
+    f = logreg.fit(train)
+    margins = {"challenger": f.margin("features")}
+    try:
+        margins["champion"] = serving_model(registry, name).margin("features")
+    except NoServingModel:
+        pass
+    both = F.array(*[F.struct(F.lit(role).alias("role"), sigmoid(m).alias("score")) for role, m in margins.items()])
+    areas = {r["role"]: r for r in curves.areas(test.select("label", F.inline(both)), ["role"], "score", "label").collect()}
+    if not areas:
+        raise ValueError(f"the stored feature table {test_path} has no labelled row with finite features")
+    new, old = areas["challenger"], areas.get("champion")
+    promote = old is None or (new["auc_roc"] or 0.0) > (old["auc_roc"] or 0.0)
+    run_id = uuid.uuid4().hex
+    model = PipelineModel(stages=[ArrayToVector(inputCol="features", outputCol="features_vec"), f.model])
+    version = register(spark, f, model, name=name, run_id=run_id, encoding_json="{}",
+                       input_schema=train.select("features").schema.json(), example=None)
+    log_run(spark, store_dir(spark, "tracking"), run_id, EXPERIMENT, "challenge",
+            metrics={"auc": new["auc_roc"], "pr": new["auc_pr"]}, params={"maxIter": logreg.MAX_ITER, "regParam": 0.0})
+    if promote:
+        store.set_stage(spark, store_dir(spark, "models"), name, version, PRODUCTION)
+    return spark.createDataFrame(
+        [(role, r["n_pos"] + r["n_neg"], r["auc_roc"], r["auc_pr"], promote) for role, r in areas.items()],
+        "role string, n_test bigint, auc_roc double, auc_pr double, promote boolean")
+
+
+def challenger_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store train and test feature tables, then let a newly fitted model challenge the one in production."""
+    rows, out = usable_rows(feature_rows(spark, data_dir)), run_dir(spark, "challenger")
+    paths = [os.path.join(out, part) for part in ("train", "test")]
+    for path, chosen in zip(paths, (~is_test(ID), is_test(ID))):
+        rows.where(chosen).select(ID, SNAPSHOT, "churn", "features").write.parquet(path)
+    return challenge(spark, *paths, registry(spark, data_dir))
+
+
 def churn_training_run_into(spark: SparkSession, extract_path: str, out_dir: str, snapshot=EXTRACT,
                             name: str = MODEL_NAME) -> tuple[DataFrame, str]:
     """Daily entry point: prepare features, train, evaluate, save one raw-to-prediction pipeline."""
@@ -215,7 +264,7 @@ def churn_training_run_into(spark: SparkSession, extract_path: str, out_dir: str
                                   f.model])
     run_id = uuid.uuid4().hex
     version = register(spark, f, model, name=name, run_id=run_id, encoding_json=state.to_json(),
-                       input_schema="raw subscriber extract row", example=None)
+                       input_schema=SUBSCRIBER_SCHEMA.json(), example=None)
     sizes = {r["split"]: r["count"] for r in feats.groupBy("split").count().collect()}
     n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
     log_run(spark, store_dir(spark, "tracking"), run_id, EXPERIMENT, "churn_training_run",
@@ -263,9 +312,8 @@ def batch_score_raw(spark: SparkSession, data_dir: str, current=dt.date(2024, 12
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trip of a saved model: predictions before saving and after loading, side by side.
 
-    A raw-to-prediction pipeline is trained on the November extract and saved;
-    a feature-row model is trained on the encoded table and saved too.  Both
-    are loaded back from the store and applied to their own test rows.
+    A raw-to-prediction pipeline is trained on the November extract, saved, loaded
+    back from the store and applied to the raw rows of its test customers.
     """
     from churnwatch.plans.features import EXTRACT
 

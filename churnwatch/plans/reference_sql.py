@@ -620,6 +620,73 @@ FROM hits GROUP BY run_id, checked_at, psi
 """
 
 
+# One row per reload of a server; the version held is the latest one loaded.  The bodies are unpacked with a plain
+# cast, which also rejects what isn't a number.
+_SERVED = """
+moments AS (SELECT DISTINCT model_name, changed_at AS t FROM stage_changes),
+stages AS (SELECT m.model_name, m.t, c.version, arg_max(coalesce(c.stage, ''), c.changed_at) AS stage
+           FROM moments m JOIN stage_changes c ON c.model_name = m.model_name AND c.changed_at <= m.t GROUP BY ALL),
+found AS (SELECT model_name, t, max(CASE WHEN stage = 'Production' THEN CAST(version AS BIGINT) END) AS v
+          FROM stages GROUP BY ALL),
+loads AS (SELECT f.model_name, f.t, r.version, r.intercept, r.weights FROM found f
+          JOIN (SELECT DISTINCT model_name, version, intercept, weights FROM model_registry) r
+            ON r.model_name = f.model_name AND r.version = CAST(f.v AS VARCHAR) AND r.weights IS NOT NULL),
+firsts AS (SELECT request_id, model_name, body, received_at FROM score_requests
+           QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1),
+held AS (SELECT q.request_id, q.body, q.received_at, l.* FROM firsts q ASOF JOIN loads l
+         ON q.model_name = l.model_name AND q.received_at >= l.t),
+parsed AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_extract(body, '$.features') END AS f FROM held),
+arrays AS (SELECT *, CASE WHEN json_type(f) = 'ARRAY' THEN CAST(f AS JSON[]) END AS rows FROM parsed),
+valid AS (SELECT * FROM arrays WHERE rows IS NOT NULL AND len(list_filter(rows, lambda r: NOT coalesce(
+            json_type(r) = 'ARRAY' AND json_array_length(r) = len(weights)
+            AND len(list_filter(json_type(r, '$[*]'), lambda k: k NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT'))) = 0, false))) = 0),
+vectors AS (SELECT request_id, model_name, version, received_at, intercept, weights,
+                   unnest(range(len(rows))) AS position, CAST(unnest(rows) AS DOUBLE[]) AS x FROM valid),
+served AS (SELECT request_id, CAST(position AS INTEGER) AS position, model_name, version AS model_version,
+                  1 / (1 + exp(-(intercept + list_dot_product(weights, x)))) AS probability, received_at FROM vectors)
+"""
+
+SERVED_SCORES_SQL = f"""
+WITH {_SERVED}
+SELECT request_id, position, model_name, model_version, probability,
+       CASE WHEN probability > 0.5 THEN 1.0 ELSE 0.0 END AS prediction, received_at FROM served
+"""
+
+ONLINE_CALIBRATION_SQL = f"""
+WITH {_SERVED},
+latest AS (SELECT customer_id, snapshot_date, churn FROM subscribers
+           QUALIFY row_number() OVER (PARTITION BY customer_id, snapshot_date ORDER BY loaded_at DESC) = 1)
+SELECT model_name, model_version AS version, CAST(least(floor(10 * probability), 9) AS INTEGER) AS bin, count(*) AS n,
+       avg(probability) AS mean_p, avg(CASE WHEN churn = 'Yes' THEN 1.0 ELSE 0.0 END) AS churn_rate
+FROM served JOIN (SELECT DISTINCT * FROM request_customers) USING (request_id, position)
+JOIN latest USING (customer_id)
+WHERE churn IS NOT NULL AND snapshot_date = CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE)
+GROUP BY ALL
+"""
+
+DRIFT_SIMULATION_SQL = """
+WITH model AS (SELECT intercept, weights FROM model_registry WHERE model_name = 'churn_log_reg' AND tags['stage'] = 'Production'
+               ORDER BY CAST(version AS BIGINT) DESC LIMIT 1),
+complete AS MATERIALIZED (SELECT churn, features AS x FROM feature_rows WHERE churn IS NOT NULL AND len(features) = 23
+             AND len(list_filter(features, lambda v: v IS NOT NULL AND isfinite(v))) = 23),
+usable AS (SELECT *, intercept + list_dot_product(weights, x) AS m FROM complete, model),
+slots AS (SELECT unnest([20, 21, 22]) AS slot),
+ranges AS (SELECT slot, min(x[slot + 1]) AS a, max(x[slot + 1]) AS z FROM usable, slots GROUP BY slot),
+wide AS (SELECT slot, CASE WHEN a = z THEN a - 0.5 ELSE a END AS lo, CASE WHEN a = z THEN z + 0.5 ELSE z END AS hi FROM ranges),
+cases AS (SELECT * FROM wide, (SELECT unnest([0.0::DOUBLE, 0.25, 0.5, 1, 2]) AS strength)),
+moved AS (SELECT slot, strength, lo, hi, x[slot + 1] AS b, x[slot + 1] + strength AS c, churn, m,
+                 m + weights[slot + 1] * strength AS n FROM usable, cases),
+binned AS (SELECT *, len(list_filter(range(1, 10), lambda i: b >= lo + i * (hi - lo) / 10)) AS b_bin,
+                  len(list_filter(range(1, 10), lambda i: c >= lo + i * (hi - lo) / 10)) AS c_bin FROM moved),
+shares AS (SELECT slot, strength, i, greatest(avg((b_bin = i)::INT), 0.0001) AS b, greatest(avg((c_bin = i)::INT), 0.0001) AS c
+           FROM binned, (SELECT unnest(range(10)) AS i) GROUP BY ALL),
+psi AS (SELECT slot, strength, sum((b - c) * ln(b / c)) AS psi FROM shares GROUP BY ALL),
+losses AS (SELECT slot, strength, avg(ln(1 + exp(CASE WHEN churn = 1 THEN -n ELSE n END))) AS log_loss,
+                  count(*) FILTER ((m > 0) <> (n > 0)) AS n_flipped FROM moved GROUP BY ALL)
+SELECT CAST(slot AS INTEGER) AS slot, strength, psi, psi > 0.2 AS retrain, log_loss, n_flipped FROM psi JOIN losses USING (slot, strength)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every constant named ``<QUERY>_SQL`` in this module."""
     return {k[: -len("_SQL")].lower(): v for k, v in globals().items() if k.endswith("_SQL") and isinstance(v, str)}

@@ -7,15 +7,19 @@ deliveries share a request_id.  Model names are case-sensitive.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwatch.functions.scoring import sigmoid
 from churnwatch.functions.timeparts import MICROS_PER_HOUR, seconds_between, utc_date, utc_floor
+from churnwatch.operators import outcomes as O
 from churnwatch.operators import psi as P
 from churnwatch.operators import registry as R
 from churnwatch.operators import requests as Q
+from churnwatch.operators.records import ID, LABEL, LOADED, SNAPSHOT
+from churnwatch.session import run_dir
 from churnwatch.sources.tables import read_table
 
 MODEL_NAME = "churn_log_reg"
@@ -66,6 +70,41 @@ def requests_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_requests_into(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Score the logged requests with the models that their servers held, failed reloads included.
+
+    Writes ``outcomes`` (scored vectors, and one row with a reason per failed request)
+    and ``failed_reloads`` (when, what was found in production, which version stayed).
+    """
+    reloads = R.server_reloads(read_table(spark, data_dir, "stage_changes"), read_table(spark, data_dir, "model_registry"))
+    reloads.where(~F.col("loaded")).select("model_name", F.col("t").alias("reloaded_at"), "found", F.col("version").alias(
+        "kept_version")).write.mode("overwrite").parquet(os.path.join(out_dir, "failed_reloads"))
+    served = R.attribute_versions(first_receipt_rows(spark, data_dir), R.held_timeline(reloads)).withColumnRenamed(
+        "version", "model_version")
+    missing = F.when(F.col("model_version").isNull(), F.lit("no model was loaded when the request came"))
+    O.apply_models(served, missing).write.mode("overwrite").parquet(os.path.join(out_dir, "outcomes"))
+    return spark.read.parquet(os.path.join(out_dir, "outcomes"))
+
+
+def served_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score that every caller got: each request with the version its server held at that moment."""
+    return O.scored(replay_requests_into(spark, data_dir, run_dir(spark, "served_scores")))
+
+
+def online_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served churn probability against the churn seen in the same month, in ten bins per model version."""
+    month = lambda day: F.trunc(day, "month")
+    customers = read_table(spark, data_dir, "request_customers").where(F.col(ID).isNotNull()).dropDuplicates(["request_id", "position"])
+    outcomes = read_table(spark, data_dir, "subscribers").groupBy(ID, month(F.col(SNAPSHOT)).alias("month")).agg(
+        F.max_by(LABEL, LOADED).alias(LABEL))
+    observed = outcomes.where(F.col(LABEL).isin("Yes", "No")).withColumn("churned", (F.col(LABEL) == "Yes").cast("double"))
+    scores = served_scores(spark, data_dir).withColumn("month", month(utc_date("received_at")))
+    p = F.col("probability")
+    return (scores.join(customers, ["request_id", "position"]).join(observed, [ID, "month"])
+            .groupBy("model_name", F.col("model_version").alias("version"), F.least(F.floor(p * 10), F.lit(9)).cast("int").alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.mean(p).alias("mean_p"), F.mean("churned").alias("churn_rate")))
+
+
 def stage_tag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions with near-miss Production tags or Production tags without weights."""
     return R.stage_anomalies(read_table(spark, data_dir, "model_registry"))

@@ -4,29 +4,30 @@ Each job reads the log with ``readStream`` (declared schema, files picked up as
 they land), keeps its progress in a checkpoint under the shared folder and
 writes to a sink that a restart can replay safely:
 
-* counts and de-duplication use Spark's own state store (exactly-once file sink
-  or an idempotent per-batch write);
-* scoring uses ``foreachBatch``: each micro-batch re-reads the registry, so a
-  newly promoted version is used from the next batch on, and each batch writes
-  its own folder, so a replayed batch overwrites rather than repeats.
-
-There is no watermark: rows ingested days after receipt must still count, so
-state is kept per key for the life of the query.  On a cluster, run these with
-``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider so
-that state lives on local disk rather than the executor heap.
+* counts and scores are worked out for each micro-batch alone and written to the
+  batch's own folder, so a replayed batch overwrites rather than repeats; a view
+  over all folders gives each request its final outcome.  No state is kept, and
+  late rows count like any others;
+* scoring re-reads the registry in every micro-batch, so a newly promoted version
+  is used from the next one on; if the registry can't be read, the models read
+  last stay in use;
+* de-duplication alone keeps state, one entry per request id, without a watermark.
+  On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
+  provider for it, so that the state lives on disk rather than the executor heap.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwatch.functions.scoring import margin, predicted_class, sigmoid
 from churnwatch.operators import psi as P
 from churnwatch.operators import requests as Q
-from churnwatch.operators.registry import broadcast_if_small, production_versions
+from churnwatch.operators.outcomes import failed, score_outcomes, scored, serving_models
 from churnwatch.functions.timeparts import utc_date
 from churnwatch.session import run_dir
 from churnwatch.sources.tables import SCORE_REQUEST_SCHEMA, is_directory, table_path
@@ -49,14 +50,6 @@ def request_stream(spark: SparkSession, source_dir: str, file_name: str = "score
     return reader.option("pathGlobFilter", file_name).parquet(source_dir)
 
 
-def _batch_writer(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(sink, f"batch={batch_id}")
-        )
-    return write
-
-
 def _read_batches(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.option("basePath", sink).parquet(os.path.join(sink, "batch=*"))
 
@@ -70,12 +63,16 @@ def run_available(query) -> None:
 # -- counts per ten-minute window ---------------------------------------------------
 
 def start_request_counts(stream: DataFrame, out_dir: str):
-    """Per (model, window, request) delivery counts, updated as rows arrive, late ones too."""
+    """Deliveries per (model, window, request) of every micro-batch."""
     w = F.window("received_at", "10 minutes").start.alias("window_start")
-    agg = stream.groupBy("model_name", w, "request_id").agg(F.count(F.lit(1)).alias("n"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("model_name", w, "request_id").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            os.path.join(out_dir, "sink", f"batch={batch_id}"))
+
     return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(os.path.join(out_dir, "sink")))
+        stream.select("model_name", "received_at", "request_id").writeStream
+        .foreachBatch(count)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -83,9 +80,9 @@ def start_request_counts(stream: DataFrame, out_dir: str):
 
 
 def request_counts_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final counts: the newest count per (model, window, request), then per window."""
+    """Counts of all micro-batches so far: per request, then per window."""
     b = _read_batches(spark, os.path.join(out_dir, "sink"))
-    per_req = b.groupBy("model_name", "window_start", "request_id").agg(F.max("n").alias("n"))
+    per_req = b.groupBy("model_name", "window_start", "request_id").agg(F.sum("n").alias("n"))
     return per_req.groupBy("model_name", "window_start").agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_requests")
     )
@@ -122,72 +119,26 @@ def stream_request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- scoring -------------------------------------------------------------------------
 
-RESULT_COLUMNS = ["request_id", "position", "model_name", "model_version", "probability", "prediction", "received_at"]
-
-
-def score_outcomes(requests: DataFrame, registry: DataFrame) -> DataFrame:
-    """Scored vectors and error rows of first receipts ``request_id, model_name, body, received_at``.
-
-    One pass: a valid request yields one row per vector (``reason`` null), a
-    failed one a single row with its ``reason``.  The production versions (one
-    small row per model name) are broadcast to the requests after a row count,
-    so the request side is never shuffled and a dominant model name cannot
-    skew a task.
-    """
-    prod = broadcast_if_small(production_versions(registry).select(
-        F.col("model_name").alias("m_name"), F.col("version").alias("model_version"), "intercept", "weights"
-    ))
-    r = requests.join(prod, requests["model_name"] == prod["m_name"], "left")
-    width = F.coalesce(F.size("weights"), Q.default_width())
-    chk = Q.check_bodies(r, width)
-    reason = (
-        F.when(F.col("m_name").isNull(), F.lit("no production version for this model name"))
-        .when(F.col("weights").isNull(), F.lit("production version has no weights"))
-        .otherwise(F.col("_error"))
-    )
-    chk = chk.withColumn("reason", reason)
-    out = chk.select(
-        "request_id", "model_name", "model_version", "received_at", "intercept", "weights", "reason",
-        F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("_vectors"))).alias("position", "x"),
-    ).where(F.col("reason").isNotNull() | F.col("position").isNotNull())
-    p = F.when(F.col("reason").isNull(), sigmoid(margin("x", "weights", "intercept")))
-    return out.withColumn("probability", p).select(
-        "request_id", F.col("position").cast("int"), "model_name", "model_version", "probability",
-        F.when(F.col("reason").isNull(), predicted_class(F.col("probability"))).alias("prediction"),
-        "received_at", "reason",
-    )
-
-
-def score_batch(requests: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(results, errors) for first receipts; see :func:`score_outcomes`."""
-    o = score_outcomes(requests, registry)
-    results = o.where(F.col("reason").isNull()).select(*RESULT_COLUMNS)
-    errors = o.where(F.col("reason").isNotNull()).select("request_id", "model_name", "received_at", "reason")
-    return results, errors
-
-
 def start_scoring(stream: DataFrame, registry_path: str, out_dir: str):
-    """Score first receipts as they arrive; a request is re-scored only if an earlier receipt shows up."""
+    """Score the first receipts of every micro-batch with the versions in production at that time."""
     spark = stream.sparkSession
-    first = stream.groupBy("request_id").agg(
-        F.min_by(F.struct("model_name", "body"), F.col("received_at")).alias("f"),
-        F.min("received_at").alias("received_at"),
-    ).select("request_id", "f.model_name", "f.body", "received_at")
+    held: list[DataFrame] = []  # the models read last
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        registry = spark.read.parquet(registry_path)
-        outcome = score_outcomes(batch, registry).withColumn("batch_id", F.lit(batch_id)).persist()
+        path = os.path.join(out_dir, "models", f"batch={batch_id}")
         try:
-            outcome.where(F.col("reason").isNull()).select(*RESULT_COLUMNS, "batch_id").write.mode("overwrite").parquet(
-                os.path.join(out_dir, "results", f"batch={batch_id}"))
-            outcome.where(F.col("reason").isNotNull()).select(
-                "request_id", "model_name", "received_at", "reason", "batch_id"
-            ).write.mode("overwrite").parquet(os.path.join(out_dir, "errors", f"batch={batch_id}"))
-        finally:
-            outcome.unpersist()
+            models = serving_models(spark.read.parquet(registry_path))
+            models.write.mode("overwrite").parquet(path)
+            held[:] = [spark.read.schema(models.schema).parquet(path)]
+        except PySparkException:
+            if not held:
+                raise
+            logging.getLogger(__name__).exception("can't read %s; the models read before stay in use", registry_path)
+        first = Q.first_receipts(batch).withColumnRenamed("first_received_at", "received_at")
+        score_outcomes(first, held[0]).write.mode("overwrite").parquet(os.path.join(out_dir, "outcomes", f"batch={batch_id}"))
 
     return (
-        first.writeStream.outputMode("update")
+        stream.writeStream
         .foreachBatch(handle)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True)
@@ -195,18 +146,23 @@ def start_scoring(stream: DataFrame, registry_path: str, out_dir: str):
     )
 
 
-def _latest_batch_per_request(df: DataFrame) -> DataFrame:
-    newest = F.max("batch_id").over(Window.partitionBy("request_id"))
-    return df.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id")
+def final_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each request's one outcome: that of its earliest receipt, in the micro-batch that first held it.
+
+    A retry that arrives later, perhaps after a promotion, therefore changes nothing.
+    """
+    every = _read_batches(spark, os.path.join(out_dir, "outcomes"))
+    receipt = F.struct("received_at", "batch")
+    first = F.min(receipt).over(Window.partitionBy("request_id"))
+    return every.withColumn("_first", first).where(receipt == F.col("_first")).drop("_first", "batch")
 
 
 def scoring_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final scored rows: for each request, the rows of the last batch that handled it."""
-    return _latest_batch_per_request(_read_batches(spark, os.path.join(out_dir, "results"))).select(*RESULT_COLUMNS)
+    return scored(final_outcomes(spark, out_dir))
 
 
 def scoring_errors(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest_batch_per_request(_read_batches(spark, os.path.join(out_dir, "errors")))
+    return failed(final_outcomes(spark, out_dir))
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:

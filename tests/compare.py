@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["subscribers", "feature_rows", "score_requests", "model_registry", "stage_changes", "run_log"]
+TABLES = ["subscribers", "feature_rows", "score_requests", "model_registry", "stage_changes", "run_log", "request_customers"]
 
 
 def data_root() -> str:

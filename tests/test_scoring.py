@@ -76,7 +76,7 @@ def test_stream_score_drift_equals_batch(spark, sf001):
     first = log.groupBy("request_id").agg(
         F.min_by(F.struct("model_name", "body"), "received_at").alias("f"), F.min("received_at").alias("received_at")
     ).select("request_id", "f.model_name", "f.body", "received_at")
-    results, _ = S.score_batch(first, spark.read.parquet(table_path(sf001, "model_registry")))
+    results = S.scored(S.score_outcomes(first, S.serving_models(spark.read.parquet(table_path(sf001, "model_registry")))))
     batch = S.daily_score_psi(results.where(F.col("model_name") == "churn_log_reg"))
     a = {r["day"]: (r["n"], r["psi"]) for r in stream.collect()}
     b = {r["day"]: (r["n"], r["psi"]) for r in batch.collect()}

@@ -82,7 +82,8 @@ def test_stream_scoring_equals_batch_and_takes_up_promotions(spark, sf001):
     first = log.groupBy("request_id").agg(
         F.min_by(F.struct("model_name", "body"), "received_at").alias("f"), F.min("received_at").alias("received_at")
     ).select("request_id", "f.model_name", "f.body", "received_at")
-    want, errors = S.score_batch(first, registry)
+    outcomes = S.score_outcomes(first, S.serving_models(registry))
+    want, errors = S.scored(outcomes), S.failed(outcomes)
     got = S.scoring_results(spark, out)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     n_err = S.scoring_errors(spark, out).count()
@@ -108,6 +109,41 @@ def test_stream_scoring_equals_batch_and_takes_up_promotions(spark, sf001):
     row = S.scoring_results(spark, out).where(F.col("request_id") == 10**12).first()
     assert row["model_version"] == str(top + 1)
 
+    # every request is delivered again, a second later: nothing changes, although another version serves now
+    before = S.scoring_results(spark, out).persist()
+    failures = S.scoring_errors(spark, out).count()
+    again = log.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 400 DAYS"))
+    again.coalesce(1).write.parquet(os.path.join(reg_dir, "again"))
+    for f in os.listdir(os.path.join(reg_dir, "again")):
+        if f.endswith(".parquet"):
+            os.symlink(os.path.join(reg_dir, "again", f), os.path.join(land, "zzz-again.parquet"))
+    S.run_available(S.start_scoring(S.request_stream(spark, land, "*.parquet", 2), reg_path, out))
+    after = S.scoring_results(spark, out)
+    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
+    assert S.scoring_errors(spark, out).count() == failures
+
+
+def test_models_stay_in_use_when_the_registry_cannot_be_read(spark, sf001, monkeypatch):
+    _, paths = _split_log(spark, sf001, 3)
+    land = _stage(paths, 3)
+    folder = tempfile.mkdtemp(prefix="registry-")
+    path = os.path.join(folder, "registry")
+    spark.read.parquet(table_path(sf001, "model_registry")).write.parquet(path)
+    found = S.serving_models
+
+    def once(registry):  # the registry disappears behind the first read
+        models = found(registry)
+        rows = spark.createDataFrame(models.collect(), models.schema)
+        if os.path.isdir(path):
+            os.rename(path, path + "-gone")
+        return rows
+
+    monkeypatch.setattr(S, "serving_models", once)
+    out = tempfile.mkdtemp(prefix="score-")
+    S.run_available(S.start_scoring(S.request_stream(spark, land, "*.parquet", 1), path, out))
+    assert len(os.listdir(os.path.join(out, "outcomes"))) == 3
+    assert S.scoring_results(spark, out).select("request_id").distinct().count() > 0
+
 
 def test_daily_score_psi_uses_fixed_baseline(spark):
     import datetime as dt
