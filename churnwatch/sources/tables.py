@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared layout of a raw monthly subscriber extract, in delivery order.
@@ -57,7 +59,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet, or headered CSV where the path ends in ``.csv``, with a declared schema and no inference pass.
+    """Read Parquet, or headered CSV files where the path ends in ``.csv``, with a declared schema and no inference pass.
 
     Spark would fill a missing column with nulls, which hides a broken delivery,
     so the footer's column names are checked against the declaration first
@@ -77,20 +79,37 @@ def extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, "subscribers"), SUBSCRIBER_SCHEMA)
 
 
-def read_extract_csv(spark: SparkSession, path: str, schema: T.StructType | None = SUBSCRIBER_SCHEMA) -> DataFrame:
-    """Read a headered CSV extract.
+def csv_headers(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
+    """Column names of every CSV file below ``path``, by file: the first line of each, found in one distributed pass."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).where("_metadata.file_block_start = 0").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place"))
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header")).collect()  # a row per file
+    return {r["file"]: tuple(next(csv.reader([r["header"].lstrip("\ufeff")]), ())) for r in first}
 
-    With a schema (the default) there is no inference pass and every value keeps
-    its declared type; text is not trimmed, so a single-space total stays a
-    single space.  ``schema=None`` infers types from the data, as a one-off
-    exploration would, at the cost of an extra pass.
+
+def read_extract_csv(spark: SparkSession, path: str, schema: T.StructType = SUBSCRIBER_SCHEMA) -> DataFrame:
+    """Read headered CSV files with declared types, columns matched by name in each file.
+
+    Text stays as delivered: nothing is trimmed, and quoted cells may hold quotes,
+    backslashes and line breaks.  An empty cell is null.  Columns that aren't declared
+    are left out; a file without a declared one is an error.  Files without any line
+    are skipped, and a folder of only such files gives an empty table.
     """
-    reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False
-    ).option("mode", "FAILFAST")
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).option("enforceSchema", False).csv(path)
+    orders: dict[tuple[str, ...], list[str]] = {}
+    for file, header in sorted(csv_headers(spark, path).items()):
+        missing = [name for name in schema.names if name not in header]
+        if missing:
+            raise ValueError(f"{file} lacks declared columns: {', '.join(missing)}")
+        orders.setdefault(header, []).append(file)
+    options = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "mode": "FAILFAST", "recursiveFileLookup": True}
+    text = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    rows = spark.createDataFrame([], schema)
+    for header, files in orders.items():
+        types = T.StructType([schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in header])
+        part = spark.read.options(**options).schema(types).csv(files).select(*schema.names)
+        rows = rows.unionByName(part.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text}))
+    return rows
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -242,3 +242,42 @@ def test_command_line_jobs(spark, sf001):
     assert spark.read.parquet(os.path.join(base, "scores")).count() > 0
     got = run(spark, ["merge", "--extract", sub, "--out", os.path.join(base, "state")])
     assert got["customers"] > 0
+
+
+def test_csv_columns_are_matched_by_name_and_text_is_kept(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from churnwatch.sources.tables import read_extract_csv
+
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("note", T.StringType())])
+    # made-up deliveries for the test
+    (tmp_path / "a.csv").write_text('id,note\n1," x "\n2,"two\nlines, a ""quote"" and \\"\n3,\n')
+    (tmp_path / "b.csv").write_text('extra,note,id\nz, ,4\n')
+    got = {r["id"]: r["note"] for r in read_extract_csv(spark, str(tmp_path), schema).collect()}
+    assert got == {1: " x ", 2: 'two\nlines, a "quote" and \\', 3: None, 4: " "}
+    (tmp_path / "c.csv").write_text("id\n5\n")
+    with pytest.raises(ValueError, match="c.csv lacks declared columns: note"):
+        read_extract_csv(spark, str(tmp_path), schema)
+
+
+def test_challenger_is_promoted_only_if_it_ranks_better(spark, tmp_path):
+    from churnwatch.plans.model import challenge
+
+    # made-up feature rows: the first slot tells, with a few exceptions, who churns
+    rows = [(f"c{i}", [float(i % 10)] + [float((i * k) % 7) for k in range(2, 24)], float(i % 10 > 4 or i % 17 == 0))
+            for i in range(400)]
+    table = str(tmp_path / "rows")
+    spark.createDataFrame(rows, "customer_id string, features array<double>, churn double").write.parquet(table)
+
+    def champion(sign):
+        return spark.createDataFrame([("m", "1", {"stage": "Production"}, None, "r", 0.0, [sign] + [0.0] * 22)],
+                                     "model_name string, version string, tags map<string,string>, created_at timestamp, "
+                                     "run_id string, intercept double, weights array<double>").withColumn(
+                                         "created_at", F.current_timestamp())
+
+    worse = {r["role"]: r for r in challenge(spark, table, table, champion(-1.0), "m").collect()}
+    assert worse["champion"]["auc_roc"] < worse["challenger"]["auc_roc"] and worse["champion"]["promote"]
+    alone = challenge(spark, table, table, champion(1.0).where("false"), "m").collect()
+    assert [r["role"] for r in alone] == ["challenger"] and alone[0]["promote"]
+    with pytest.raises(ValueError, match="can't read the stored feature table"):
+        challenge(spark, table + "-missing", table, champion(1.0), "m")
