@@ -127,7 +127,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         candidates, "row long, start int, windows int, anchor long, stretch long, body binary"), "window-runs")
     whole = found.groupBy("stretch").agg(F.count("*").alias("times"), F.first("windows").alias("windows")).where("times > 1").select(
         "stretch", F.lit(0).alias("low"), (F.col("windows") - 1).alias("high"))
-    partly = found.where("body is not null").select("anchor", "stretch", "body").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    # copies of a stretch merge in the tasks that hold them, so a common passage doesn't crowd its anchor's task
+    distinct = found.where("body is not null").groupBy("anchor", "stretch").agg(F.first("body").alias("body"))
+    partly = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _repeated_windows(length), "stretch long, low int, high int")
     ranges = written(whole.union(partly), "repeated-windows")
     spans = found.select("row", "start", "stretch").join(ranges, "stretch").groupBy("row").agg(F.collect_set(
