@@ -6,13 +6,13 @@
     mix         repeat or thin out documents until every source has its share of words
     encode      add token ids
 
-Every stage takes the columns of ``documents`` and, but for the last, returns them.  Rows that repeat a doc_id count as
-one document in the stages that choose among documents: the row with the smallest text stays.
+Every stage takes the columns of ``documents`` and, but for the last, returns them.  Different texts are different
+documents, also if their doc_id is null or repeated.  Of equal or similar texts the one with the smallest doc_id stays, a null one last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwatch.llm import bpe
@@ -24,18 +24,18 @@ from churnwatch.llm.tables import written
 
 
 def _one_row_each(docs: DataFrame) -> DataFrame:
-    """One row for each doc_id; costs a look at the ids alone unless some are repeated."""
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id"))
-    if repeated.isEmpty():
-        return docs
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", F.xxhash64(*docs.columns)))
-    first = docs.join(repeated, same, "left_semi").withColumn("_place", place).where("_place = 1").drop("_place")
-    return docs.join(repeated, same, "left_anti").unionByName(first)
+    """Add ``_row``, a key of id and text that orders null ids last.  Rows with both in common are copies, of which one stays."""
+    marks = [F.xxhash64(F.lit(seed), "doc_id", F.col("text").isNull(), "text").alias(name) for seed, name in enumerate(("low", "high"))]
+    rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", *marks))
+    if rows.groupBy("_row").count().where("count > 1").isEmpty():
+        return rows
+    one = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns))
+    return written(rows.groupBy("_row").agg(one.alias("_doc")).select("_doc.*", "_row"), "corpus-rows")
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    marks = kept.select(F.col("_row.low").alias("_low"), F.col("_row.high").alias("_high"))
+    return docs.join(marks, (F.col("_row.low") == F.col("_low")) & (F.col("_row.high") == F.col("_high")), "left_semi").drop("_row")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,17 +45,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     docs = _one_row_each(docs)
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    return _only(docs, exact_duplicates(docs, key="_row").where("kept"))
 
 
 def keep_one_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     docs = _one_row_each(docs)
-    groups = similar_documents(docs, size=5, threshold=80)
-    return _only(docs, groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))))
+    groups = similar_documents(docs, key="_row", size=5, threshold=80)
+    return _only(docs, groups.where("component_id.low = _row.low and component_id.high = _row.high"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return mix(docs)
+    # drawn by id and text: rows without an id would otherwise all be taken or all be left
+    return mix(docs.withColumn("_draw", F.xxhash64("doc_id", "text")), key="_draw").drop("_draw")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -185,3 +185,21 @@ def test_pipeline_stages(spark, docs, tmp_path):
             out = stage(spark, table, str(tmp_path))
             out.count()
             assert out.columns[:4] == docs.columns, name
+
+
+def test_pipeline_keeps_different_texts_without_an_id_of_their_own(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(60)]
+    near = texts[0] + " end"
+    given = [(None if i % 3 else 7, t) for i, t in enumerate(texts)] + [(None, texts[0]), (3, texts[1]), (None, near), (None, None), (None, "")]
+    table = spark.createDataFrame([(i, t, "a", None) for i, t in given], "doc_id long, text string, source string, _copies int").repartition(3)
+    left = lambda df: sorted(((r.doc_id, r.text or "") for r in df.collect()), key=str)
+    once = corpus_pipeline.keep_one_copy(spark, table, "")
+    expected = [(3 if i == 1 else None if i % 3 else 7, t) for i, t in enumerate(texts)]
+    assert left(once) == sorted([*expected, (None, near), (None, "")], key=str)
+    similar = corpus_pipeline.keep_one_similar(spark, once, "")
+    assert left(similar) == sorted([*expected, (None, "")], key=str)
+    mixed = {r.text: r["count"] for r in corpus_pipeline.mix_sources(spark, similar, "").groupBy("text").count().collect()}
+    assert set(mixed.values()) == {1, 2}  # one and a half times the words: some texts twice, whatever their id
+    assert {mixed[t] for i, t in expected if i is None} == {1, 2}
