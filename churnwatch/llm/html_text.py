@@ -26,17 +26,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-#: Elements whose content is never shown as text.
-HIDDEN = ("script", "style", "head", "template", "noscript", "svg", "iframe", "object", "canvas", "textarea", "select", "title")
+#: Elements whose content is never shown as text.  All that a head may hold is hidden or empty; anything else starts the body.
+HIDDEN = ("script", "style", "template", "noscript", "svg", "iframe", "object", "canvas", "textarea", "select", "title")
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements that end an open one of the named kinds when they start, up to an element that holds such lists.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 HOLDERS = frozenset(("ul", "ol", "dl", "table"))
-#: What may stand inside a paragraph that is still open.
+_REST = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+#: A slash closes an svg at once, but no other of the hidden elements.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b[^>]*(?:/>|>.*?(?:</(?P=hidden)\s*>|$))|<[!?][^>]*>|"
-    r"<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<!--.*?(?:-->|$)|<svg(?=[\s/>])" + _REST + r"(?<=/)>|"
+    r"<(?P<hidden>" + "|".join(HIDDEN) + r")(?=[\s/>])(?:" + _REST + r">|[^>]*>).*?(?:</(?P=hidden)\s*>|$)|<[!?][^>]*>|"
+    r"<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>" + _REST + ")>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f\v]+")
 
@@ -102,6 +104,8 @@ class Page:
             self._links = 0 if ends else 1
         if tag == "br":
             self._parts.append(" ")
+        if tag == "head":
+            self._flush()
         if tag not in BLOCKS:
             return
         self._flush()

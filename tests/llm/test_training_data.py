@@ -175,6 +175,16 @@ def test_page_text(spark):
     assert rows(found, "page_id", "text") == {1: ("A & B\nFirst line goes on.\nSecond.",), 2: ("",), 3: ("",)}
 
 
+@pytest.mark.parametrize("page", [
+    '<body><article><p>First one.</p><svg class="icon" data-x="a>b"/><p>Second one.</p></article></body>',
+    "<html><head><meta charset=utf-8><title>Name</title><style>p {}</style><body><article><p>First one.</p><p>Second one.</p></article></body>",
+    "<head><title>Name</title><article><p>First one.</p><p>Second one.</p></article>",
+    "<body><article><p><svg-icon name=a></svg-icon>First one.</p><title-bar></title-bar><p>Second one.</p></article></body>",
+    '<body><article><p>First one.</p><svg viewBox="0 0 1 1"><text>no</text></svg><script src="a"/>no</script><p>Second one.</p></article></body>'])
+def test_hidden_elements_end_where_they_should(page):
+    assert html_text.main_text(page, *html_text.train()) == "First one.\nSecond one."
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     import corpus_pipeline
 
