@@ -11,6 +11,8 @@ equal.  Consecutive windows with one anchor form a run, a few dozen of them in a
 2. Runs whose whole stretch occurs twice are repeated as a whole; only hashes travel for them.
 3. Where stretches with one anchor differ, as at the ends of a common passage, the stretches themselves are brought
    together and their windows compared.
+4. An anchor with very many runs, as in a passage that much of the corpus has, would overfill one task.  The windows of
+   its stretches are hashed where they are and counted by hash.
 
 Defined cases: null texts count as empty; texts shorter than ``length`` lose nothing; rows that repeat a key are told
 apart, so that equal rows remove each other's text; an empty table stays empty.
@@ -24,7 +26,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +34,11 @@ from churnwatch.llm.ngram_join import COMMON_BITS, bit_table
 from churnwatch.llm.tables import written
 from churnwatch.llm.text_arrays import list_column, runs, slices, span_hashes
 
+#: Anchors with more runs have their windows counted by hash, all over the cluster.
+CROWDED = 1000
+#: Up to so many repeated hashes are sent to all tasks, which then look them up themselves; more are joined.
+LOOKUP = 1 << 20
+
 
 def _least_places(values: np.ndarray, width: int) -> np.ndarray:
     """For each stretch of ``width`` values, the place of the least, the leftmost of equals."""
@@ -60,22 +67,66 @@ def window_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
     return text[start], start - bounds[text[start]], count, grams[anchor[start]].view(np.int64), stretch.view(np.int64)
 
 
+def _body_windows(bodies: Iterable[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of the stretches: which stretch it is in, where, and its hash."""
+    bodies = list(bodies)
+    sizes = np.array([len(b) for b in bodies], np.int64)
+    count = sizes - length + 1
+    owner, inner = np.repeat(np.arange(len(sizes)), count), runs(count)
+    start = np.repeat(np.cumsum(sizes) - sizes, count) + inner
+    return owner, inner, span_hashes(np.frombuffer(b"".join(bodies), np.uint8), start, start + length)
+
+
+def _ranges(stretches: pa.Array, owner: np.ndarray, inner: np.ndarray, again: np.ndarray) -> pa.RecordBatch:
+    """Runs of neighbours among the windows numbered ``again``."""
+    opens = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(owner[again], prepend=-1) != 0))
+    closes = np.append(opens[1:], len(again))[:len(opens)] - 1
+    first, last = again[opens], again[closes]
+    return pa.RecordBatch.from_arrays([stretches.take(pa.array(owner[first])), pa.array(inner[first].astype(np.int32)),
+                                       pa.array(inner[last].astype(np.int32))], ["stretch", "low", "high"])
+
+
+def _crowded_ranges(stretches: DataFrame, length: int) -> DataFrame:
+    """From distinct stretches (stretch, body): the ranges of windows that occur more than once, however many share an anchor."""
+    def windows(table=None):
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, len(batch), 2000):
+                    rows = batch.slice(first, 2000)
+                    owner, inner, window = _body_windows(rows.column(1).to_pylist(), length)
+                    window = window.view(np.int64)
+                    if table is not None:
+                        take = np.flatnonzero((table.value[(window & (COMMON_BITS - 1)) >> 3] >> (window & 7)) & 1)
+                        owner, inner, window = owner[take], inner[take], window[take]
+                    yield pa.RecordBatch.from_arrays([pa.array(window), rows.column(0).take(pa.array(owner)), pa.array(inner.astype(np.int32))],
+                                                     ["window", "stretch", "at"])
+
+        return stretches.mapInArrow(run, "window long, stretch long, at int")
+
+    again = written(windows().groupBy("window").count().where("count > 1").select("window"), "window-hashes")
+    if again.count() <= LOOKUP:
+        known = stretches.sparkSession.sparkContext.broadcast(again.toArrow()["window"].to_numpy())
+
+        def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                owner, inner, window = _body_windows(batch.column(1).to_pylist(), length)
+                yield _ranges(batch.column(0), owner, inner, np.flatnonzero(np.isin(window.view(np.int64), known.value)))
+
+        return stretches.mapInArrow(look_up, "stretch long, low int, high int")
+    likely = windows(stretches.sparkSession.sparkContext.broadcast(bit_table(again, "window")))  # the others needn't travel
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy("at"))  # a stretch has few windows
+    return likely.join(again, "window", "left_semi").withColumn("run", F.col("at") - place).groupBy("stretch", "run").agg(
+        F.min("at").alias("low"), F.max("at").alias("high")).drop("run")
+
+
 def _repeated_windows(length: int):
     """From stretches (anchor, stretch, body) sorted by anchor: the ranges of windows that occur in another stretch."""
     def ranges(group: pd.DataFrame) -> pa.RecordBatch:
         group = group.drop_duplicates("stretch")
-        sizes = group["body"].map(len).to_numpy()
-        data = np.frombuffer(b"".join(group["body"]), np.uint8)
-        count = sizes - length + 1
-        owner, inner = np.repeat(np.arange(len(sizes)), count), runs(count)
-        start = np.repeat(np.cumsum(sizes) - sizes, count) + inner
-        which, distinct = pd.factorize(span_hashes(data, start, start + length))
+        owner, inner, window = _body_windows(group["body"], length)
+        which, distinct = pd.factorize(window)
         again = np.flatnonzero(np.bincount(which, minlength=len(distinct))[which] > 1)
-        opens = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(owner[again], prepend=-1) != 0))
-        closes = np.append(opens[1:], len(again))[:len(opens)] - 1
-        first, last = again[opens], again[closes]
-        return pa.RecordBatch.from_arrays([pa.array(group["stretch"].to_numpy()[owner[first]]), pa.array(inner[first].astype(np.int32)),
-                                           pa.array(inner[last].astype(np.int32))], ["stretch", "low", "high"])
+        return _ranges(pa.array(group["stretch"].to_numpy()), owner, inner, again)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
@@ -105,11 +156,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     counted = source.select("text").mapInArrow(anchors, "anchor long, stretch long").groupBy("anchor").agg(
         F.count("*").alias("runs"), F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("runs > 1")
-    counted = written(counted.select("anchor", (F.col("low") != F.col("high")).alias("differ")), "anchors")
-    shared = docs.sparkSession.sparkContext.broadcast((bit_table(counted, "anchor"), bit_table(counted.where("differ"), "anchor")))
+    counted = written(counted.select("anchor", "runs", (F.col("low") != F.col("high")).alias("differ")), "anchors")
+    crowds = bit_table(counted.where("differ").where(F.col("runs") > CROWDED), "anchor")
+    shared = docs.sparkSession.sparkContext.broadcast((bit_table(counted, "anchor"), bit_table(counted.where("differ"), "anchor"), crowds))
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        again, differ = shared.value
+        again, differ, crowded = shared.value
         for batch in batches:
             for first, _, data, bounds in slices(batch.column(1)):
                 owner, start, count, anchor, stretch = window_runs(data, bounds, length)
@@ -120,17 +172,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 bodies = [data[a:a + n].tobytes() if s else None for a, n, s in zip(begin.tolist(), (count[take] + length - 1).tolist(), sent.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first + owner[take])), pa.array(start[take].astype(np.int32)), pa.array(count[take].astype(np.int32)),
-                     pa.array(anchor[take]), pa.array(stretch[take]), pa.array(bodies, pa.binary())],
-                    ["row", "start", "windows", "anchor", "stretch", "body"])
+                     pa.array(anchor[take]), pa.array(stretch[take]), pa.array(bodies, pa.binary()),
+                     pa.array(((crowded[byte] >> bit) & 1)[take].astype(bool))],
+                    ["row", "start", "windows", "anchor", "stretch", "body", "crowded"])
 
     found = written(source.select("row", "text").mapInArrow(
-        candidates, "row long, start int, windows int, anchor long, stretch long, body binary"), "window-runs")
+        candidates, "row long, start int, windows int, anchor long, stretch long, body binary, crowded boolean"), "window-runs")
     whole = found.groupBy("stretch").agg(F.count("*").alias("times"), F.first("windows").alias("windows")).where("times > 1").select(
         "stretch", F.lit(0).alias("low"), (F.col("windows") - 1).alias("high"))
     # copies of a stretch merge in the tasks that hold them, so a common passage doesn't crowd its anchor's task
-    distinct = found.where("body is not null").groupBy("anchor", "stretch").agg(F.first("body").alias("body"))
-    partly = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    distinct = lambda which: found.where("body is not null").where(which).groupBy("anchor", "stretch").agg(F.first("body").alias("body"))
+    partly = distinct("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _repeated_windows(length), "stretch long, low int, high int")
+    if crowds.any():
+        partly = partly.union(_crowded_ranges(written(distinct("crowded").select("stretch", "body"), "crowded-stretches"), length))
     ranges = written(whole.union(partly), "repeated-windows")
     spans = found.select("row", "start", "stretch").join(ranges, "stretch").groupBy("row").agg(F.collect_set(
         F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + length).alias("end"))).alias("spans"))

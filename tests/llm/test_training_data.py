@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -123,6 +124,38 @@ def test_passages_shorter_than_the_length_stay(spark):
     assert left == {i: (0, bytearray(bytes(t))) for i, t in enumerate(letters)}
 
 
+@pytest.mark.parametrize("lookup", [1 << 20, 0])
+def test_a_passage_of_many_texts_does_not_fill_one_task(spark, monkeypatch, lookup):
+    monkeypatch.setattr(repeated_passages, "LOOKUP", lookup, raising=False)
+    letters = np.random.default_rng(6).integers(97, 123, (3000, 90), np.uint8)
+    letters[:, 25:65] = letters[0, 25:65]
+    raw, length = [bytes(t) for t in letters], 24
+    seen = Counter(b[i:i + length] for b in raw for i in range(len(b) - length + 1))
+    expected = {}
+    for k, b in enumerate(raw):
+        gone = {j for i in range(len(b) - length + 1) if seen[b[i:i + length]] > 1 for j in range(i, i + length)}
+        expected[k] = (len(gone), bytearray(x for i, x in enumerate(b) if i not in gone))
+    compare = repeated_passages._repeated_windows
+
+    def watched(length):
+        def run(batches):
+            stretches = Counter()
+
+            def passed():
+                for batch in batches:
+                    stretches.update(batch.column("anchor").to_pylist())
+                    assert max(stretches.values(), default=0) <= 1000
+                    yield batch
+
+            yield from compare(length)(passed())
+
+        return run
+
+    monkeypatch.setattr(repeated_passages, "_repeated_windows", watched)
+    docs = spark.createDataFrame([(i, b.decode()) for i, b in enumerate(raw)], "doc_id long, text string")
+    assert rows(repeated_passages.remove_repeats(docs, length=length), "doc_id", "n_removed", "kept") == expected
+
+
 def test_nearest_vectors(spark):
     v = RNG.integers(-50, 50, (300, 6))
     v[100:140] = v[0]
