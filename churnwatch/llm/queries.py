@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm import (bpe, exact_dedup, html_text, mixing, ngram_join, personal_data, quality,
-                            repeated_passages, token_files, vector_search)
+from churnwatch.llm import (bpe, exact_dedup, hard_negatives, html_text, mixing, ngram_join, personal_data, quality,
+                            repeated_passages, token_files, vector_search, whitening)
 from churnwatch.session import run_dir
 
 
@@ -66,15 +66,37 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("found")).alias("spans"))
 
 
+def _whole_vectors(spark: SparkSession, folder: str, scale: int, *others: str) -> DataFrame:
+    """Vectors of finite components, scaled and rounded down to whole numbers."""
+    usable = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return _table(spark, folder, "embeddings").where(usable).select("vec_id", *others, F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 32 leading components of all vectors, each with unit variance."""
+    vectors = _whole_vectors(spark, folder, 64).withColumn("vector", F.transform("vector", lambda x: x + 1_000_000))
+    fit = whitening.fit_whitening(vectors, count=32)
+    shares = F.array(*map(F.lit, (fit.variances / (fit.total_variance or 1)).tolist())).cast("array<double>")
+    white = whitening.whiten(vectors, fit).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return white.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.rows).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(shares, F.col("at")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
-    usable = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = _table(spark, folder, "embeddings").where(usable).select("vec_id", F.transform(
-        "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    vectors = _whole_vectors(spark, folder, 256)
     found = vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
     return found
 
 
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Near vectors of other labels for every fiftieth vector; some labels are moved on by one first, as wrong labels to be told apart."""
+    vectors = _whole_vectors(spark, folder, 256, "label")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page, and its length."""
     texts = html_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
