@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwatch.llm import (bpe, exact_dedup, hard_negatives, html_text, mixing, ngram_join, personal_data, quality,
-                            repeated_passages, token_files, vector_search, whitening)
+                            repeated_passages, token_files, vector_search, whitening,
+                            word_repeats)
 from churnwatch.session import run_dir
 
 
@@ -112,3 +113,9 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     left = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words that an earlier document has too."""
+    left = word_repeats.remove_repeated_words(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from churnwatch.llm.ngram_join import COMMON_BITS, bit_table
 from churnwatch.llm.tables import written
-from churnwatch.llm.text_arrays import list_column, runs, slices, span_hashes
+from churnwatch.llm.text_arrays import least_places, list_column, runs, slices, span_hashes
 
 #: Anchors with more runs have their windows counted by hash, all over the cluster.
 CROWDED = 1000
@@ -40,17 +40,6 @@ CROWDED = 1000
 LOOKUP = 1 << 20
 
 
-def _least_places(values: np.ndarray, width: int) -> np.ndarray:
-    """For each stretch of ``width`` values, the place of the least, the leftmost of equals."""
-    place, reach = np.arange(len(values)), 1
-    while reach < width:  # place[i] covers the ``reach`` values from i on
-        step = min(reach, width - reach)
-        a, b = place[:-step], place[step:]
-        place = np.where(values[b] < values[a], b, a)
-        reach += step
-    return place
-
-
 def window_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: text, first window, number of windows, hash of the anchor, hash of the stretch."""
     half = length // 2
@@ -58,7 +47,7 @@ def window_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     first = np.arange(len(data) - half + 1)
     grams = span_hashes(data, first, first + half)
-    anchor = _least_places(grams, length - half + 1)
+    anchor = least_places(grams, length - half + 1)
     text = np.searchsorted(bounds, np.arange(len(anchor)), "right") - 1
     inside = np.flatnonzero(np.arange(len(anchor)) + length <= bounds[text + 1])
     opens = np.flatnonzero((np.diff(anchor[inside], prepend=-1) != 0) | (np.diff(text[inside], prepend=-1) != 0))

@@ -57,14 +57,30 @@ def _grow(n: int) -> None:
             _inverses = np.concatenate([np.ones(1, np.uint64), np.full(size - 1, back, np.uint64)]).cumprod(dtype=np.uint64)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, equal for equal bytes wherever they stand."""
-    _grow(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers[:len(data)], out=total[1:])
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of 64-bit values, equal for equal spans wherever they stand."""
+    _grow(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers[:len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The same of each span of bytes."""
+    return sequence_hashes(_BYTE_VALUES[data], starts, ends)
+
+
+def least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """For each stretch of ``width`` values, the place of the least, the leftmost of equals."""
+    place, reach = np.arange(len(values)), 1
+    while reach < width:  # place[i] covers the ``reach`` values from i on
+        step = min(reach, width - reach)
+        a, b = place[:-step], place[step:]
+        place = np.where(values[b] < values[a], b, a)
+        reach += step
+    return place
+
+
 def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words, and how many words stand before each text's bound."""
     solid = ~SPACE[data]
