@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from churnwatch.functions.split import is_test, split_label
 from churnwatch.functions.text import parse_number
 from churnwatch.operators import encoding as enc
+from churnwatch.operators.schema_encoding import SchemaEncoding, by_role, column_roles
 from churnwatch.operators.records import (
     CATEGORICAL,
     ID,
@@ -161,6 +162,33 @@ def prepare_features(spark: SparkSession, data_dir: str, snapshot=EXTRACT) -> Da
     return feats.select(ID, "split", "label", "features")
 
 
+def prepare_by_schema(raw: DataFrame, out_dir: str, snapshot=EXTRACT, test_ratio: float = 0.3, seed: int = 42) -> DataFrame:
+    """Feature rows of one extract that may hold columns no job has seen: each of them becomes a category.
+
+    Everything else is as in :func:`prepare_features`.  ``out_dir`` gets ``features``, ``quarantine`` (dropped records with
+    the reason) and ``encoding``, which :meth:`SchemaEncoding.load` reads to encode later extracts of the same columns.
+    """
+    roles = column_roles(raw.schema, id=ID, label=LABEL, numeric=("tenure", "monthly_charges", "total_charges"), one_hot=tuple(ONE_HOT),
+                         unused=(SNAPSHOT, "loaded_at"))
+    rows = by_role(latest_records(raw.where(F.col(SNAPSHOT) == as_date(snapshot))), roles)
+    missing = lambda name: F.col("numbers")[roles.numeric.index(name)].isNull() | F.isnan(F.col("numbers")[roles.numeric.index(name)])
+    reason = (
+        F.when(F.col("label").isNull(), F.lit("missing_label"))
+        .when(F.exists("categories", lambda c: c.isNull()), F.lit("null_category"))
+        .when(missing("monthly_charges"), F.lit("missing_monthly"))
+        .when(missing("total_charges"), F.lit("missing_total"))
+    )
+    checked = os.path.join(run_dir(raw.sparkSession, "checked_records"), "rows")
+    rows.withColumn("reason", reason).write.parquet(checked)
+    rows = raw.sparkSession.read.parquet(checked)
+    rows.where(F.col("reason").isNotNull()).select(F.col("id").alias(ID), "reason").write.parquet(os.path.join(out_dir, "quarantine"))
+    kept = rows.where(F.col("reason").isNull()).drop("reason")
+    fitted = SchemaEncoding.fit(kept, kept.where(~is_test("id", test_ratio, seed)), roles, os.path.join(out_dir, "encoding"))
+    fitted.encode(kept).select(F.col("id").alias(ID), split_label("id", test_ratio, seed).alias("split"), "label", "features").write.parquet(
+        os.path.join(out_dir, "features"))
+    return raw.sparkSession.read.parquet(os.path.join(out_dir, "features"))
+
+
 # -- encoded feature rows ----------------------------------------------------------
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

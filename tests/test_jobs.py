@@ -174,7 +174,7 @@ def test_reports_hold_when_one_key_has_a_third_of_the_rows(spark, odd):
     from tests.compare import assert_same, duck
 
     root = tempfile.mkdtemp(prefix="skewed-")
-    for t in ("feature_rows", "model_registry", "stage_changes", "run_log"):
+    for t in ("feature_rows", "model_registry", "stage_changes", "run_log", "request_customers"):
         os.symlink(table_path(odd, t), table_path(root, t))
     subs = spark.read.parquet(table_path(odd, "subscribers"))
     hot = subs.where(F.col("snapshot_date") == "2024-11-01").limit(1)
