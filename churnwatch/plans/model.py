@@ -12,16 +12,18 @@ import datetime as dt
 import os
 import uuid
 
+import numpy as np
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.functions.scoring import fixed_margin, predicted_class, scorable, sigmoid
+from churnwatch.functions.scoring import fixed_margin, margin, predicted_class, scorable, sigmoid
 from churnwatch.functions.split import is_test
 from churnwatch.operators import curves, logreg
 from churnwatch.operators.encoding import ArrayToVector
+from churnwatch.operators.many_fits import fit_groups
 from churnwatch.operators.records import ID, SNAPSHOT, as_date
 from churnwatch.operators.registry import PRODUCTION, NoServingModel, ServingModel, serving_model
 from churnwatch.plans.features import EXTRACT, feature_rows, prepare_features_into
@@ -347,7 +349,6 @@ def version_backtest(spark: SparkSession, data_dir: str, month=dt.date(2024, 11,
     scoring, so scores match the single-model path bit for bit.  The curve
     points of all models then come from one distributed aggregate.
     """
-    import numpy as np
     import pandas as pd
 
     reg = registry(spark, data_dir).where(F.col("weights").isNotNull() & (F.size("weights") == width))
@@ -382,30 +383,24 @@ def version_backtest(spark: SparkSession, data_dir: str, month=dt.date(2024, 11,
     )
 
 
-def rolling_backtest(spark: SparkSession, data_dir: str, first=dt.date(2024, 2, 1), last=dt.date(2024, 11, 1)) -> DataFrame:
+def rolling_backtest(spark: SparkSession, data_dir: str, first=dt.date(2024, 2, 1), last=dt.date(2024, 11, 1), width: int = 23) -> DataFrame:
     """For each month, fit on all earlier labelled months and evaluate on that month.
 
-    One distributed fit per month (the loop is over months, not rows); scoring
-    and the areas of all months are then a single plan grouped by month.
+    The fits of all months share their passes over the rows, and so do the scores and areas.  A month before which only
+    one class occurs is scored alike throughout.
     """
-    rows = usable_rows(feature_rows(spark, data_dir)).select(SNAPSHOT, "features", "label")
-    # one small aggregate gives both the months to test and the train sizes
-    per_month = {r[SNAPSHOT]: r["count"] for r in rows.groupBy(SNAPSHOT).count().collect()}
-    months = sorted(d for d in per_month if first <= d <= last)
-    parts, counts = [], []
-    for m in months:
-        train = rows.where(F.col(SNAPSHOT) < F.lit(m))
-        f = logreg.fit(train)
-        test = rows.where(F.col(SNAPSHOT) == F.lit(m))
-        parts.append(test.select(F.lit(m).alias("month"), "label", sigmoid(f.margin("features")).alias("score")))
-        counts.append((m, sum(n for d, n in per_month.items() if d < m)))
-    if not parts:
-        return spark.createDataFrame([], "month date, n_train bigint, n_test bigint, auc_roc double, auc_pr double")
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    a = curves.areas(scored, ["month"], "score", "label")
-    n_train = spark.createDataFrame(counts, "month date, n_train bigint")
-    return a.join(F.broadcast(n_train), "month").select(
-        "month", "n_train", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc_roc", "auc_pr"
-    )
+    path = os.path.join(run_dir(spark, "rolling_backtest"), "rows")
+    usable_rows(feature_rows(spark, data_dir), width).select(SNAPSHOT, "features", "label").write.parquet(path)
+    rows = spark.read.parquet(path)
+    counts = {r[SNAPSHOT]: r["count"] for r in rows.groupBy(SNAPSHOT).count().collect()}  # a row for each month
+    every = sorted(counts)
+    place = F.array_position(F.array(*map(F.lit, every)), F.col(SNAPSHOT)).cast("int") - 1
+    months = [m for m in every if first <= m <= last]
+    takes = np.array([[earlier < m for m in months] for earlier in every]).reshape(len(every), len(months))
+    fits = fit_groups(rows.withColumn("group", place), takes, width) if months else []
+    models = spark.createDataFrame([(m, sum(n for d, n in counts.items() if d < m), *(fit or (0.0, [0.0] * width))) for m, fit in zip(months, fits)],
+                                   "month date, n_train bigint, intercept double, weights array<double>")
+    scored = rows.join(F.broadcast(models), F.col(SNAPSHOT) == F.col("month")).select(
+        "month", "n_train", "label", sigmoid(margin("features", "weights", "intercept")).alias("score"))
+    return curves.areas(scored, ["month", "n_train"], "score", "label").select(
+        "month", "n_train", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc_roc", "auc_pr")
