@@ -153,7 +153,7 @@ def _bin_arrays(v: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     )
 
 
-def _psi_of_arrays(b: Column, c: Column, form: str, floor: float) -> Column:
+def psi_of_counts(b: Column, c: Column, form: str = "guarded", floor: float = SHARE_FLOOR) -> Column:
     """PSI from two arrays of bin counts (same length)."""
     tb = F.aggregate(b, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
     tc = F.aggregate(c, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
@@ -201,7 +201,7 @@ def psi_table(long_df: DataFrame, keys: Sequence[str], forms: Sequence[str] = ("
     out = []
     for form in forms:
         kind = "in" if form == "raw" else "all"
-        out.append(_psi_of_arrays(F.col(f"{BASELINE}_{kind}"), F.col(f"{CURRENT}_{kind}"), form, floor).alias(f"psi_{form}"))
+        out.append(psi_of_counts(F.col(f"{BASELINE}_{kind}"), F.col(f"{CURRENT}_{kind}"), form, floor).alias(f"psi_{form}"))
 
     def total(a):
         return F.aggregate(F.col(a), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
@@ -307,5 +307,5 @@ def psi_on_edges(long_df: DataFrame, edges: DataFrame, keys: Sequence[str], bins
     )
     # the edges travel with the counts, so one evaluation of them serves both
     arr = _bin_arrays(v, [*keys, "edges"], bins)
-    psi = _psi_of_arrays(F.col(f"{BASELINE}_all"), F.col(f"{CURRENT}_all"), "guarded", floor)
+    psi = psi_of_counts(F.col(f"{BASELINE}_all"), F.col(f"{CURRENT}_all"), "guarded", floor)
     return arr.select(*keys, (F.size("edges") + 1).cast("int").alias("n_bins"), psi.alias("psi"))

@@ -4,31 +4,33 @@ Each job reads the log with ``readStream`` (declared schema, files picked up as
 they land), keeps its progress in a checkpoint under the shared folder and
 writes to a sink that a restart can replay safely:
 
-* counts and scores are worked out for each micro-batch alone and written to the
-  batch's own folder, so a replayed batch overwrites rather than repeats; a view
-  over all folders gives each request its final outcome.  No state is kept, and
-  late rows count like any others;
+* what a micro-batch gives is written to the batch's own folder, so a replayed batch
+  overwrites rather than repeats.  Late rows count like any others;
+* scoring keeps state: when a request was first received, and where that row stands
+  in the log.  Its body is read from there once, so each request is scored and
+  written once, whatever retries follow.  Should a retry have been received earlier
+  than the row that came first, only that time is set right;
 * scoring re-reads the registry in every micro-batch, so a newly promoted version
   is used from the next one on; if the registry can't be read, the models read
   last stay in use;
-* de-duplication alone keeps state, one entry per request id, without a watermark.
-  On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
-  provider for it, so that the state lives on disk rather than the executor heap.
+* both scoring and de-duplication hold one small entry per request id, without a
+  watermark.  On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the
+  RocksDB provider, so that the state lives on disk rather than the executor heap.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.operators import psi as P
-from churnwatch.operators import requests as Q
+from churnwatch.operators.registry import broadcast_if_small
 from churnwatch.operators.outcomes import failed, score_outcomes, scored, serving_models
-from churnwatch.functions.timeparts import utc_date
 from churnwatch.session import run_dir
 from churnwatch.sources.tables import SCORE_REQUEST_SCHEMA, is_directory, table_path
 
@@ -119,8 +121,37 @@ def stream_request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- scoring -------------------------------------------------------------------------
 
-def start_scoring(stream: DataFrame, registry_path: str, out_dir: str):
-    """Score the first receipts of every micro-batch with the versions in production at that time."""
+def _receipts(stream: DataFrame) -> DataFrame:
+    """For each request of a micro-batch: its earliest receipt so far, and what is new about it.
+
+    Only times and places in the log are kept as state, no bodies.
+    """
+    rows = stream.select("request_id", "received_at", F.current_timestamp().alias("batch_at"),  # the same when a micro-batch is replayed
+                         F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    state = rows.groupBy("request_id").agg(
+        F.min(F.struct("received_at", "batch_at", "file", "row")).alias("first"),
+        F.min(F.struct("batch_at", "received_at")).alias("seen"), F.max("batch_at").alias("now"))
+    return state.where("first.batch_at = now").select(
+        "request_id", "first.received_at", "first.file", "first.row", (F.col("seen.batch_at") == F.col("now")).alias("fresh"),
+        F.col("seen.received_at").alias("scored_as"))
+
+
+def _requests_at(spark: SparkSession, receipts: DataFrame) -> DataFrame:
+    """The rows of the log that receipts point at."""
+    files = [unquote(r["file"]) for r in receipts.select("file").distinct().collect()]  # those of one micro-batch
+    if not files:
+        return spark.createDataFrame([], SCORE_REQUEST_SCHEMA)
+    log = spark.read.schema(SCORE_REQUEST_SCHEMA).parquet(*files).select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return log.join(receipts.select("request_id", "file", "row"), ["request_id", "file", "row"]).select(*SCORE_REQUEST_SCHEMA.names)
+
+
+def start_scoring(stream: DataFrame, registry_path: str, out_dir: str, then: Callable[[int], None] | None = None):
+    """Score every request once, with the versions in production when its first row came in.
+
+    ``stream`` reads Parquet files, as :func:`request_stream` does.  ``then`` is called with a micro-batch's number once its
+    outcomes are written, and again should it be replayed.
+    """
     spark = stream.sparkSession
     held: list[DataFrame] = []  # the models read last
 
@@ -134,11 +165,15 @@ def start_scoring(stream: DataFrame, registry_path: str, out_dir: str):
             if not held:
                 raise
             logging.getLogger(__name__).exception("can't read %s; the models read before stay in use", registry_path)
-        first = Q.first_receipts(batch).withColumnRenamed("first_received_at", "received_at")
-        score_outcomes(first, held[0]).write.mode("overwrite").parquet(os.path.join(out_dir, "outcomes", f"batch={batch_id}"))
+        own = os.path.join(out_dir, "receipts", f"batch={batch_id}")
+        batch.write.mode("overwrite").parquet(own)
+        fresh = spark.read.schema(batch.schema).parquet(own).where("fresh")
+        score_outcomes(_requests_at(spark, fresh), held[0]).write.mode("overwrite").parquet(os.path.join(out_dir, "outcomes", f"batch={batch_id}"))
+        if then:
+            then(batch_id)
 
     return (
-        stream.writeStream
+        _receipts(stream).writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True)
@@ -146,15 +181,17 @@ def start_scoring(stream: DataFrame, registry_path: str, out_dir: str):
     )
 
 
-def final_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each request's one outcome: that of its earliest receipt, in the micro-batch that first held it.
+def earlier_receipts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Requests of which a row received earlier came in after they were scored: few, as rows mostly arrive in order."""
+    return _read_batches(spark, os.path.join(out_dir, "receipts")).where("not fresh").groupBy("request_id").agg(
+        F.min("received_at").alias("earlier"))
 
-    A retry that arrives later, perhaps after a promotion, therefore changes nothing.
-    """
-    every = _read_batches(spark, os.path.join(out_dir, "outcomes"))
-    receipt = F.struct("received_at", "batch")
-    first = F.min(receipt).over(Window.partitionBy("request_id"))
-    return every.withColumn("_first", first).where(receipt == F.col("_first")).drop("_first", "batch")
+
+def final_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each request's one outcome, with the time of its earliest receipt."""
+    every = _read_batches(spark, os.path.join(out_dir, "outcomes")).drop("batch")
+    return every.join(broadcast_if_small(earlier_receipts(spark, out_dir)), "request_id", "left").withColumn(
+        "received_at", F.coalesce("earlier", "received_at")).drop("earlier")
 
 
 def scoring_results(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -170,27 +207,3 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_score")
     run_available(start_scoring(request_stream(spark, data_dir), table_path(data_dir, "model_registry"), out))
     return scoring_results(spark, out)
-
-
-# -- daily drift of production scores ---------------------------------------------------
-
-def daily_score_psi(scores: DataFrame, baseline_before="2024-07-01") -> DataFrame:
-    """Guarded PSI of each day's probabilities from ``baseline_before`` against the earlier baseline."""
-    d = utc_date("received_at")
-    cut = F.lit(baseline_before).cast("date")
-    long = scores.select(
-        F.lit("p").alias("key"),
-        F.when(d < cut, F.lit(P.BASELINE)).otherwise(F.lit(P.CURRENT)).alias("side"),
-        F.when(d >= cut, d).alias("day"),
-        F.col("probability").alias("value"),
-    )
-    out = P.psi_by_key(long, ["key"], "guarded", groups=["day"])
-    return out.select("day", F.col("n_current").alias("n"), "psi")
-
-
-def stream_score_drift(spark: SparkSession, data_dir: str, name: str = "churn_log_reg") -> DataFrame:
-    """Daily guarded PSI of streamed production scores against the first half of the year."""
-    out = run_dir(spark, "stream_score_drift")
-    run_available(start_scoring(request_stream(spark, data_dir), table_path(data_dir, "model_registry"), out))
-    scores = scoring_results(spark, out).where(F.col("model_name") == F.lit(name))
-    return daily_score_psi(scores)

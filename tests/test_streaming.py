@@ -145,16 +145,53 @@ def test_models_stay_in_use_when_the_registry_cannot_be_read(spark, sf001, monke
     assert S.scoring_results(spark, out).select("request_id").distinct().count() > 0
 
 
-def test_daily_score_psi_uses_fixed_baseline(spark):
+def test_score_drift_equals_batch_over_batches_replays_and_late_rows(spark, tmp_path):
+    """Made-up calls around midnight: retries arrive before the first row, in other micro-batches, and once more after a replay."""
     import datetime as dt
-    rows = [(dt.datetime(2024, 3, 1), p) for p in (0.1, 0.2, 0.3, 0.4)]
-    rows += [(dt.datetime(2024, 7, 1), p) for p in (0.1, 0.2, 0.3, 0.4)]
-    rows += [(dt.datetime(2024, 7, 2), 0.9)]
-    df = spark.createDataFrame(rows, "received_at timestamp, probability double")
-    got = {r["day"]: (r["n"], r["psi"]) for r in S.daily_score_psi(df).collect()}
-    assert got[dt.date(2024, 7, 1)][0] == 4 and abs(got[dt.date(2024, 7, 1)][1]) < 1e-12
-    assert got[dt.date(2024, 7, 2)][0] == 1 and got[dt.date(2024, 7, 2)][1] > 1.0
-    assert set(got) == {dt.date(2024, 7, 1), dt.date(2024, 7, 2)}
+    import shutil
+
+    from churnwatch.operators.psi import psi_by_key
+    from churnwatch.streaming import score_drift as D
+
+    model = [("m", "1", {"stage": "Production"}, dt.datetime(2024, 1, 1), "r", 0.0, [1.0] * 23)]
+    spark.createDataFrame(model, "model_name string, version string, tags map<string,string>, created_at timestamp, run_id string, "
+                          "intercept double, weights array<double>").write.parquet(str(tmp_path / "registry"))
+    at = lambda day, second: dt.datetime(2024, 7, day) + dt.timedelta(seconds=second)
+    calls = [[(i, at(1 + i % 3, 10 if i % 5 else 90_000)) for i in range(60)],
+             [(i, at(1 + i % 3, -20 if i % 4 == 0 else 30)) for i in range(0, 60, 2)],  # some were received the day before
+             [(i, at(1 + i % 3, -40)) for i in range(0, 60, 8)] + [(100 + i, at(4, i)) for i in range(20)]]
+    value = lambda i: (i * 37 % 50) / 25 - 1
+    for n, part in enumerate(calls):
+        rows = [(i, "m", t, t, '{"features": [[' + ",".join([str(value(i))] + ["0"] * 22) + "]]}") for i, t in part]
+        spark.createDataFrame(rows, S.SCORE_REQUEST_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"part{n}"))
+    land, out = tmp_path / "landing here", str(tmp_path / "out")
+    land.mkdir()
+
+    def deliver(n):
+        for f in (tmp_path / f"part{n}").glob("*.parquet"):
+            shutil.copy(f, land / f"{n}.parquet")
+        S.run_available(D.start_score_drift(S.request_stream(spark, str(land), "*.parquet", 1), str(tmp_path / "registry"), out, "m", "2024-07-02"))
+
+    score = lambda i: 1 / (1 + 2.718281828459045 ** -value(i))
+    base = spark.createDataFrame([(score(i),) for i in range(0, 50, 3)], "probability double")
+    D.store_baseline(base, f"{out}/baseline")
+    deliver(0)
+    os.remove(f"{out}/checkpoint/commits/0")  # the stop came before the micro-batch was confirmed, so it runs again
+    for f in os.listdir(f"{out}/checkpoint/commits"):
+        if f.startswith(".0"):
+            os.remove(f"{out}/checkpoint/commits/{f}")
+    deliver(1)
+    deliver(2)
+    first = {}
+    for i, t in sum(calls, []):
+        first[i] = min(t, first.get(i, t))
+    rows = [("k", "baseline", None, r.probability) for r in base.collect()]
+    rows += [("k", "current", t.date(), score(i)) for i, t in first.items() if t.date() >= dt.date(2024, 7, 2)]
+    want = psi_by_key(spark.createDataFrame(rows, "key string, side string, day date, value double"), ["key"], groups=["day"])
+    want = {r.day: (r.n_current, round(r.psi, 9)) for r in want.collect()}
+    assert {r.day: (r.n, round(r.psi, 9)) for r in D.daily_drift(spark, out).collect()} == want and len(want) > 2
+    assert S.final_outcomes(spark, out).count() == len(first)
+    assert {r.request_id: r.received_at for r in S.final_outcomes(spark, out).collect()} == first
 
 
 def test_checked_body_matches_unpack(spark, sf001):
