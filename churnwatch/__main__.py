@@ -51,8 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--out", required=True)
     s = sub.add_parser("merge", help="upsert an extract into the per-customer current state")
     s.add_argument("--extract", required=True)
-    s.add_argument("--out", required=True)
-    s.add_argument("--state")
+    s.add_argument("--state", required=True)
     s = sub.add_parser("score", help="score encoded feature rows with the serving version")
     s.add_argument("--features", required=True)
     s.add_argument("--registry", required=True)
@@ -89,8 +88,8 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
         df = extracts.extract_ingest_into(spark, a.extract, a.out)
         return {"job": "ingest", "out": a.out, "rows": df.count()}
     if a.job == "merge":
-        df = extracts.merge_extract_into(spark, a.extract, a.state, a.out)
-        return {"job": "merge", "out": a.out, "customers": df.count()}
+        df = extracts.merge_extract_into(spark, a.extract, a.state)
+        return {"job": "merge", "state": a.state, "customers": df.count()}
     m = serving_model(spark.read.parquet(a.registry), a.model)
     rows = spark.read.parquet(a.features)
     scored = model.score(rows, m).select(

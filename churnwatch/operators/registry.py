@@ -25,14 +25,16 @@ def stage_tag() -> Column:
     return F.try_element_at(F.col("tags"), F.lit("stage"))
 
 
-def production_versions(registry: DataFrame) -> DataFrame:
-    """Per model_name with a tagged version: the highest version tagged Production.
+def newest_versions(registry: DataFrame) -> DataFrame:
+    """One row per (model_name, version): a store appends a row for each change of a version's tags, and the newest counts."""
+    others = [c for c in registry.columns if c not in ("model_name", "version")]
+    newest = F.max_by(F.struct(*others), "created_at").alias("r")
+    return registry.groupBy("model_name", "version").agg(newest).select("model_name", "version", "r.*").select(*registry.columns)
 
-    A store appends a row for each change of a version's tags; only the newest row of each version counts.
-    """
-    newest = F.max_by(F.struct("tags", "created_at", "run_id", "intercept", "weights"), "created_at").alias("r")
-    registry = registry.groupBy("model_name", "version").agg(newest).select("model_name", "version", "r.*")
-    tagged = registry.where(stage_tag() == F.lit(PRODUCTION))
+
+def production_versions(registry: DataFrame) -> DataFrame:
+    """Per model_name with a tagged version: the highest version tagged Production."""
+    tagged = newest_versions(registry).where(stage_tag() == F.lit(PRODUCTION))
     best = F.max_by(
         F.struct("version", "created_at", "run_id", "intercept", "weights"), version_number()
     ).alias("v")
@@ -70,6 +72,10 @@ class NoServingModel(RuntimeError):
     """Raised when a model name has no loadable production version."""
 
 
+class MissingWeights(NoServingModel):
+    """Raised when there is a production version, but nothing to score with."""
+
+
 def serving_model(registry: DataFrame, name: str) -> ServingModel:
     """The production version of one model; raises if there is none or it has no weights.
 
@@ -80,7 +86,7 @@ def serving_model(registry: DataFrame, name: str) -> ServingModel:
         raise NoServingModel(f"model {name!r} has no version tagged stage={PRODUCTION!r}")
     r = rows[0]
     if r["weights"] is None:
-        raise NoServingModel(f"model {name!r} version {r['version']} has no stored weights")
+        raise MissingWeights(f"model {name!r} version {r['version']} has no stored weights")
     return ServingModel(name, r["version"], float(r["intercept"]), tuple(float(w) for w in r["weights"]))
 
 
@@ -94,34 +100,27 @@ def stage_events(stage_changes: DataFrame) -> DataFrame:
     return stage_changes.groupBy("model_name", "version", "changed_at").agg(F.max("stage").alias("stage"))
 
 
-def production_intervals(stage_changes: DataFrame) -> DataFrame:
-    """Per version, the intervals [start, end) in which its stage is exactly Production."""
-    e = stage_events(stage_changes)
-    nxt = Window.partitionBy("model_name", "version").orderBy("changed_at")
-    return (
-        e.withColumn("end", F.lead("changed_at").over(nxt))
-        .where(F.col("stage") == F.lit(PRODUCTION))
-        .select("model_name", "version", F.col("changed_at").alias("start"), "end")
-    )
-
-
 def serving_at_changes(stage_changes: DataFrame) -> DataFrame:
-    """``model_name, t, serving``: the highest version whose Production interval contains each change time, or null.
+    """``model_name, t, serving``: the highest version that is in Production right after each change, or null.
 
-    An interval join against the model's own Production intervals.
+    The change times of a model are numbered.  A stretch of numbers in which a version is in Production is cut into blocks of
+    1, 2, 4 ... numbers, of which a number is in one per size.  So a version is written down once for a block, not for
+    every change in it, and a change looks up its own few blocks: the work grows with n log n.
     """
-    intervals = production_intervals(stage_changes)
-    points = stage_events(stage_changes).select("model_name", F.col("changed_at").alias("t")).distinct()
-    iv = intervals.alias("iv")
-    pt = points.alias("pt")
-    cond = (
-        (F.col("pt.model_name") == F.col("iv.model_name"))
-        & (F.col("iv.start") <= F.col("pt.t"))
-        & (F.col("iv.end").isNull() | (F.col("pt.t") < F.col("iv.end")))
-    )
-    return pt.join(iv, cond, "left").groupBy(F.col("pt.model_name").alias("model_name"), F.col("pt.t").alias("t")).agg(
-        F.max_by(F.col("iv.version"), version_number("iv.version")).alias("serving")
-    )
+    by_time, whole = Window.partitionBy("model_name").orderBy("changed_at"), Window.partitionBy("model_name")
+    events = stage_events(stage_changes).withColumn("place", F.dense_rank().over(by_time) - 1).withColumn("places", F.max("place").over(whole) + 1)
+    after = F.lead("place").over(Window.partitionBy("model_name", "version").orderBy("changed_at"))
+    held = events.withColumn("end", F.coalesce(after, "places")).where(F.col("stage") == F.lit(PRODUCTION))
+    size = F.explode(F.sequence(F.lit(0), F.floor(F.log2(F.col("end"))).cast("int"))).alias("size")
+    first, last = F.expr("shiftright(place + shiftleft(1, size) - 1, size)"), F.expr("shiftright(end, size)")
+    blocks = held.select("model_name", "version", "place", "end", size).withColumns({"first": first, "last": last}).where("first < last").select(
+        "model_name", "version", "size",
+        F.explode(F.array_compact(F.array(F.when(F.col("first") % 2 == 1, F.col("first")), F.when(F.col("last") % 2 == 1, F.col("last") - 1)))).alias("block"))
+    best = blocks.groupBy("model_name", "size", "block").agg(F.max_by("version", version_number()).alias("version"))
+    own = F.explode(F.sequence(F.lit(0), F.floor(F.log2(F.col("places"))).cast("int"))).alias("size")
+    points = events.select("model_name", F.col("changed_at").alias("t"), "place", "places").distinct().select("model_name", "t", "place", own)
+    return points.withColumn("block", F.expr("shiftright(place, size)")).join(best, ["model_name", "size", "block"], "left").groupBy("model_name", "t").agg(
+        F.max_by("version", version_number()).alias("serving"))
 
 
 def serving_timeline(stage_changes: DataFrame) -> DataFrame:
@@ -184,7 +183,7 @@ def attribute_versions(requests: DataFrame, timeline: DataFrame, at: str = "rece
 
 def stage_anomalies(registry: DataFrame) -> DataFrame:
     """Versions whose stage tag is a near miss of Production, or Production without weights."""
-    stage = stage_tag()
+    registry, stage = newest_versions(registry), stage_tag()
     near = registry.where(
         (F.lower(F.trim(stage)) == F.lit("production")) & (stage != F.lit(PRODUCTION))
     ).select("model_name", "version", stage.alias("stage"), F.lit("near_production").alias("problem"))

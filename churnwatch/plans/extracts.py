@@ -261,25 +261,21 @@ def merge_current(state: DataFrame, batch: DataFrame) -> DataFrame:
 
     The newest record wins by (snapshot_date, loaded_at); the first snapshot and
     the set of extracts seen are merged.  Every part is a max, min or set union,
-    so merging is order-free and loading an extract twice changes nothing.
+    so merging is order-free and loading an extract twice changes nothing.  Rows of
+    the batch are merged first, where they lie, so that a customer with very many
+    deliveries brings one row.
     """
-    incoming = batch.select(
-        ID, SNAPSHOT, LOADED, "tenure", "contract", "monthly_charges", "churn",
-        F.col(SNAPSHOT).alias("first_snapshot"), F.array(F.col(SNAPSHOT)).alias("snapshots"),
-    )
-    both = state.select(*incoming.columns).unionByName(incoming)
     newest = F.max_by(
         F.struct(SNAPSHOT, LOADED, "tenure", "contract", "monthly_charges", "churn"),
         F.struct(SNAPSHOT, LOADED),
     ).alias("r")
-    merged = both.groupBy(ID).agg(
+    incoming = batch.groupBy(ID).agg(newest, F.min(SNAPSHOT).alias("first_snapshot"), F.collect_set(SNAPSHOT).alias("snapshots")).select(
+        ID, "r.*", "first_snapshot", "snapshots")
+    merged = state.select(*incoming.columns).unionByName(incoming).groupBy(ID).agg(
         newest, F.min("first_snapshot").alias("first_snapshot"),
-        F.array_distinct(F.flatten(F.collect_list("snapshots"))).alias("snapshots"),
-    )
-    return merged.select(
-        ID, *[F.col(f"r.{c}").alias(c) for c in (SNAPSHOT, LOADED, "tenure", "contract", "monthly_charges", "churn")],
-        "first_snapshot", F.array_sort("snapshots").alias("snapshots"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("snapshots")))).alias("snapshots"),  # of two rows at most
     )
+    return merged.select(ID, "r.*", "first_snapshot", "snapshots")
 
 
 def current_view(state: DataFrame) -> DataFrame:
@@ -290,36 +286,43 @@ def current_view(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_extract_into(spark: SparkSession, extract_path: str, state_path: str | None, out_path: str) -> DataFrame:
-    """Daily entry point: merge one delivered extract into the stored state, write a new state."""
-    batch = read_declared(spark, extract_path, SUBSCRIBER_SCHEMA)
-    state = spark.read.schema(CURRENT_STATE_SCHEMA).parquet(state_path) if state_path else spark.createDataFrame(
-        [], CURRENT_STATE_SCHEMA
-    )
-    merge_current(state, batch).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def merge_extract_into(spark: SparkSession, extract_path: str, state_dir: str, buckets: int = 256) -> DataFrame:
+    """Daily entry point: merge one delivered extract into the stored state and return the state.
+
+    Customers are dealt to ``buckets`` by a hash of their id, each a folder of its own.  Only those that the extract has
+    customers of are read and written anew; the files of all others stay as they are.  The number of buckets is
+    fixed by the first extract.
+    """
+    batch, state = read_declared(spark, extract_path, SUBSCRIBER_SCHEMA), spark.createDataFrame([], CURRENT_STATE_SCHEMA)
+    stored = None
+    if is_directory(spark, state_dir):
+        stored = spark.read.schema(f"{CURRENT_STATE_SCHEMA}, buckets int, bucket int").parquet(state_dir)
+        buckets = (stored.select("buckets").first() or [buckets])[0]
+    bucket = F.pmod(F.xxhash64(ID), F.lit(buckets)).cast("int")
+    if stored is not None:
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # numbers of buckets
+        state = stored.where(F.col("bucket").isin(touched)).drop("buckets", "bucket")
+    merged = os.path.join(run_dir(spark, "state_merge"), "rows")  # the stored buckets can't be read while they are replaced
+    merge_current(state, batch).withColumns({"buckets": F.lit(buckets), "bucket": bucket}).write.parquet(merged)
+    spark.read.parquet(merged).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_dir)
+    return spark.read.schema(CURRENT_STATE_SCHEMA).parquet(state_dir).drop("bucket")
 
 
 def subscriber_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current record per customer after merging every delivered extract."""
     out = os.path.join(run_dir(spark, "subscriber_current"), "state")
-    state = merge_extract_into(spark, table_path(data_dir, "subscribers"), None, out)
-    return current_view(state)
+    return current_view(merge_extract_into(spark, table_path(data_dir, "subscribers"), out))
 
 
 # -- typed ingest -----------------------------------------------------------------
 
-def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) from raw extract rows: latest loads, canonical levels, parsed totals."""
-    rec = latest_records(raw)
-    rec = rec.withColumn("reason", failure_reason(rec))
-    quarantine = rec.where(F.col("reason").isNotNull()).select(ID, SNAPSHOT, LOADED, "reason")
-    good = rec.where(F.col("reason").isNull())
+def checked_records(latest: DataFrame) -> DataFrame:
+    """Latest records with canonical levels and parsed totals, and the ``reason`` of those that fail (else null)."""
+    rec = latest.withColumn("reason", failure_reason(latest))
     fixed = {c: canonical_level(c) for c in CATEGORICAL if c != "senior_citizen"}
     fixed["senior_citizen"] = canonical_level("senior_citizen").cast("int")
     fixed["total_charges"] = parse_number("total_charges")
-    clean = good.withColumns(fixed).select(*[f.name for f in SUBSCRIBER_SCHEMA.fields])
-    return clean, quarantine
+    return rec.withColumns(fixed).select(*SUBSCRIBER_SCHEMA.names, "reason")
 
 
 def extract_ingest_into(spark: SparkSession, extract_path: str, out_dir: str) -> DataFrame:
@@ -328,8 +331,9 @@ def extract_ingest_into(spark: SparkSession, extract_path: str, out_dir: str) ->
     A delivery may hold late rows of earlier months.  The latest record of every
     customer and month is kept as delivered in ``records``; a month that the
     delivery touches is merged with its stored records by load time, then checked
-    and typed anew.  Only these months are overwritten, so a rerun or a restart
-    gives the same tables.
+    and typed anew into ``checked``.  Only these months are overwritten, so a rerun or
+    a restart gives the same tables.  Valid and failing records share one table: with
+    the month, a record that was corrected also leaves the quarantine.
     """
     raw = read_declared(spark, extract_path, SUBSCRIBER_SCHEMA)
     records = os.path.join(out_dir, "records")
@@ -339,16 +343,22 @@ def extract_ingest_into(spark: SparkSession, extract_path: str, out_dir: str) ->
     merged = os.path.join(run_dir(spark, "extract_merge"), "records")  # the stored months can't be read while they are replaced
     latest_records(raw).write.parquet(merged)
     latest = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(merged)
-    clean, quarantine = ingest(latest)
-    for table, name in ((latest, "records"), (clean, "subscribers_clean"), (quarantine, "quarantine")):
+    for table, name in ((latest, "records"), (checked_records(latest), "checked")):
         table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             SNAPSHOT).parquet(os.path.join(out_dir, name))
-    return spark.read.parquet(os.path.join(out_dir, "subscribers_clean"))
+    return clean_extracts(spark, out_dir)
+
+
+def clean_extracts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The valid records of an ingest folder, typed."""
+    return spark.read.parquet(os.path.join(out_dir, "checked")).where("reason is null").select(*SUBSCRIBER_SCHEMA.names)
+
+
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records of an ingest folder that fail, each with the first reason."""
+    return spark.read.parquet(os.path.join(out_dir, "checked")).where("reason is not null").select(ID, SNAPSHOT, LOADED, "reason")
 
 
 def extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated extract table partitioned by extract month, with a quarantine beside it."""
-    out = run_dir(spark, "extract_ingest")
-    df = extract_ingest_into(spark, table_path(data_dir, "subscribers"), out)
-    cols = [F.col(f.name).cast("double" if f.name == "total_charges" else f.dataType) for f in SUBSCRIBER_SCHEMA.fields]
-    return df.select(*cols)
+    return extract_ingest_into(spark, table_path(data_dir, "subscribers"), run_dir(spark, "extract_ingest"))

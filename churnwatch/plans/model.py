@@ -25,7 +25,8 @@ from churnwatch.operators import curves, logreg
 from churnwatch.operators.encoding import ArrayToVector
 from churnwatch.operators.many_fits import fit_groups
 from churnwatch.operators.records import ID, SNAPSHOT, as_date
-from churnwatch.operators.registry import PRODUCTION, NoServingModel, ServingModel, serving_model
+from churnwatch.operators.registry import (PRODUCTION, MissingWeights, NoServingModel, ServingModel, newest_versions, serving_model,
+                                            version_number)
 from churnwatch.plans.features import EXTRACT, feature_rows, prepare_features_into
 from churnwatch.session import run_dir, store_dir
 from churnwatch.sources import store
@@ -172,11 +173,11 @@ def fit_and_evaluate(train: DataFrame, test: DataFrame, max_iter: int = TRAIN_MA
 
 
 def register(spark: SparkSession, f: logreg.Fit, model: PipelineModel, *, name: str, run_id: str,
-             encoding_json: str, input_schema: str, example: DataFrame | None) -> str:
+             encoding_json: str, input_schema: str, example: DataFrame | None, above: int = 0) -> str:
     return store.save_model(
         spark, store_dir(spark, "models"), name, model, encoding_json=encoding_json, input_schema=input_schema,
         output_schema="probability double, prediction double", intercept=f.intercept, weights=list(f.weights),
-        run_id=run_id, tags={}, example=example,
+        run_id=run_id, tags={}, example=example, above=above,
     )
 
 
@@ -215,14 +216,17 @@ def _stored_features(spark: SparkSession, path: str) -> DataFrame:
 def challenge(spark: SparkSession, train_path: str, test_path: str, registry: DataFrame, name: str = MODEL_NAME) -> DataFrame:
     """Fit a challenger on stored train rows and promote it if it ranks the test rows better than the champion.
 
-    The challenger becomes the next version in the model store and its areas go to the run log, promoted or not.
-    Without a champion in production it is promoted.  One row per role: ``role, n_test, auc_roc, auc_pr, promote``.
+    The challenger becomes the next version in the model store, above all that the registry knows of the name, and its
+    areas go to the run log, promoted or not.  Without a champion in production it is promoted; a champion without weights
+    can't be compared and stops the job.  One row per role: ``role, n_test, auc_roc, auc_pr, promote``.
     """
     train, test = _stored_features(spark, train_path), _stored_features(spark, test_path)
     f = logreg.fit(train)
     margins = {"challenger": f.margin("features")}
     try:
         margins["champion"] = serving_model(registry, name).margin("features")
+    except MissingWeights:
+        raise
     except NoServingModel:
         pass
     both = F.array(*[F.struct(F.lit(role).alias("role"), sigmoid(m).alias("score")) for role, m in margins.items()])
@@ -234,7 +238,8 @@ def challenge(spark: SparkSession, train_path: str, test_path: str, registry: Da
     run_id = uuid.uuid4().hex
     model = PipelineModel(stages=[ArrayToVector(inputCol="features", outputCol="features_vec"), f.model])
     version = register(spark, f, model, name=name, run_id=run_id, encoding_json="{}",
-                       input_schema=train.select("features").schema.json(), example=None)
+                       input_schema=train.select("features").schema.json(), example=None,
+                       above=registry.where(F.col("model_name") == name).agg(F.max(version_number())).first()[0] or 0)
     log_run(spark, store_dir(spark, "tracking"), run_id, EXPERIMENT, "challenge",
             metrics={"auc": new["auc_roc"], "pr": new["auc_pr"]}, params={"maxIter": logreg.MAX_ITER, "regParam": 0.0})
     if promote:
@@ -351,7 +356,7 @@ def version_backtest(spark: SparkSession, data_dir: str, month=dt.date(2024, 11,
     """
     import pandas as pd
 
-    reg = registry(spark, data_dir).where(F.col("weights").isNotNull() & (F.size("weights") == width))
+    reg = newest_versions(registry(spark, data_dir)).where(F.col("weights").isNotNull() & (F.size("weights") == width))
     models = reg.select("model_name", "version", "intercept", "weights").orderBy("model_name", "version").collect()
     if not models:
         return spark.createDataFrame([], "model_name string, version string, n bigint, auc_roc double")

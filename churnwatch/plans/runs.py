@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnwatch.functions.timeparts import utc_month
 from churnwatch.operators.psi import retrain_decision
-from churnwatch.operators.registry import production_versions, stage_tag
+from churnwatch.operators.registry import newest_versions, production_versions, stage_tag
 from churnwatch.sources.tables import read_table
 
 
@@ -89,7 +89,7 @@ def psi_history(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> D
 
 def version_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered version with its run's final auc and pr and whether it serves."""
-    reg = read_table(spark, data_dir, "model_registry")
+    reg = newest_versions(read_table(spark, data_dir, "model_registry"))
     fm = final_metrics(run_log(spark, data_dir))
     per_run = fm.groupBy("run_id").agg(
         F.max(F.when(F.col("key") == "auc", F.col("value"))).alias("auc"),

@@ -79,12 +79,17 @@ def extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, "subscribers"), SUBSCRIBER_SCHEMA)
 
 
-def csv_headers(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
-    """Column names of every CSV file below ``path``, by file: the first line of each, found in one distributed pass."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path).where("_metadata.file_block_start = 0").select(
-        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place"))
-    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header")).collect()  # a row per file
-    return {r["file"]: tuple(next(csv.reader([r["header"].lstrip("\ufeff")]), ())) for r in first}
+def csv_layouts(spark: SparkSession, path: str) -> dict[str, tuple[tuple[str, ...], bool]]:
+    """For every CSV file below ``path``: its column names, and whether a cell holds a line break.
+
+    One pass over the lines as text, split like any text.  A line with an odd number of quotes begins or ends a cell that
+    goes on over several lines.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
+        F.col("value"), (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("open"))
+    found = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"), F.bool_or("open").alias("broken")).collect()  # a row per file
+    return {r["file"]: (tuple(next(csv.reader([r["header"].lstrip("\ufeff")]), ())), r["broken"]) for r in found}
 
 
 def read_extract_csv(spark: SparkSession, path: str, schema: T.StructType = SUBSCRIBER_SCHEMA) -> DataFrame:
@@ -93,21 +98,22 @@ def read_extract_csv(spark: SparkSession, path: str, schema: T.StructType = SUBS
     Text stays as delivered: nothing is trimmed, and quoted cells may hold quotes,
     backslashes and line breaks.  An empty cell is null.  Columns that aren't declared
     are left out; a file without a declared one is an error.  Files without any line
-    are skipped, and a folder of only such files gives an empty table.
+    are skipped, and a folder of only such files gives an empty table.  A file is read
+    by several tasks unless a cell in it holds a line break.
     """
-    orders: dict[tuple[str, ...], list[str]] = {}
-    for file, header in sorted(csv_headers(spark, path).items()):
+    layouts: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for file, (header, broken) in sorted(csv_layouts(spark, path).items()):
         missing = [name for name in schema.names if name not in header]
         if missing:
             raise ValueError(f"{file} lacks declared columns: {', '.join(missing)}")
-        orders.setdefault(header, []).append(file)
-    options = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+        layouts.setdefault((header, broken), []).append(file)
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
                "ignoreTrailingWhiteSpace": False, "mode": "FAILFAST", "recursiveFileLookup": True}
     text = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
     rows = spark.createDataFrame([], schema)
-    for header, files in orders.items():
+    for (header, broken), files in layouts.items():
         types = T.StructType([schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in header])
-        part = spark.read.options(**options).schema(types).csv(files).select(*schema.names)
+        part = spark.read.options(**options, multiLine=broken).schema(types).csv(files).select(*schema.names)
         rows = rows.unionByName(part.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text}))
     return rows
 

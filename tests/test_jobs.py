@@ -95,10 +95,23 @@ def test_ingest_rerun_gives_the_same_table(spark, odd):
     b = extracts.extract_ingest_into(spark, table_path(odd, "subscribers"), out).collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b))
     assert len(a) == len({(r["customer_id"], r["snapshot_date"]) for r in a})
-    q = spark.read.parquet(os.path.join(out, "quarantine"))
+    q = extracts.quarantined(spark, out)
     assert q.where(F.col("reason").isNull()).count() == 0 and q.count() > 0
 
 
+def test_corrected_records_leave_the_quarantine(spark, odd, tmp_path):
+    """The only failing record of its month is delivered again, repaired; then a month's only valid one turns out wrong."""
+    good = spark.read.parquet(table_path(odd, "subscribers")).where("monthly_charges is not null").withColumn("total_charges", F.lit("5")).dropna(
+        subset=extracts.CATEGORICAL).orderBy("customer_id").limit(1).persist()
+    later = lambda df: df.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY"))
+    out = str(tmp_path / "out")
+    for step, (rows, clean) in enumerate([(good.withColumn("total_charges", F.lit("--")), 0), (later(good), 1),
+                                          (later(later(good)).withColumn("monthly_charges", F.lit(None).cast("double")), 0)]):
+        rows.write.parquet(str(tmp_path / f"extract{step}"))
+        assert extracts.extract_ingest_into(spark, str(tmp_path / f"extract{step}"), out).count() == clean
+        assert extracts.quarantined(spark, out).count() == 1 - clean
+
+
 def test_late_rows_are_merged_with_the_stored_month(spark, odd):
     raw = spark.read.parquet(table_path(odd, "subscribers"))
     base, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="ingest-")
@@ -106,12 +119,12 @@ def test_late_rows_are_merged_with_the_stored_month(spark, odd):
     late = october.orderBy("customer_id").limit(1).withColumn("customer_id", F.lit("late-row"))  # made up for the test
     october.write.parquet(os.path.join(base, "first"))
     raw.where("snapshot_date = '2024-11-01'").unionByName(late).write.parquet(os.path.join(base, "second"))
-    read = lambda name: {(r["customer_id"], r["snapshot_date"]) for r in spark.read.parquet(os.path.join(out, name)).collect()}
+    read = lambda table: {(r["customer_id"], r["snapshot_date"]) for r in table(spark, out).collect()}
     extracts.extract_ingest_into(spark, os.path.join(base, "first"), out)
-    clean, failed = read("subscribers_clean"), read("quarantine")
+    clean, failed = read(extracts.clean_extracts), read(extracts.quarantined)
     extracts.extract_ingest_into(spark, os.path.join(base, "second"), out)
-    assert clean < read("subscribers_clean") and failed <= read("quarantine")
-    assert "late-row" in {c for c, _ in read("subscribers_clean") | read("quarantine")}
+    assert clean < read(extracts.clean_extracts) and failed <= read(extracts.quarantined)
+    assert "late-row" in {c for c, _ in read(extracts.clean_extracts) | read(extracts.quarantined)}
 
 
 def test_merge_is_order_free_and_idempotent(spark, odd):
@@ -127,6 +140,22 @@ def test_merge_is_order_free_and_idempotent(spark, odd):
     assert rows(one) == rows(two) == rows(again)
 
 
+def test_a_small_extract_leaves_other_buckets_alone(spark, odd, tmp_path):
+    raw, state = spark.read.parquet(table_path(odd, "subscribers")), str(tmp_path / "state")
+    early, late = raw.where("snapshot_date < '2024-07-01'"), raw.where("snapshot_date >= '2024-07-01'")
+    one = late.where(F.col("customer_id") == late.agg(F.min("customer_id")).first()[0])
+    for name, rows in (("early", early), ("one", one), ("late", late)):
+        rows.write.parquet(str(tmp_path / name))
+    files = lambda: {str(f) for f in (tmp_path / "state").rglob("part-*")}
+    extracts.merge_extract_into(spark, str(tmp_path / "early"), state, buckets=16)
+    before = files()
+    extracts.merge_extract_into(spark, str(tmp_path / "one"), state)
+    assert len(before) == 16 and len(before & files()) == 15 and len(files()) == 16
+    merged = extracts.merge_extract_into(spark, str(tmp_path / "late"), state)
+    whole = extracts.merge_current(spark.createDataFrame([], extracts.CURRENT_STATE_SCHEMA), raw)
+    assert sorted(map(repr, merged.collect())) == sorted(map(repr, whole.select(*merged.columns).collect()))
+
+
 def test_missing_declared_column_fails(spark, sf001):
     path = os.path.join(tempfile.mkdtemp(prefix="partial-"), "s.parquet")
     spark.read.parquet(table_path(sf001, "subscribers")).drop("churn").limit(10).write.parquet(path)
@@ -212,7 +241,7 @@ def test_promotion_in_the_store_changes_the_serving_version(spark, sf001):
         store.save_model(spark, root, "m", pm, encoding_json="{}", input_schema="features array<double>",
                          output_schema="probability double", intercept=f.intercept, weights=list(f.weights), run_id="r")
     def serving():
-        rows = production_versions(store.latest_versions(store.read_versions(spark, root))).collect()
+        rows = production_versions(store.read_versions(spark, root)).collect()
         return [r["version"] for r in rows]
     assert serving() == []
     store.set_stage(spark, root, "m", "1", "Production")
@@ -225,6 +254,14 @@ def test_promotion_in_the_store_changes_the_serving_version(spark, sf001):
     assert len(loaded.stages) == 2
 
 
+def test_runs_at_once_get_different_versions(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(8) as pool:
+        taken = list(pool.map(lambda _: store.claim_version(spark, str(tmp_path), "m", above=5), range(16)))
+    assert sorted(map(int, taken)) == list(range(6, 22))
+
+
 def test_command_line_jobs(spark, sf001):
     from churnwatch.__main__ import run
 
@@ -240,7 +277,7 @@ def test_command_line_jobs(spark, sf001):
     got = run(spark, ["score", "--features", fr, "--registry", table_path(sf001, "model_registry"),
                       "--out", os.path.join(base, "scores")])
     assert spark.read.parquet(os.path.join(base, "scores")).count() > 0
-    got = run(spark, ["merge", "--extract", sub, "--out", os.path.join(base, "state")])
+    got = run(spark, ["merge", "--extract", sub, "--state", os.path.join(base, "state")])
     assert got["customers"] > 0
 
 
@@ -277,6 +314,15 @@ def test_challenger_is_promoted_only_if_it_ranks_better(spark, tmp_path):
 
     worse = {r["role"]: r for r in challenge(spark, table, table, champion(-1.0), "m").collect()}
     assert worse["champion"]["auc_roc"] < worse["challenger"]["auc_roc"] and worse["champion"]["promote"]
+    # a promoted challenger is the version that serves from then on, also if only the registry knows high numbers
+    from churnwatch.operators.registry import MissingWeights, production_versions
+
+    high = champion(-1.0).withColumns({"version": F.lit("41"), "model_name": F.lit("high")})
+    challenge(spark, table, table, high, "high")
+    both = high.unionByName(store.read_versions(spark, store_dir(spark, "models")))
+    assert production_versions(both).where("model_name = 'high'").first()["version"] > "41"
+    with pytest.raises(MissingWeights):
+        challenge(spark, table, table, champion(1.0).withColumn("weights", F.lit(None).cast("array<double>")), "m")
     alone = challenge(spark, table, table, champion(1.0).where("false"), "m").collect()
     assert [r["role"] for r in alone] == ["challenger"] and alone[0]["promote"]
     with pytest.raises(ValueError, match="can't read the stored feature table"):
