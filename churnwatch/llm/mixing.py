@@ -6,8 +6,8 @@ The repetition rate is target over size.  A document is taken floor(rate) times,
 drawn from a hash of its key and the seed is below the fraction, so a rerun takes the same copies.
 
 Defined cases: null texts have size 0; a null source is a source of its own, the last in order; a source without
-words has target and rate 0; rows that repeat a key draw alike; a null key draws like any other value; an empty
-table stays empty.  Columns of the input are kept.
+words has target and rate 0; rows that repeat a key draw alike; rows without a key draw by their text; an empty
+table stays empty.  Columns of the input are kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -46,25 +46,26 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
                          F.when(F.col("source_size") > 0, target / F.col("source_size")).otherwise(0.0).alias("rate"))
 
 
-def copies(rate: Column, key: Column, seed: int = 11) -> Column:
+def copies(rate: Column, *key: Column, seed: int = 11) -> Column:
     """floor(rate), plus one with the probability of the fraction."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) / float(1 << 52)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(1 << 52)) / float(1 << 52)
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
 
 
 def mix_counts(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **how) -> DataFrame:
     """One row per document: key, source, size, source_size, target and how many copies the mix takes."""
-    sizes = written(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")), "mix-sizes")
+    sizes = written(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+                                F.when(F.col(key).isNull(), F.xxhash64(text)).alias("instead")), "mix-sizes")
     targets = written(source_targets(sizes, **how), "mix-targets")
     t = targets.withColumnRenamed("source", "of")
     return sizes.join(t, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        F.col("key").alias(key), "source", "size", "source_size", "target", copies(F.col("rate"), F.col("key")).alias("copies"))
+        F.col("key").alias(key), "source", "size", "source_size", "target", copies(F.col("rate"), F.col("key"), F.col("instead")).alias("copies"))
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **how) -> DataFrame:
     """The mixed documents themselves: every row as many times as the mix takes it, with the input's columns."""
-    sizes = docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
-    targets = written(source_targets(sizes, **how), "mix-targets").select(F.col("source").alias("_of"), F.col("rate").alias("_rate"))
-    rated = docs.join(targets, F.col(source).eqNullSafe(F.col("_of")), "left")
-    taken = rated.withColumn("_copies", copies(F.col("_rate"), F.col(key))).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(f"`{c}`" for c in docs.columns))
+    row = docs.select(F.struct("*").alias("document"), F.col(source).alias("source"), F.col(key).alias("key"),
+                      F.when(F.col(key).isNull(), F.xxhash64(text)).alias("instead"), word_count(F.col(text)).alias("size"))
+    targets = written(source_targets(row.select("source", "size"), **how), "mix-targets").select(F.col("source").alias("of"), "rate")
+    taken = row.join(targets, F.col("source").eqNullSafe(F.col("of")), "left").withColumn("copies", copies(F.col("rate"), F.col("key"), F.col("instead")))
+    return taken.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

@@ -10,8 +10,8 @@ with any partner, so two linked sets share one n-gram, and a little further on t
   are too small for a subset.  The boundary is where the subsets
   of a set begin to cost more than the rows of the lists that it would meet; it is computed from their measured lengths.
 
-Sets that share a key are not all compared with one another.  In rounds, each is compared with one leader of its
-key; sets already in one component need no further look, and only pairs across components remain.  A parity sketch
+Sets that share a key are not all compared with one another.  In rounds, each is compared with one leader among those
+of its keys; sets already in one component need no further look, and only pairs across components remain.  A parity sketch
 excludes most wrong pairs (it differs in no more bits than the sets do in n-grams), and the rest is counted exactly.
 
 Defined cases: words are lower-cased (A-Z) runs of other bytes than white space; a text with fewer than ``size`` words
@@ -31,17 +31,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwatch.llm.components import components
-from churnwatch.llm.tables import written
+from churnwatch.llm.components import joined_components
+from churnwatch.llm.key_filter import KeyFilter
+from churnwatch.llm.tables import Rounds, written
 from churnwatch.llm.text_arrays import LOWER, list_column, mix, ngram_hashes, runs, slices, span_hashes, words
 
 #: Bits of the table of frequent n-grams; at most an eighth of them get set.
 COMMON_BITS = 1 << 24
 #: Small sets are keyed by so many of their first n-grams at once.
 SUBSET = 3
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 5
 #: Once the pairs across components are at most so many for each row left, all of them are compared.
-PAIRS_PER_ROW = 64
+PAIRS_PER_ROW = 8
 
 
 def ngram_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,12 +170,11 @@ def _shared_keys(docs: DataFrame, size: int, threshold: int) -> DataFrame:
 
     several = written(_mapped(docs, keys, "gram long, id long", size).groupBy("gram").agg(
         F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("gram"), "shared-grams")
-    wanted = docs.sparkSession.sparkContext.broadcast(bit_table(several, "gram"))
+    wanted = docs.sparkSession.sparkContext.broadcast(KeyFilter(several, "gram"))
 
     def shared_keys(*args):
         found = keys(*args)
-        place = found["gram"] & (COMMON_BITS - 1)
-        take = (wanted.value[place >> 3] >> (place & 7)) & 1 == 1
+        take = wanted.value.may_have(found["gram"])
         return {name: column[take] for name, column in found.items()}
 
     return _mapped(docs, shared_keys, "gram long, id long", size).join(several, "gram").distinct()
@@ -195,23 +195,17 @@ def _maybe(a: str, b: str, threshold: int) -> Column:
     return (F.least(x, y) * 100 >= F.greatest(x, y) * threshold) & (_differ(f"s{a}", f"s{b}") <= x + y - 2 * least)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
+def _linked(close: DataFrame, docs: DataFrame, rounds: Rounds, size: int, threshold: int) -> DataFrame:
     """Those of the (a, b) pairs whose sets are similar enough."""
-    sides = [sets.select(F.col("id").alias(s), F.col("n").alias(f"n{s}"), F.col("sketch").alias(f"s{s}")) for s in "ab"]
-    close = written(pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(_maybe("a", "b", threshold)).select("a", "b"), "close-pairs")
-    nodes = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-    table = bit_table(nodes, "id")  # which sets to make again; a few more do no harm
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    close = rounds.written(close, "close-pairs")
+    needed = docs.sparkSession.sparkContext.broadcast(KeyFilter(close.select(F.col("a").alias("id")).union(close.select("b")).distinct(), "id"))
 
     def make(found, counts, _):
         ids = _set_ids(found, counts)
-        place = ids & (COMMON_BITS - 1)
-        wanted = np.flatnonzero((shared.value[place >> 3] >> (place & 7)) & 1)
-        short = np.ascontiguousarray((found >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5])  # 40 bits tell a pair's n-grams apart
-        ends = np.cumsum(counts)
-        return {"id": ids[wanted], "grams": pa.array([short[ends[i] - counts[i]:ends[i]].tobytes() for i in wanted], pa.binary())}
+        wanted, ends = np.flatnonzero(needed.value.may_have(ids)), np.cumsum(counts)
+        return {"id": ids[wanted], "grams": pa.array([found[ends[i] - counts[i]:ends[i]].tobytes() for i in wanted], pa.binary())}
 
-    full = written(_mapped(docs, make, "id long, grams binary", size).groupBy("id").agg(F.first("grams").alias("grams")), "gram-sets")
+    full = rounds.written(_mapped(docs, make, "id long, grams binary", size).groupBy("id").agg(F.first("grams").alias("grams")), "gram-sets")
     both = close.join(full.select(F.col("id").alias("a"), F.col("grams").alias("left")), "a").join(
         full.select(F.col("id").alias("b"), F.col("grams").alias("right")), "b")
 
@@ -219,19 +213,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, thres
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(v.as_buffer(), "V5") for v in (x, y))
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 together = len(x) + len(y)
-                union = len(pd.unique(_wide(np.concatenate([x, y]))))
+                union = len(pd.unique(np.concatenate([x, y])))
                 keep.append(100 * (together - union) >= threshold * union)
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(keep, pa.bool_())) for c in ("a", "b")], ["a", "b"])
 
-    return written(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "links")
-
-
-def _wide(short: np.ndarray) -> np.ndarray:
-    wide = np.zeros((len(short), 8), np.uint8)
-    wide[:, :5] = short.view(np.uint8).reshape(-1, 5)
-    return wide.view(np.uint64).reshape(-1)
+    return rounds.written(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "links")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, threshold: int = 85) -> DataFrame:
@@ -245,33 +233,35 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                            T.StructField("id", T.LongType()), T.StructField("sketch", T.ArrayType(T.LongType()))])
     rows = written(_mapped(source, describe, fields, size), "gram-documents")
     sets = written(rows.where("n > 0").groupBy("id").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), "gram-documents")
-    open_ = written(_shared_keys(source, size, threshold), "gram-keys")
-    links, labels = None, None
+    described = lambda s: sets.select(F.col("id").alias(s), F.col("n").alias(f"n{s}"), F.col("sketch").alias(f"s{s}"))
+    rounds, labels = Rounds(), None
+    open_ = rounds.written(_shared_keys(source, size, threshold).withColumn("component", F.col("id")), "gram-keys")
     for turn in range(LEADER_ROUNDS + 1):
         leader = F.min_by("id", F.xxhash64(F.lit(turn), "id"))
-        size_of = open_.groupBy("gram").agg(leader.alias("leader"), F.count("*").alias("rows"))
-        cost = size_of.agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("rows")).alias("pairs")).first()
+        groups = open_.groupBy("gram").agg(leader.alias("leader"), F.count("*").alias("rows"))
+        cost = groups.agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("rows")).alias("pairs")).first()
         if not cost.rows:
             break
         every = turn == LEADER_ROUNDS or turn and cost.pairs <= PAIRS_PER_ROW * cost.rows
-        component = [] if turn == 0 else ["component"]
         if every:  # few enough: all pairs across components
-            full = open_.join(sets.select("id", F.col("n").alias("na"), F.col("sketch").alias("sa")), "id")
-            other = full.select("gram", F.col("id").alias("other"), F.col("na").alias("nb"), F.col("sa").alias("sb"),
-                                *(F.col(c).alias("theirs") for c in component))
-            pairs = full.join(other, "gram").where("id < other").where("component != theirs" if turn else "true").where(_maybe("a", "b", threshold))
-        else:
-            pairs = open_.join(written(size_of.select("gram", F.col("leader").alias("other")), "leaders"), "gram").where("id != other")
-        found = _linked(pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")), sets, source, size, threshold)
-        links = found if links is None else links.union(found)
-        labels = components(links)
+            full = open_.join(described("a").withColumnRenamed("a", "id"), "id")
+            other = full.select("gram", F.col("id").alias("other"), F.col("na").alias("nb"), F.col("sa").alias("sb"), F.col("component").alias("theirs"))
+            close = full.join(other, "gram").where("id < other and component != theirs").where(_maybe("a", "b", threshold)).select(
+                F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+        else:  # a set is compared with one of the leaders that it may be linked to
+            leaders = rounds.written(groups.select("gram", "leader"), "leaders")
+            pairs = open_.join(leaders, "gram").where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+            close = pairs.join(described("a"), "a").join(described("b"), "b").where(_maybe("a", "b", threshold)).groupBy("a").agg(
+                F.min_by("b", F.xxhash64(F.lit(turn), "b")).alias("b"))
+        labels = joined_components(labels, _linked(close, source, rounds, size, threshold))
         if every:
             break
         named = open_.select("gram", "id").join(labels, F.col("id") == F.col("node"), "left").select(
             "gram", "id", F.coalesce("component", "id").alias("component"))
-        named = written(named, "gram-keys")
+        named = rounds.written(named, "gram-components")
         mixed = named.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-        open_ = written(named.join(mixed, "gram"), "gram-keys")
+        open_ = rounds.written(named.join(mixed, "gram"), "gram-keys")
+    rounds.drop(docs.sparkSession, "gram-keys", "gram-components", "leaders", "close-pairs", "gram-sets", "links")
     group = F.col("id")
     if labels is not None:
         rows = rows.join(labels, F.col("id") == F.col("node"), "left")

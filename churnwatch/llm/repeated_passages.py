@@ -30,12 +30,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwatch.llm.ngram_join import COMMON_BITS, bit_table
+from churnwatch.llm.key_filter import KeyFilter
 from churnwatch.llm.tables import written
 from churnwatch.llm.text_arrays import least_places, list_column, runs, slices, span_hashes
 
-#: Anchors with more runs have their windows counted by hash, all over the cluster.
-CROWDED = 1000
+#: Anchors with more runs have their windows counted by hash, all over the cluster.  The windows of so many take about 150 MB in a task.
+CROWDED = 20_000
 #: Up to so many repeated hashes are sent to all tasks, which then look them up themselves; more are joined.
 LOOKUP = 1 << 20
 
@@ -85,7 +85,7 @@ def _crowded_ranges(stretches: DataFrame, length: int) -> DataFrame:
                     owner, inner, window = _body_windows(rows.column(1).to_pylist(), length)
                     window = window.view(np.int64)
                     if table is not None:
-                        take = np.flatnonzero((table.value[(window & (COMMON_BITS - 1)) >> 3] >> (window & 7)) & 1)
+                        take = np.flatnonzero(table.value.may_have(window))
                         owner, inner, window = owner[take], inner[take], window[take]
                     yield pa.RecordBatch.from_arrays([pa.array(window), rows.column(0).take(pa.array(owner)), pa.array(inner.astype(np.int32))],
                                                      ["window", "stretch", "at"])
@@ -102,7 +102,7 @@ def _crowded_ranges(stretches: DataFrame, length: int) -> DataFrame:
                 yield _ranges(batch.column(0), owner, inner, np.flatnonzero(np.isin(window.view(np.int64), known.value)))
 
         return stretches.mapInArrow(look_up, "stretch long, low int, high int")
-    likely = windows(stretches.sparkSession.sparkContext.broadcast(bit_table(again, "window")))  # the others needn't travel
+    likely = windows(stretches.sparkSession.sparkContext.broadcast(KeyFilter(again, "window")))  # the others needn't travel
     place = F.row_number().over(Window.partitionBy("stretch").orderBy("at"))  # a stretch has few windows
     return likely.join(again, "window", "left_semi").withColumn("run", F.col("at") - place).groupBy("stretch", "run").agg(
         F.min("at").alias("low"), F.max("at").alias("high")).drop("run")
@@ -146,23 +146,22 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     counted = source.select("text").mapInArrow(anchors, "anchor long, stretch long").groupBy("anchor").agg(
         F.count("*").alias("runs"), F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("runs > 1")
     counted = written(counted.select("anchor", "runs", (F.col("low") != F.col("high")).alias("differ")), "anchors")
-    crowds = bit_table(counted.where("differ").where(F.col("runs") > CROWDED), "anchor")
-    shared = docs.sparkSession.sparkContext.broadcast((bit_table(counted, "anchor"), bit_table(counted.where("differ"), "anchor"), crowds))
+    crowds = KeyFilter(counted.where("differ").where(F.col("runs") > CROWDED), "anchor")
+    shared = docs.sparkSession.sparkContext.broadcast((KeyFilter(counted, "anchor"), KeyFilter(counted.where("differ"), "anchor"), crowds))
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again, differ, crowded = shared.value
         for batch in batches:
             for first, _, data, bounds in slices(batch.column(1)):
                 owner, start, count, anchor, stretch = window_runs(data, bounds, length)
-                byte, bit = (anchor & (COMMON_BITS - 1)) >> 3, anchor & 7
-                take = np.flatnonzero((again[byte] >> bit) & 1)
-                sent = ((differ[byte] >> bit) & 1)[take].astype(bool)
+                take = np.flatnonzero(again.may_have(anchor))
+                sent = differ.may_have(anchor[take])
                 begin = bounds[owner[take]] + start[take]
                 bodies = [data[a:a + n].tobytes() if s else None for a, n, s in zip(begin.tolist(), (count[take] + length - 1).tolist(), sent.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first + owner[take])), pa.array(start[take].astype(np.int32)), pa.array(count[take].astype(np.int32)),
                      pa.array(anchor[take]), pa.array(stretch[take]), pa.array(bodies, pa.binary()),
-                     pa.array(((crowded[byte] >> bit) & 1)[take].astype(bool))],
+                     pa.array(crowded.may_have(anchor[take]))],
                     ["row", "start", "windows", "anchor", "stretch", "body", "crowded"])
 
     found = written(source.select("row", "text").mapInArrow(
@@ -173,7 +172,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     distinct = lambda which: found.where("body is not null").where(which).groupBy("anchor", "stretch").agg(F.first("body").alias("body"))
     partly = distinct("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _repeated_windows(length), "stretch long, low int, high int")
-    if crowds.any():
+    if crowds.table.any():
         partly = partly.union(_crowded_ranges(written(distinct("crowded").select("stretch", "body"), "crowded-stretches"), length))
     ranges = written(whole.union(partly), "repeated-windows")
     spans = found.select("row", "start", "stretch").join(ranges, "stretch").groupBy("row").agg(F.collect_set(

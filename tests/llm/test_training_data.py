@@ -96,6 +96,32 @@ def test_similar_sets(docs, empty, size, threshold):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("rounds,pairs", [(5, 8), (1, 0), (2, 10 ** 6)])
+def test_similar_texts_with_a_crowded_key(spark, rounds, pairs, monkeypatch):
+    """Families of near copies and many other texts that all begin alike: every round has sets of one key to tell apart."""
+    monkeypatch.setattr(ngram_join, "LEADER_ROUNDS", rounds)
+    monkeypatch.setattr(ngram_join, "PAIRS_PER_ROW", pairs)
+    rng = np.random.default_rng(2)
+    new = lambda n: [f"w{i}" for i in rng.integers(0, 10 ** 6, n)]
+    start, texts = new(12), []
+    for n in range(120):
+        text = start + new(int(rng.integers(3, 40)))
+        texts.append(text)
+        for _ in range(n % 4):  # each copy changes a word of the one before, so that the first and the last may not be linked
+            text = list(text)
+            text[int(rng.integers(0, len(text)))] = new(1)[0]
+            texts.append(text)
+    sets = [{tuple(t[i:i + 4]) for i in range(len(t) - 3)} for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    assert len(set(group)) < len(group) and rows(ngram_join.similar_documents(table), "doc_id", "component_id") == {i: (g,) for i, g in enumerate(group)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30)], "a long, b long")
     assert rows(components(links), "node", "component") == {**{i: (0,) for i in range(21)}, 30: (30,), 40: (30,)}
@@ -178,6 +204,27 @@ def test_mix_counts(docs, empty):
     assert mixing.mix(empty).count() == mixing.mix_counts(empty).count() == 0
 
 
+CLASHING = ["_copies", "_copy", "_rate", "_of", "_row", "_score", "_draw", "copies", "rate", "of", "row", "score", "draw", "document", "size", "key"]
+
+
+def test_columns_keep_their_values_whatever_their_names(spark, tmp_path):
+    import corpus_pipeline
+
+    texts = [" ".join(f"w{i}x{j}" for j in range(20 + i)) for i in range(12)]
+    table = spark.createDataFrame([(i, t, "ab"[i % 2], *(f"{c}{i}" for c in CLASHING)) for i, t in enumerate(texts)],
+                                  ", ".join(["doc_id long", "text string", "source string", *(f"{c} string" for c in CLASHING)]))
+    spark.createDataFrame([(i, 1) for i in range(8)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    for job in [mixing.mix, *(lambda docs, stage=stage: stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)]:
+        out = job(table).collect()
+        assert out and all(r[c] == f"{c}{r.doc_id}" for r in out for c in CLASHING)
+
+
+def test_mix_without_keys_meets_its_targets(spark):
+    table = spark.createDataFrame([(i if i % 3 else None, f"w{i} " * 10, "a") for i in range(3000)], "doc_id long, text string, source string")
+    found = mixing.mix_counts(table).agg(F.sum(F.col("size") * F.col("copies")), F.max("target")).first()
+    assert abs(found[0] / found[1] - 1) < 0.03 and mixing.mix(table).count() * 10 == found[0]
+
+
 def test_personal_data(spark, empty):
     # Invented details: reserved names and numbers, and a card number that is published for tests.
     text = "é a@b.example, 10.0.0.1 999.1.1.1; 4111 1111 1111 1111 +1 (555) 010-2030; call 555-201-7788 after six"
