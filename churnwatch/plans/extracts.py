@@ -256,6 +256,9 @@ CURRENT_STATE_SCHEMA = (
 )
 
 
+BUCKET_CUSTOMERS = 500_000
+
+
 def merge_current(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert extract rows into the per-customer current state.
 
@@ -286,25 +289,27 @@ def current_view(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_extract_into(spark: SparkSession, extract_path: str, state_dir: str, buckets: int = 256) -> DataFrame:
+def merge_extract_into(spark: SparkSession, extract_path: str, state_dir: str, buckets: int | None = None) -> DataFrame:
     """Daily entry point: merge one delivered extract into the stored state and return the state.
 
-    Customers are dealt to ``buckets`` by a hash of their id, each a folder of its own.  Only those that the extract has
+    Customers are dealt to buckets by a hash of their id, each a folder of its own.  Only those that the extract has
     customers of are read and written anew; the files of all others stay as they are.  The number of buckets is
-    fixed by the first extract.
+    fixed by the first extract: one for ``BUCKET_CUSTOMERS`` customers, and at least 16.
     """
     batch, state = read_declared(spark, extract_path, SUBSCRIBER_SCHEMA), spark.createDataFrame([], CURRENT_STATE_SCHEMA)
-    stored = None
+    bucket = lambda n: F.pmod(F.xxhash64(ID), F.lit(n)).cast("int")
     if is_directory(spark, state_dir):
         stored = spark.read.schema(f"{CURRENT_STATE_SCHEMA}, buckets int, bucket int").parquet(state_dir)
-        buckets = (stored.select("buckets").first() or [buckets])[0]
-    bucket = F.pmod(F.xxhash64(ID), F.lit(buckets)).cast("int")
-    if stored is not None:
-        touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # numbers of buckets
-        state = stored.where(F.col("bucket").isin(touched)).drop("buckets", "bucket")
+        if first := stored.select("buckets").first():
+            buckets = first[0]
+            touched = [r[0] for r in batch.select(bucket(buckets)).distinct().collect()]  # numbers of buckets
+            state = stored.where(F.col("bucket").isin(touched)).drop("buckets", "bucket")
     merged = os.path.join(run_dir(spark, "state_merge"), "rows")  # the stored buckets can't be read while they are replaced
-    merge_current(state, batch).withColumns({"buckets": F.lit(buckets), "bucket": bucket}).write.parquet(merged)
-    spark.read.parquet(merged).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_dir)
+    merge_current(state, batch).write.parquet(merged)
+    rows = spark.read.schema(CURRENT_STATE_SCHEMA).parquet(merged)
+    buckets = buckets or max(16, rows.count() // BUCKET_CUSTOMERS)
+    rows.withColumns({"buckets": F.lit(buckets), "bucket": bucket(buckets)}).repartition("bucket").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_dir)
     return spark.read.schema(CURRENT_STATE_SCHEMA).parquet(state_dir).drop("bucket")
 
 
