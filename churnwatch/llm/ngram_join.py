@@ -40,7 +40,7 @@ from churnwatch.llm.text_arrays import LOWER, list_column, mix, ngram_hashes, ru
 COMMON_BITS = 1 << 24
 #: Small sets are keyed by so many of their first n-grams at once.
 SUBSET = 3
-LEADER_ROUNDS = 5
+LEADER_ROUNDS = 4
 #: Once the pairs across components are at most so many for each row left, all of them are compared.
 PAIRS_PER_ROW = 8
 
@@ -195,33 +195,56 @@ def _maybe(a: str, b: str, threshold: int) -> Column:
     return (F.least(x, y) * 100 >= F.greatest(x, y) * threshold) & (_differ(f"s{a}", f"s{b}") <= x + y - 2 * least)
 
 
-def _linked(close: DataFrame, docs: DataFrame, rounds: Rounds, size: int, threshold: int) -> DataFrame:
-    """Those of the (a, b) pairs whose sets are similar enough."""
-    close = rounds.written(close, "close-pairs")
-    needed = docs.sparkSession.sparkContext.broadcast(KeyFilter(close.select(F.col("a").alias("id")).union(close.select("b")).distinct(), "id"))
+def _full_sets(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """(id, grams) of the sets that have a key in common with another: 48 bits of each n-gram's hash."""
+    needed = docs.sparkSession.sparkContext.broadcast(KeyFilter(keys.select("id").distinct(), "id"))
 
     def make(found, counts, _):
-        ids = _set_ids(found, counts)
-        wanted, ends = np.flatnonzero(needed.value.may_have(ids)), np.cumsum(counts)
-        return {"id": ids[wanted], "grams": pa.array([found[ends[i] - counts[i]:ends[i]].tobytes() for i in wanted], pa.binary())}
+        ids, ends = _set_ids(found, counts), np.cumsum(counts)
+        wanted = np.flatnonzero(needed.value.may_have(ids))
+        short = np.ascontiguousarray((found >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6])
+        return {"id": ids[wanted], "grams": pa.array([short[ends[i] - counts[i]:ends[i]].tobytes() for i in wanted], pa.binary())}
+
+    return _mapped(docs, make, "id long, grams binary", size).groupBy("id").agg(F.first("grams").alias("grams"))
+
 
-    full = rounds.written(_mapped(docs, make, "id long, grams binary", size).groupBy("id").agg(F.first("grams").alias("grams")), "gram-sets")
+def _linked(close: DataFrame, full: DataFrame, rounds: Rounds, threshold: int) -> DataFrame:
+    """Those of the (a, b) pairs whose sets are similar enough; many a may have one b in common."""
+    close = rounds.written(close, "close-pairs")
+    leaders = _likely(full, close.select("b").distinct())
     both = close.join(full.select(F.col("id").alias("a"), F.col("grams").alias("left")), "a").join(
-        full.select(F.col("id").alias("b"), F.col("grams").alias("right")), "b")
+        leaders.select(F.col("id").alias("b"), F.col("grams").alias("right")), "b")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = (np.frombuffer(v.as_buffer(), "V6") for v in (x, y))
                 together = len(x) + len(y)
-                union = len(pd.unique(np.concatenate([x, y])))
+                union = len(pd.unique(_wide(np.concatenate([x, y]))))
                 keep.append(100 * (together - union) >= threshold * union)
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(keep, pa.bool_())) for c in ("a", "b")], ["a", "b"])
 
     return rounds.written(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "links")
 
 
+def _likely(full: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of a table whose id may be among the given ones: the others needn't travel."""
+    wanted = full.sparkSession.sparkContext.broadcast(KeyFilter(ids, "b"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.value.may_have(batch.column(0).to_numpy())))
+
+    return full.mapInArrow(run, full.schema)
+
+
+def _wide(short: np.ndarray) -> np.ndarray:
+    wide = np.zeros((len(short), 8), np.uint8)
+    wide[:, :6] = short.view(np.uint8).reshape(-1, 6)
+    return wide.view(np.uint64).reshape(-1)
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, threshold: int = 85) -> DataFrame:
     """One row per document: its key, n_shingles and component_id, the smallest key of its group."""
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -236,24 +259,28 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     described = lambda s: sets.select(F.col("id").alias(s), F.col("n").alias(f"n{s}"), F.col("sketch").alias(f"s{s}"))
     rounds, labels = Rounds(), None
     open_ = rounds.written(_shared_keys(source, size, threshold).withColumn("component", F.col("id")), "gram-keys")
+    full = rounds.written(_full_sets(source, open_, size), "gram-sets")
+    before = float("inf")
     for turn in range(LEADER_ROUNDS + 1):
         leader = F.min_by("id", F.xxhash64(F.lit(turn), "id"))
         groups = open_.groupBy("gram").agg(leader.alias("leader"), F.count("*").alias("rows"))
         cost = groups.agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("rows")).alias("pairs")).first()
         if not cost.rows:
             break
-        every = turn == LEADER_ROUNDS or turn and cost.pairs <= PAIRS_PER_ROW * cost.rows
+        every = turn == LEADER_ROUNDS or cost.rows > 0.8 * before or turn and cost.pairs <= PAIRS_PER_ROW * cost.rows
+        before = cost.rows  # once a round hardly helps, the sets that are left differ
         if every:  # few enough: all pairs across components
-            full = open_.join(described("a").withColumnRenamed("a", "id"), "id")
-            other = full.select("gram", F.col("id").alias("other"), F.col("na").alias("nb"), F.col("sa").alias("sb"), F.col("component").alias("theirs"))
-            close = full.join(other, "gram").where("id < other and component != theirs").where(_maybe("a", "b", threshold)).select(
+            members = open_.join(described("a").withColumnRenamed("a", "id"), "id")
+            other = members.select("gram", F.col("id").alias("other"), F.col("na").alias("nb"), F.col("sa").alias("sb"), F.col("component").alias("theirs"))
+            close = members.join(other, "gram").where("id < other and component != theirs").where(_maybe("a", "b", threshold)).select(
                 F.col("id").alias("a"), F.col("other").alias("b")).distinct()
-        else:  # a set is compared with one of the leaders that it may be linked to
+        else:  # a set is compared with the leader that it shares most keys with
             leaders = rounds.written(groups.select("gram", "leader"), "leaders")
-            pairs = open_.join(leaders, "gram").where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-            close = pairs.join(described("a"), "a").join(described("b"), "b").where(_maybe("a", "b", threshold)).groupBy("a").agg(
-                F.min_by("b", F.xxhash64(F.lit(turn), "b")).alias("b"))
-        labels = joined_components(labels, _linked(close, source, rounds, size, threshold))
+            shared = open_.join(leaders, "gram").where("id != leader").groupBy("id", "leader").count()
+            pairs = shared.groupBy(F.col("id").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
+            close = pairs.join(described("a"), "a").join(described("b"), "b").where(_maybe("a", "b", threshold)).select("a", "b")
+        found = _linked(close, full, rounds, threshold)
+        labels = joined_components(labels, found)
         if every:
             break
         named = open_.select("gram", "id").join(labels, F.col("id") == F.col("node"), "left").select(
