@@ -40,7 +40,7 @@ from churnwatch.llm.text_arrays import LOWER, list_column, mix, ngram_hashes, ru
 COMMON_BITS = 1 << 24
 #: Small sets are keyed by so many of their first n-grams at once.
 SUBSET = 3
-LEADER_ROUNDS = 4
+LEADER_ROUNDS = 6
 #: Once the pairs across components are at most so many for each row left, all of them are compared.
 PAIRS_PER_ROW = 8
 
@@ -260,15 +260,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rounds, labels = Rounds(), None
     open_ = rounds.written(_shared_keys(source, size, threshold).withColumn("component", F.col("id")), "gram-keys")
     full = rounds.written(_full_sets(source, open_, size), "gram-sets")
-    before = float("inf")
+    few = False
     for turn in range(LEADER_ROUNDS + 1):
         leader = F.min_by("id", F.xxhash64(F.lit(turn), "id"))
         groups = open_.groupBy("gram").agg(leader.alias("leader"), F.count("*").alias("rows"))
         cost = groups.agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("rows")).alias("pairs")).first()
         if not cost.rows:
             break
-        every = turn == LEADER_ROUNDS or cost.rows > 0.8 * before or turn and cost.pairs <= PAIRS_PER_ROW * cost.rows
-        before = cost.rows  # once a round hardly helps, the sets that are left differ
+        every = turn == LEADER_ROUNDS or few or turn and cost.pairs <= PAIRS_PER_ROW * cost.rows
         if every:  # few enough: all pairs across components
             members = open_.join(described("a").withColumnRenamed("a", "id"), "id")
             other = members.select("gram", F.col("id").alias("other"), F.col("na").alias("nb"), F.col("sa").alias("sb"), F.col("component").alias("theirs"))
@@ -280,6 +279,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             pairs = shared.groupBy(F.col("id").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
             close = pairs.join(described("a"), "a").join(described("b"), "b").where(_maybe("a", "b", threshold)).select("a", "b")
         found = _linked(close, full, rounds, threshold)
+        few = found.count() * 100 <= cost.rows  # once a round finds hardly any links, the sets that are left differ
         labels = joined_components(labels, found)
         if every:
             break
