@@ -296,15 +296,18 @@ def churn_training_run(spark: SparkSession, data_dir: str, snapshot=EXTRACT) ->
 def score_raw_with(model: PipelineModel, raw: DataFrame, version: str) -> DataFrame:
     """Apply a saved raw-to-prediction pipeline to the latest encodable records.
 
-    The pipeline does its own cleaning, so it receives the raw columns.
+    The pipeline does its own cleaning, so it receives the raw columns.  Records
+    without a tenure can't be scored and get a null probability.
     """
     from churnwatch.operators.records import latest_records
     from churnwatch.plans.features import encodable
 
     latest = latest_records(raw)
-    out = model.transform(latest.where(encodable(latest) & F.col("tenure").isNotNull()))
-    p = vector_to_array("probability")[1]
-    return out.select(ID, SNAPSHOT, p.alias("probability"), F.col("prediction"), F.lit(version).alias("model_version"))
+    latest = latest.where(encodable(latest))
+    out = model.transform(latest.where("tenure is not null"))
+    p, missing = vector_to_array("probability")[1], F.lit(None).cast("double")
+    return out.select(ID, SNAPSHOT, p.alias("probability"), "prediction").union(
+        latest.where("tenure is null").select(ID, SNAPSHOT, missing, missing)).withColumn("model_version", F.lit(version))
 
 
 def batch_score_raw(spark: SparkSession, data_dir: str, current=dt.date(2024, 12, 1)) -> DataFrame:
