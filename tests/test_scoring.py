@@ -71,15 +71,22 @@ def test_batch_score_raw_matches_the_saved_state(spark, sf001):
 
 
 def test_stream_score_drift_equals_batch(spark, sf001):
-    stream = S.stream_score_drift(spark, sf001)
+    from churnwatch.functions.timeparts import utc_date
+    from churnwatch.operators.psi import psi_by_key
+    from churnwatch.streaming.score_drift import stream_score_drift
+
+    stream = stream_score_drift(spark, sf001)
     log = spark.read.parquet(table_path(sf001, "score_requests"))
     first = log.groupBy("request_id").agg(
         F.min_by(F.struct("model_name", "body"), "received_at").alias("f"), F.min("received_at").alias("received_at")
     ).select("request_id", "f.model_name", "f.body", "received_at")
     results = S.scored(S.score_outcomes(first, S.serving_models(spark.read.parquet(table_path(sf001, "model_registry")))))
-    batch = S.daily_score_psi(results.where(F.col("model_name") == "churn_log_reg"))
+    current = utc_date("received_at") >= F.lit("2024-07-01").cast("date")
+    batch = psi_by_key(results.where(F.col("model_name") == "churn_log_reg").select(
+        F.lit("p").alias("key"), F.when(current, "current").otherwise("baseline").alias("side"),
+        F.when(current, utc_date("received_at")).alias("day"), F.col("probability").alias("value")), ["key"], groups=["day"])
     a = {r["day"]: (r["n"], r["psi"]) for r in stream.collect()}
-    b = {r["day"]: (r["n"], r["psi"]) for r in batch.collect()}
+    b = {r["day"]: (r["n_current"], r["psi"]) for r in batch.collect()}
     assert set(a) == set(b) and len(a) > 0
     for d in a:
         assert a[d][0] == b[d][0] and a[d][1] == pytest.approx(b[d][1], rel=1e-12)
