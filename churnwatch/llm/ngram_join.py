@@ -27,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,8 @@ SUBSET = 3
 LEADER_ROUNDS = 6
 #: Once the pairs across components are at most so many for each row left, all of them are compared.
 PAIRS_PER_ROW = 8
+#: A row of a key names so many keys of its set that come before.
+EARLIER = 8
 
 
 def ngram_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -262,20 +264,23 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     full = rounds.written(_full_sets(source, open_, size), "gram-sets")
     few = False
     for turn in range(LEADER_ROUNDS + 1):
-        leader = F.min_by("id", F.xxhash64(F.lit(turn), "id"))
+        leader = F.min_by(F.struct(F.col("id").alias("leader"), F.col("component").alias("theirs")), F.xxhash64(F.lit(turn), "id"))
         groups = open_.groupBy("gram").agg(leader.alias("leader"), F.count("*").alias("rows"))
         cost = groups.agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("rows")).alias("pairs")).first()
         if not cost.rows:
             break
         every = turn == LEADER_ROUNDS or few or turn and cost.pairs <= PAIRS_PER_ROW * cost.rows
         if every:  # few enough: all pairs across components
-            members = open_.join(described("a").withColumnRenamed("a", "id"), "id")
-            other = members.select("gram", F.col("id").alias("other"), F.col("na").alias("nb"), F.col("sa").alias("sb"), F.col("component").alias("theirs"))
-            close = members.join(other, "gram").where("id < other and component != theirs").where(_maybe("a", "b", threshold)).select(
-                F.col("id").alias("a"), F.col("other").alias("b")).distinct()
-        else:  # a set is compared with the leader that it shares most keys with
-            leaders = rounds.written(groups.select("gram", "leader"), "leaders")
-            shared = open_.join(leaders, "gram").where("id != leader").groupBy("id", "leader").count()
+            # two sets with dozens of keys in common meet at the first, and at others only if none of the few before is common too
+            before = Window.partitionBy("id").orderBy("gram").rowsBetween(-EARLIER, -1)
+            members = open_.withColumn("before", F.collect_list("gram").over(before)).join(described("a").withColumnRenamed("a", "id"), "id")
+            other = members.select("gram", F.col("id").alias("other"), F.col("na").alias("nb"), F.col("sa").alias("sb"),
+                                   F.col("component").alias("theirs"), F.col("before").alias("before_other"))
+            close = members.join(other, "gram").where("id < other and component != theirs and not arrays_overlap(before, before_other)").where(
+                _maybe("a", "b", threshold)).select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+        else:  # a set is compared with the leader of another component that it shares most keys with
+            leaders = rounds.written(groups.select("gram", "leader.*"), "leaders")
+            shared = open_.join(leaders, "gram").where("component != theirs").groupBy("id", "leader").count()
             pairs = shared.groupBy(F.col("id").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
             close = pairs.join(described("a"), "a").join(described("b"), "b").where(_maybe("a", "b", threshold)).select("a", "b")
         found = _linked(close, full, rounds, threshold)
