@@ -4,13 +4,14 @@ A page becomes a tree: its block elements, and as leaves the blocks of text betw
 part of the article or not.  Features of a node (tag, words of class, id and role, share of text in links, length)
 speak for one side, and potentials between parent and child say how far they agree.  Sum-product messages, first from
 the leaves up and then down again, give every text block its exact marginal probability; blocks above one half stay.
-Weights and potentials are learnt from the small labelled pages in ``EXAMPLES``.
+Weights and potentials are learnt from the small labelled pages in ``EXAMPLES`` and from pages made of ``BESIDE`` and ``ARTICLE``.
 
 Character references are decoded, white space inside a block becomes one space, and blocks are joined by one newline
-in page order.  Inline elements and ``br`` don't end a block.
+in page order.  Inline elements and ``br`` don't end a block.  White space is what HTML takes for it: no-break spaces stay.
+The labels of buttons are left out.
 
 Defined cases: null, empty and text-free pages give an empty text; unclosed or stray tags are repaired as far as the
-nesting of blocks needs it; rows are independent of one another; an empty table stays empty.
+nesting of blocks needs it; a tag that never ends takes the rest of the page, as in a browser; rows are independent of one another; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -30,15 +31,16 @@ from pyspark.sql import types as T
 HIDDEN = ("script", "style", "template", "noscript", "svg", "iframe", "object", "canvas", "textarea", "select", "title")
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split())
-#: Elements that end an open one of the named kinds when they start, up to an element that holds such lists.
+#: Elements that end an open one of the named kinds, the first found, when they start, up to an element that holds such lists.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
-HOLDERS = frozenset(("ul", "ol", "dl", "table"))
-_REST = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+HOLDERS = ("ul", "ol", "dl", "table")
+#: Attributes.  Nothing here or below is tried twice, so that broken pages take no longer than others.
+_REST = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+"
 #: A slash closes an svg at once, but no other of the hidden elements.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<svg(?=[\s/>])" + _REST + r"(?<=/)>|"
-    r"<(?P<hidden>" + "|".join(HIDDEN) + r")(?=[\s/>])(?:" + _REST + r">|[^>]*>).*?(?:</(?P=hidden)\s*>|$)|<[!?][^>]*>|"
-    r"<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>" + _REST + ")>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])" + _REST + r"(?<=/)>|"
+    r"<(?P<hidden>" + "|".join(HIDDEN) + r")(?=[\s/>])" + _REST + r"(?:>.*?(?:</(?P=hidden)\s*+>|\Z)|\Z)|<[!?][^>]*+(?:>|\Z)|"
+    r"<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>" + _REST + r")(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f\v]+")
 
@@ -74,6 +76,25 @@ EXAMPLES = [
     <div class="notice">The way in which we keep your data has changed, please read all about it before you go on with this page.</div>
     <form><p>Write down what you would like to read about, and we will send you a letter with all that we have found.</p></form></body>""",
 ]
+#: Words that name what stands beside an article, and the article itself, in classes and ids.
+BESIDE = """ad advert alert banner breadcrumb comment consent cookie discussion feedback footer login menu navigation newsletter notice
+pagination popular privacy promo recommended related reply respond response share sidebar signup social sponsored subscribe survey toolbar
+trending widget""".split()
+ARTICLE = "article body content entry main post story text".split()
+
+
+def _named_pages() -> Iterator[str]:
+    """Labelled pages whose parts hold the same texts, lists and links, so that only names and tags tell them apart."""
+    long = "It was a long way from there to the next town, and when they came to it, the gates had been closed for the night."
+    for i, word in enumerate(BESIDE):
+        name, tag, some = ARTICLE[i % len(ARTICLE)], ("div", "section")[i % 2], long[:2 + 3 * i]
+        part = (f'{tag} class="{name}"', tag, "article", "main")[i // 2 % 4]
+        inner = (f"<p>@{long}", f"<h3>@{some}</h3><p>@{long}<p><a href=1>@{some}</a><p>@Yes.<ul><li>@{some}<li>@a</ul>", f"<p>@{some}<p>@{long}")[i % 3]
+        kept, left = inner.replace("@", "+"), inner.replace("@", "")
+        yield f"""<body><nav><ul><li><a href=1>{long[:1 + i]}</a><li><a href=2>{some}</a></ul></nav><header>{left}</header>
+            <{part}>{kept}</{part.split()[0]}><{tag} class="{word}">{left}</{tag}><{tag} id="{word}">{some}</{tag}>
+            <aside>{left}</aside><footer>{some}</footer></body>"""
+        yield f"""<body><{part}>{kept}<{tag} class="{word}">{left}</{tag}>{kept}</{part.split()[0]}></body>"""
 
 
 class Page:
@@ -82,6 +103,8 @@ class Page:
     def __init__(self, source: str):
         self.parents, self.features, self.texts = [-1], [("page",)], {}
         self._open: list[tuple[str, int]] = [("", 0)]
+        self._places: dict[str, list[int]] = defaultdict(list)  # where in _open each tag stands
+        self._button = False
         self._parts: list[str] = []
         self._linked, self._links = 0, 0
         at = 0
@@ -95,7 +118,7 @@ class Page:
         self._flush()
 
     def _text(self, text: str) -> None:
-        if text:
+        if text and not self._button:
             self._parts.append(text)
             self._linked += len(text) * (self._links > 0)
 
@@ -106,30 +129,34 @@ class Page:
             self._parts.append(" ")
         if tag == "head":
             self._flush()
+        if tag == "button":
+            self._button = not ends
+            self._parts.append(" ")
         if tag not in BLOCKS:
             return
         self._flush()
-        self._links = 0
+        self._links, self._button = 0, False
         if ends:
-            if any(t == tag for t, _ in self._open):
-                while self._open.pop()[0] != tag:
-                    pass
+            if self._places[tag]:
+                self._close(self._places[tag][-1])
             return
         if self._open[-1][0] == "p":
-            self._open.pop()
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] in CLOSES.get(tag, ()):
-                if self._open[i][0] != "td" or tag != "tr" or self._open[i - 1][0] != "tr":
-                    del self._open[i:]
-                else:
-                    del self._open[i - 1:]
-                break
-            if self._open[i][0] in HOLDERS:
-                break
-        names = {w for m in _NAMES.finditer(rest) for w in re.findall("[a-z]+", m[1].lower())} if rest else ()
-        self._open.append((tag, self._node(("<" + tag, *sorted("." + w for w in names)))))
-        if tag == "hr":
-            self._open.pop()
+            self._close(len(self._open) - 1)
+        if tag in CLOSES:
+            holder = max((self._places[t][-1] for t in HOLDERS if self._places[t]), default=0)
+            for t in CLOSES[tag]:
+                if self._places[t] and self._places[t][-1] > holder:
+                    self._close(self._places[t][-1])
+                    break
+        names = {w.removesuffix("s") for m in _NAMES.finditer(rest) for w in re.findall("[a-z]+", m[1].lower())} if rest else ()
+        node = self._node(("<" + tag, *sorted("." + w for w in names)))
+        if tag != "hr":
+            self._places[tag].append(len(self._open))
+            self._open.append((tag, node))
+
+    def _close(self, place: int) -> None:
+        while len(self._open) > place:
+            self._places[self._open.pop()[0]].pop()
 
     def _node(self, features: tuple[str, ...]) -> int:
         self.parents.append(self._open[-1][1])
@@ -141,7 +168,7 @@ class Page:
         text = _SPACES.sub(" ", html.unescape(raw)).strip(" ")
         if text:
             share = "linked" if 2 * self._linked > len(raw) else "free"
-            self.texts[self._node(("text", share, f"{share}{min(len(text).bit_length(), 8)}"))] = text
+            self.texts[self._node(("text", share, f"{share}{min(max(len(text).bit_length(), 5), 8)}"))] = text
         self._parts, self._linked = [], 0
 
 
@@ -169,10 +196,10 @@ def marginals(parents: list[int], unary: list[float], agree: list[list[float]])
 
 
 @lru_cache(1)
-def train(rounds: int = 400, rate: float = 0.2, decay: float = 0.003) -> tuple[dict[str, float], list[list[float]]]:
-    """Feature weights and potentials that make the labels of EXAMPLES likely."""
+def train(rounds: int = 200, rate: float = 0.6, decay: float = 0.001) -> tuple[dict[str, float], list[list[float]]]:
+    """Feature weights and potentials that make the labels of the example pages likely."""
     pages = []
-    for source in EXAMPLES:
+    for source in (*EXAMPLES, *_named_pages()):
         page = Page(source)
         good, every = [0] * len(page.parents), [0] * len(page.parents)
         for i, text in page.texts.items():

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -265,6 +266,28 @@ def test_hidden_elements_end_where_they_should(page):
     assert html_text.main_text(page, *html_text.train()) == "First one.\nSecond one."
 
 
+LONG = "The council met on Tuesday evening and spoke for three hours about the new bridge, which has cost far more than planned."
+
+
+@pytest.mark.parametrize("page, text", [  # made-up pages in layouts that the model wasn't trained on
+    (f'<div class="story-body"><p>{LONG}</p><p>Fine.</p></div><div class="reader-comments"><p>I think {LONG}</p><p>No.</p></div>', f"{LONG}\nFine."),
+    (f'<article><p>{LONG}</p><div class="subscribe-box"><p>Our best stories, each morning.</p></div><p>End.</p></article>', f"{LONG}\nEnd."),
+    (f'<article><p>{LONG}</p><button class=more>Read more of this</button><p>End.</p></article>', f"{LONG}\nEnd."),
+    (f'<article><p>{LONG}</p><p><a href="x">The full report can be read here</a></p></article>', f"{LONG}\nThe full report can be read here"),
+    (f'<div id="wrap"><h1>Big</h1><p>{LONG}</p></div><div id="respond"><h3>Leave a reply</h3><p>{LONG}</p></div>', f"Big\n{LONG}"),
+    ("<article><table><tr><td>a<td>b<tr><td>c</table></article>", "a\nb\nc")])
+def test_page_text_in_other_layouts(page, text):
+    assert html_text.main_text(f"<body>{page}</body>", *html_text.train()) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<ul><li></div>", '<a x="', "<script ", "<!", "<svg x>", "<", "<li></li><div>"])
+def test_broken_pages_take_no_longer_than_others(piece):
+    """A megabyte of tags that never end or are never closed; with time that grows with its square, it would take hours."""
+    model, begin = html_text.train(), time.monotonic()
+    html_text.main_text(piece * (1_000_000 // len(piece)), *model)
+    assert time.monotonic() - begin < 30
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     import corpus_pipeline
 
