@@ -44,7 +44,7 @@ LEADER_ROUNDS = 6
 #: Once the pairs across components are at most so many for each row left, all of them are compared.
 PAIRS_PER_ROW = 8
 #: A row of a key names so many keys of its set that come before.
-EARLIER = 8
+EARLIER = 4
 
 
 def ngram_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -273,11 +273,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         if every:  # few enough: all pairs across components
             # two sets with dozens of keys in common meet at the first, and at others only if none of the few before is common too
             before = Window.partitionBy("id").orderBy("gram").rowsBetween(-EARLIER, -1)
-            members = open_.withColumn("before", F.collect_list("gram").over(before)).join(described("a").withColumnRenamed("a", "id"), "id")
-            other = members.select("gram", F.col("id").alias("other"), F.col("na").alias("nb"), F.col("sa").alias("sb"),
-                                   F.col("component").alias("theirs"), F.col("before").alias("before_other"))
-            close = members.join(other, "gram").where("id < other and component != theirs and not arrays_overlap(before, before_other)").where(
-                _maybe("a", "b", threshold)).select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+            members = open_.withColumn("before", F.collect_list("gram").over(before)).join(described("id"), "id")
+            # both sides are one and the same table, so that it is shuffled once
+            met = members.alias("a").join(members.alias("b"), "gram").select(*(
+                F.col(f"{side}.{old}").alias(new + side) for side in "ab"
+                for old, new in (("id", ""), ("nid", "n"), ("sid", "s"), ("component", "component_"), ("before", "before_"))))
+            close = met.where("a < b and component_a != component_b and not arrays_overlap(before_a, before_b)").where(
+                _maybe("a", "b", threshold)).select("a", "b").distinct()
         else:  # a set is compared with the leader of another component that it shares most keys with
             leaders = rounds.written(groups.select("gram", "leader.*"), "leaders")
             shared = open_.join(leaders, "gram").where("component != theirs").groupBy("id", "leader").count()
