@@ -139,7 +139,7 @@ def _common(docs: DataFrame, size: int, threshold: int) -> tuple[np.ndarray, flo
 
 
 def _shared_keys(docs: DataFrame, size: int, threshold: int) -> DataFrame:
-    """(gram, id) rows of grams that several sets have: linked sets that aren't equal share one.
+    """(gram, id, rare) rows of grams that several sets have: linked sets that aren't equal share one.  ``rare`` is the set's share of rare n-grams.
 
     Most grams belong to one set.  Which don't is found first; a bit table then stops nearly all others at their source.
     """
@@ -168,9 +168,11 @@ def _shared_keys(docs: DataFrame, size: int, threshold: int) -> DataFrame:
             chosen = np.sort(sets[begins[own][:, None, None] + picks], 2)
             grams.append(ngram_hashes(chosen.reshape(-1), SUBSET)[::SUBSET])
             owners.append(np.repeat(own, len(picks)))
-        return {"gram": np.concatenate(grams).view(np.int64), "id": ids[np.concatenate(owners)]}
+        owners = np.concatenate(owners)
+        rare = 1 - np.bincount(text, common, len(counts)) / np.maximum(counts, 1)
+        return {"gram": np.concatenate(grams).view(np.int64), "id": ids[owners], "rare": rare[owners].astype(np.float32)}
 
-    several = written(_mapped(docs, keys, "gram long, id long", size).groupBy("gram").agg(
+    several = written(_mapped(docs, keys, "gram long, id long, rare float", size).groupBy("gram").agg(
         F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("gram"), "shared-grams")
     wanted = docs.sparkSession.sparkContext.broadcast(KeyFilter(several, "gram"))
 
@@ -179,7 +181,7 @@ def _shared_keys(docs: DataFrame, size: int, threshold: int) -> DataFrame:
         take = wanted.value.may_have(found["gram"])
         return {name: column[take] for name, column in found.items()}
 
-    return _mapped(docs, shared_keys, "gram long, id long", size).join(several, "gram").distinct()
+    return _mapped(docs, shared_keys, "gram long, id long, rare float", size).join(several, "gram").distinct()
 
 
 def _differ(a: str, b: str) -> Column:
@@ -198,7 +200,7 @@ def _maybe(a: str, b: str, threshold: int) -> Column:
 
 
 def _full_sets(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-    """(id, grams) of the sets that have a key in common with another: 48 bits of each n-gram's hash."""
+    """(id, grams) of the sets that have a key in common with another: 48 bits of each n-gram's hash.  Equal texts have a row each."""
     needed = docs.sparkSession.sparkContext.broadcast(KeyFilter(keys.select("id").distinct(), "id"))
 
     def make(found, counts, _):
@@ -207,15 +209,13 @@ def _full_sets(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
         short = np.ascontiguousarray((found >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6])
         return {"id": ids[wanted], "grams": pa.array([short[ends[i] - counts[i]:ends[i]].tobytes() for i in wanted], pa.binary())}
 
-    return _mapped(docs, make, "id long, grams binary", size).groupBy("id").agg(F.first("grams").alias("grams"))
+    return _mapped(docs, make, "id long, grams binary", size)
 
 
 def _linked(close: DataFrame, full: DataFrame, rounds: Rounds, threshold: int) -> DataFrame:
     """Those of the (a, b) pairs whose sets are similar enough; many a may have one b in common."""
     close = rounds.written(close, "close-pairs")
-    leaders = _likely(full, close.select("b").distinct())
-    both = close.join(full.select(F.col("id").alias("a"), F.col("grams").alias("left")), "a").join(
-        leaders.select(F.col("id").alias("b"), F.col("grams").alias("right")), "b")
+    both = close.join(_likely(full, close, "a", "left"), "a").join(_likely(full, close, "b", "right"), "b")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,15 +230,15 @@ def _linked(close: DataFrame, full: DataFrame, rounds: Rounds, threshold: int) -
     return rounds.written(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "links")
 
 
-def _likely(full: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of a table whose id may be among the given ones: the others needn't travel."""
-    wanted = full.sparkSession.sparkContext.broadcast(KeyFilter(ids, "b"))
+def _likely(full: DataFrame, close: DataFrame, side: str, grams: str) -> DataFrame:
+    """One row for each set that may be on this side of the pairs: the others needn't travel."""
+    wanted = full.sparkSession.sparkContext.broadcast(KeyFilter(close.select(side).distinct(), side))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(wanted.value.may_have(batch.column(0).to_numpy())))
 
-    return full.mapInArrow(run, full.schema)
+    return full.mapInArrow(run, full.schema).groupBy(F.col("id").alias(side)).agg(F.first("grams").alias(grams))
 
 
 def _wide(short: np.ndarray) -> np.ndarray:
@@ -264,7 +264,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     full = rounds.written(_full_sets(source, open_, size), "gram-sets")
     few = False
     for turn in range(LEADER_ROUNDS + 1):
-        leader = F.min_by(F.struct(F.col("id").alias("leader"), F.col("component").alias("theirs")), F.xxhash64(F.lit(turn), "id"))
+        # variants of one text differ least from the one with the fewest n-grams of its own; later rounds draw others, such ones rather
+        draw = F.pmod(F.xxhash64(F.lit(turn), "id"), F.lit(1 << 20)) + 1 if turn else F.lit(1)
+        leader = F.min_by(F.struct(F.col("id").alias("leader"), F.col("component").alias("theirs")), F.struct((F.col("rare") + 0.01) * draw, "id"))
         groups = open_.groupBy("gram").agg(leader.alias("leader"), F.count("*").alias("rows"))
         cost = groups.agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("rows")).alias("pairs")).first()
         if not cost.rows:
@@ -290,8 +292,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         labels = joined_components(labels, found)
         if every:
             break
-        named = open_.select("gram", "id").join(labels, F.col("id") == F.col("node"), "left").select(
-            "gram", "id", F.coalesce("component", "id").alias("component"))
+        named = open_.select("gram", "id", "rare").join(labels, F.col("id") == F.col("node"), "left").select(
+            "gram", "id", "rare", F.coalesce("component", "id").alias("component"))
         named = rounds.written(named, "gram-components")
         mixed = named.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
         open_ = rounds.written(named.join(mixed, "gram"), "gram-keys")

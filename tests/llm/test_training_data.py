@@ -123,6 +123,23 @@ def test_similar_texts_with_a_crowded_key(spark, rounds, pairs, monkeypatch):
     assert len(set(group)) < len(group) and rows(ngram_join.similar_documents(table), "doc_id", "component_id") == {i: (g,) for i, g in enumerate(group)}
 
 
+def test_variants_of_one_text_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Each variant is linked with the original, and with some of the others: the original is enough to join them."""
+    monkeypatch.setattr(ngram_join, "LEADER_ROUNDS", 1)
+    compare, compared = ngram_join._linked, []
+    monkeypatch.setattr(ngram_join, "_linked", lambda close, *rest: compared.append(close.count()) or compare(close, *rest))
+    rng, original = np.random.default_rng(4), [f"w{i}" for i in range(200)]
+    texts = [original]
+    for i in range(300):
+        text = list(original)
+        for place in rng.choice(200, 1 + i % 3, replace=False):
+            text[place] = f"v{i}x{place}"
+        texts.append(text)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    assert set(rows(ngram_join.similar_documents(table), "doc_id", "component_id").values()) == {(0,)}
+    assert sum(compared) <= 2 * len(texts)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30)], "a long, b long")
     assert rows(components(links), "node", "component") == {**{i: (0,) for i in range(21)}, 30: (30,), 40: (30,)}
