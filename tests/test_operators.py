@@ -119,6 +119,12 @@ def test_curve_areas_match_brute_force_per_group(spark):
         assert abs(r["auc_roc"] - got[r["g"]]) < 0.002
 
 
+def test_tasks_of_a_curve_grow_with_its_partitions(spark):
+    df = spark.range(6000).select((F.col("id") % 3).cast("int").alias("g"), (F.col("id") / 7).alias("score"), (F.col("id") % 2).cast("double").alias("label"))
+    points = curves.curve_points(df, ["g"], partitions=60)
+    assert max(r["count"] for r in points.where("tp + fp > 0").groupBy(F.spark_partition_id()).count().collect()) <= 600
+
+
 PSI_CASES = [
     ([0, 1, 2, 3], [0, 1, 2, 3], 2, 0.0, 0.0),
     ([0, 1, 2, 3], [0, 1, 1, 3], 2, 0.274653, 0.274653),
