@@ -13,11 +13,11 @@ MOST_BITS = 1 << 27
 class KeyFilter:
     """Says of 64-bit keys whether they may be among those of a column; those that are always may.
 
-    It takes eight bits for each key, so one in eight others passes at most while the table still grows.
+    It takes ``bits`` for each key, so one in so many others passes at most while the table still grows.
     """
 
-    def __init__(self, rows: DataFrame, column: str) -> None:
-        self.size = min(MOST_BITS, 1 << max(16, (8 * rows.count()).bit_length()))
+    def __init__(self, rows: DataFrame, column: str, bits: int = 8) -> None:
+        self.size = min(MOST_BITS, 1 << max(16, (bits * rows.count()).bit_length()))
         place = F.pmod(column, F.lit(self.size))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
         found = rows.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()

@@ -45,6 +45,10 @@ LEADER_ROUNDS = 6
 PAIRS_PER_ROW = 8
 #: A row of a key names so many keys of its set that come before.
 EARLIER = 4
+#: Sets send their sketches to keys that more sets than this have in common.
+CROWDED = 32
+#: Texts are looked at in slices of so many bytes: hashes take many times the room of their text.
+SLICE = 1 << 18
 
 
 def ngram_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,9 +88,9 @@ def _set_ids(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _sketches(sets: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """Parity sketches: bit i tells whether an odd number of hashes leave the rest i.
 
-    Each has 2 to 4 bits for every n-gram, and a power of two, so that a longer one can be folded onto a shorter one.
+    Each has 1 to 2 bits for every n-gram, and a power of two, so that a longer one can be folded onto a shorter one.
     """
-    size = np.int64(1) << np.maximum(9, np.ceil(np.log2(np.maximum(2 * counts, 1)))).astype(np.int64)
+    size = np.int64(1) << np.maximum(7, np.ceil(np.log2(np.maximum(counts, 1)))).astype(np.int64)
     begin = np.cumsum(size) - size
     place = np.repeat(begin, counts) + (sets & np.repeat(size - 1, counts).astype(np.uint64)).astype(np.int64)
     bits = np.bincount(place, minlength=int(size.sum())) & 1
@@ -97,7 +101,7 @@ def _mapped(docs: DataFrame, make, schema: str | T.StructType, size: int) -> Dat
     """Rows that ``make`` gives for the sets of a slice of texts; ``docs`` has (key, text)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, bounds in slices(batch.column(1)):
+            for first, last, data, bounds in slices(batch.column(1), SLICE):
                 columns = make(*ngram_sets(data, bounds, size), batch.column(0).slice(first, last - first))
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], list(columns))
 
@@ -199,9 +203,36 @@ def _maybe(a: str, b: str, threshold: int) -> Column:
     return (F.least(x, y) * 100 >= F.greatest(x, y) * threshold) & (_differ(f"s{a}", f"s{b}") <= x + y - 2 * least)
 
 
-def _full_sets(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-    """(id, grams) of the sets that have a key in common with another: 48 bits of each n-gram's hash.  Equal texts have a row each."""
-    needed = docs.sparkSession.sparkContext.broadcast(KeyFilter(keys.select("id").distinct(), "id"))
+def _described(sets: DataFrame, side: str) -> DataFrame:
+    return sets.select(F.col("id").alias(side), F.col("n").alias(f"n{side}"), F.col("sketch").alias(f"s{side}"))
+
+
+def _members(keys: DataFrame, sets: DataFrame) -> DataFrame:
+    """What each set shows the others at its keys.
+
+    A sketch is larger than all the rest of a row, so it goes only to crowded keys, where it saves writing most of the pairs.
+    """
+    before = Window.partitionBy("id").orderBy("gram").rowsBetween(-EARLIER, -1)
+    return keys.withColumn("before", F.collect_list("gram").over(before)).join(sets, "id").select(
+        "gram", "id", "component", "before", "n", F.when(F.col("crowded"), F.col("sketch")).alias("s"))
+
+
+def _all_pairs(keys: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that have a key in common and may be linked."""
+    members = _members(keys, sets)
+    # both sides are one and the same table, so that it is shuffled once
+    met = members.alias("a").join(members.alias("b"), "gram").select(*(
+        F.col(f"{side}.{old}").alias(new + side) for side in "ab"
+        for old, new in (("id", ""), ("n", "n"), ("s", "s"), ("component", "component_"), ("before", "before_"))))
+    # two sets with dozens of keys in common meet at the first, and at others only if none of the few before is common too
+    met = met.where("a < b and component_a != component_b and not arrays_overlap(before_a, before_b)")
+    pairs = met.where(F.coalesce(_maybe("a", "b", threshold), F.lit(True))).select("a", "b").distinct()  # null without sketches
+    return pairs.join(_described(sets, "a"), "a").join(_described(sets, "b"), "b").where(_maybe("a", "b", threshold)).select("a", "b")
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(id, grams) of these sets and a few others: 48 bits of each n-gram's hash.  Equal texts have a row each."""
+    needed = docs.sparkSession.sparkContext.broadcast(KeyFilter(ids, "id", bits=64))  # a set takes kilobytes
 
     def make(found, counts, _):
         ids, ends = _set_ids(found, counts), np.cumsum(counts)
@@ -212,10 +243,13 @@ def _full_sets(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     return _mapped(docs, make, "id long, grams binary", size)
 
 
-def _linked(close: DataFrame, full: DataFrame, rounds: Rounds, threshold: int) -> DataFrame:
+def _linked(close: DataFrame, docs: DataFrame, rounds: Rounds, size: int, threshold: int) -> DataFrame:
     """Those of the (a, b) pairs whose sets are similar enough; many a may have one b in common."""
     close = rounds.written(close, "close-pairs")
-    both = close.join(_likely(full, close, "a", "left"), "a").join(_likely(full, close, "b", "right"), "b")
+    ids = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
+    full = rounds.written(_full_sets(docs, ids, size), "gram-sets").groupBy("id").agg(F.first("grams").alias("grams"))
+    side = lambda name, grams: full.select(F.col("id").alias(name), F.col("grams").alias(grams))
+    both = close.join(side("a", "left"), "a").join(side("b", "right"), "b")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,17 +264,6 @@ def _linked(close: DataFrame, full: DataFrame, rounds: Rounds, threshold: int) -
     return rounds.written(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "links")
 
 
-def _likely(full: DataFrame, close: DataFrame, side: str, grams: str) -> DataFrame:
-    """One row for each set that may be on this side of the pairs: the others needn't travel."""
-    wanted = full.sparkSession.sparkContext.broadcast(KeyFilter(close.select(side).distinct(), side))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(wanted.value.may_have(batch.column(0).to_numpy())))
-
-    return full.mapInArrow(run, full.schema).groupBy(F.col("id").alias(side)).agg(F.first("grams").alias(grams))
-
-
 def _wide(short: np.ndarray) -> np.ndarray:
     wide = np.zeros((len(short), 8), np.uint8)
     wide[:, :6] = short.view(np.uint8).reshape(-1, 6)
@@ -258,10 +281,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                            T.StructField("id", T.LongType()), T.StructField("sketch", T.ArrayType(T.LongType()))])
     rows = written(_mapped(source, describe, fields, size), "gram-documents")
     sets = written(rows.where("n > 0").groupBy("id").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), "gram-documents")
-    described = lambda s: sets.select(F.col("id").alias(s), F.col("n").alias(f"n{s}"), F.col("sketch").alias(f"s{s}"))
     rounds, labels = Rounds(), None
-    open_ = rounds.written(_shared_keys(source, size, threshold).withColumn("component", F.col("id")), "gram-keys")
-    full = rounds.written(_full_sets(source, open_, size), "gram-sets")
+    open_ = rounds.written(_shared_keys(source, size, threshold).select("*", F.col("id").alias("component"), F.lit(True).alias("crowded")), "gram-keys")
     few = False
     for turn in range(LEADER_ROUNDS + 1):
         # variants of one text differ least from the one with the fewest n-grams of its own; later rounds draw others, such ones rather
@@ -273,21 +294,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             break
         every = turn == LEADER_ROUNDS or few or turn and cost.pairs <= PAIRS_PER_ROW * cost.rows
         if every:  # few enough: all pairs across components
-            # two sets with dozens of keys in common meet at the first, and at others only if none of the few before is common too
-            before = Window.partitionBy("id").orderBy("gram").rowsBetween(-EARLIER, -1)
-            members = open_.withColumn("before", F.collect_list("gram").over(before)).join(described("id"), "id")
-            # both sides are one and the same table, so that it is shuffled once
-            met = members.alias("a").join(members.alias("b"), "gram").select(*(
-                F.col(f"{side}.{old}").alias(new + side) for side in "ab"
-                for old, new in (("id", ""), ("nid", "n"), ("sid", "s"), ("component", "component_"), ("before", "before_"))))
-            close = met.where("a < b and component_a != component_b and not arrays_overlap(before_a, before_b)").where(
-                _maybe("a", "b", threshold)).select("a", "b").distinct()
+            close = _all_pairs(open_, sets, threshold)
         else:  # a set is compared with the leader of another component that it shares most keys with
             leaders = rounds.written(groups.select("gram", "leader.*"), "leaders")
             shared = open_.join(leaders, "gram").where("component != theirs").groupBy("id", "leader").count()
             pairs = shared.groupBy(F.col("id").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
-            close = pairs.join(described("a"), "a").join(described("b"), "b").where(_maybe("a", "b", threshold)).select("a", "b")
-        found = _linked(close, full, rounds, threshold)
+            close = pairs.join(_described(sets, "a"), "a").join(_described(sets, "b"), "b").where(_maybe("a", "b", threshold)).select("a", "b")
+        found = _linked(close, source, rounds, size, threshold)
         few = found.count() * 100 <= cost.rows  # once a round finds hardly any links, the sets that are left differ
         labels = joined_components(labels, found)
         if every:
@@ -295,7 +308,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         named = open_.select("gram", "id", "rare").join(labels, F.col("id") == F.col("node"), "left").select(
             "gram", "id", "rare", F.coalesce("component", "id").alias("component"))
         named = rounds.written(named, "gram-components")
-        mixed = named.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
+        mixed = named.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows")).where(
+            "low < high").select("gram", (F.col("rows") > CROWDED).alias("crowded"))
         open_ = rounds.written(named.join(mixed, "gram"), "gram-keys")
     rounds.drop(docs.sparkSession, "gram-keys", "gram-components", "leaders", "close-pairs", "gram-sets", "links")
     group = F.col("id")

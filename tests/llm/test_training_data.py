@@ -7,12 +7,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from churnwatch.llm import (bpe, exact_dedup, html_text, huffman, mixing, ngram_join, personal_data, quality, repeated_passages,
                             token_files, vector_search)
 from churnwatch.llm.components import components
+from churnwatch.llm.text_arrays import slices
 
 RNG = np.random.default_rng(5)
 WORDS = ["one", "Two", "trois", "vier,", "fünf.", "seis", "siete", "8"]
@@ -140,6 +142,25 @@ def test_variants_of_one_text_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) <= 2 * len(texts)
 
 
+def test_only_crowded_keys_get_sketches(spark):
+    """A sketch with every key of a set would be most of what is shuffled."""
+    keys = spark.createDataFrame([(1, 5, 5, False), (1, 6, 6, False), (2, 5, 5, True), (2, 6, 6, True), (2, 7, 6, True)],
+                                 "gram long, id long, component long, crowded boolean")
+    sets = spark.createDataFrame([(i, 100, [i, i]) for i in (5, 6, 7)], "id long, n long, sketch array<long>")
+    sent = {(r.gram, r.id): r.s for r in ngram_join._members(keys, sets).collect()}
+    assert sent == {(1, 5): None, (1, 6): None, (2, 5): [5, 5], (2, 6): [6, 6], (2, 7): [7, 7]}
+    pairs = {(r.a, r.b) for r in ngram_join._all_pairs(keys, sets, 85).collect()}
+    assert pairs == {(5, 6), (5, 7)}  # 6 and 7 are in one component already
+
+
+def test_sets_without_a_close_pair_stay_where_they_are(spark):
+    texts = [f"a{i} b{i} c{i} d{i} e{i}" for i in range(25000)]
+    ids = np.concatenate([ngram_join._set_ids(*ngram_join.ngram_sets(data, bounds, 4)) for _, _, data, bounds in slices(pa.array(texts))]).tolist()
+    docs, close = spark.createDataFrame(list(enumerate(texts)), "key long, text string"), spark.createDataFrame([(i,) for i in ids[:5000]], "id long")
+    sent = {r.id for r in ngram_join._full_sets(docs, close, 4).select("id").collect()}
+    assert sent >= set(ids[:5000]) and len(sent) <= 5000 + 20000 // 50
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30)], "a long, b long")
     assert rows(components(links), "node", "component") == {**{i: (0,) for i in range(21)}, 30: (30,), 40: (30,)}
