@@ -36,6 +36,8 @@ from churnwatch.llm.text_arrays import least_places, list_column, runs, slices,
 
 #: Anchors with more runs have their windows counted by hash, all over the cluster.  The windows of so many take about 150 MB in a task.
 CROWDED = 20_000
+#: In small tables fewer are enough, if they are a tenth of all runs: one task would do most of the work.
+CROWDED_LEAST = 1000
 #: Up to so many repeated hashes are sent to all tasks, which then look them up themselves; more are joined.
 LOOKUP = 1 << 20
 
@@ -146,7 +148,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     counted = source.select("text").mapInArrow(anchors, "anchor long, stretch long").groupBy("anchor").agg(
         F.count("*").alias("runs"), F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("runs > 1")
     counted = written(counted.select("anchor", "runs", (F.col("low") != F.col("high")).alias("differ")), "anchors")
-    crowds = KeyFilter(counted.where("differ").where(F.col("runs") > CROWDED), "anchor")
+    crowd = min(CROWDED, max(CROWDED_LEAST, (counted.agg(F.sum("runs")).first()[0] or 0) // 10))
+    crowds = KeyFilter(counted.where("differ").where(F.col("runs") > crowd), "anchor")
     shared = docs.sparkSession.sparkContext.broadcast((KeyFilter(counted, "anchor"), KeyFilter(counted.where("differ"), "anchor"), crowds))
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
