Parse each request body once per pass in score_drift

Symptom: score_drift spent nearly all its time parsing JSON: 1884 JVM CPU seconds per input GB over 0.06 GB.
Evidence: The optimized plan held 24 calls of from_json per pass. Spark moved the filter on valid bodies, and the one that explode implies, below the parse and repeated the parse in them.
Fix: Explode the vectors with an outer explode and drop the empty rows after it, so no filter on the parsed body can move below the parse.
Effect: at 1 GB of input CPU 2135 -> 438 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 53 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11182 -> 1163 s, shuffle 7.35 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1983 -> 429 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -148,10 +148,14 @@ def ingest_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_
 
 
 def scored_vectors(requests: DataFrame, model: R.ServingModel) -> DataFrame:
-    """Probabilities of every vector of the valid requests for one model."""
+    """Probabilities of every vector of the valid requests for one model.
+
+    Only valid bodies have vectors.  They are picked after an outer explode: Spark moves a filter on the checked body, also
+    the one that an inner explode implies, below the parse and parses each body again for every mention of it.
+    """
     mine = requests.where(F.col("model_name") == F.lit(model.name))
-    valid = Q.check_bodies(mine, F.lit(model.width)).where(F.col("_error").isNull())
-    vec = valid.select("request_id", "received_at", F.explode("_vectors").alias("x"))
+    checked = Q.check_bodies(mine, F.lit(model.width))
+    vec = checked.select("request_id", "received_at", F.explode_outer("_vectors").alias("x")).where(F.col("x").isNotNull())
     return vec.withColumn("p", sigmoid(model.margin("x")))
 
 

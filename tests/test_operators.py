@@ -310,3 +310,16 @@ def test_white_space_around_numbers(spark):
     df = spark.createDataFrame([("\t12.5",), ("12.5\n",), (" 12.5 ",), ("\t\n",)], "t string")
     assert [r[0] for r in df.select(parse_number("t")).collect()] == [12.5, 12.5, 12.5, None]
     assert [r[0] for r in df.select(is_blank("t")).collect()] == [False, False, False, True]
+
+
+def test_only_valid_vectors_of_the_model_are_scored(spark):
+    from churnwatch.plans.serving import scored_vectors
+
+    # made-up request bodies for the test
+    rows = [(1, "m", '{"features": [[0], [1]]}'), (1, "m", '{"features": [[2]]}'), (2, "m", None), (3, "m", '{"features": []}'),
+            (4, "m", '{"features": [[1], null]}'), (5, "m", '{"features": [[1, 2]]}'), (6, "M", '{"features": [[1]]}'),
+            (7, None, '{"features": [[1]]}'), (None, "m", '{"features": [[3]]}'), (8, "m", "")]
+    df = spark.createDataFrame(rows, "request_id bigint, model_name string, body string").withColumn("received_at", F.lit(None).cast("timestamp"))
+    got = scored_vectors(df, R.ServingModel("m", "1", 0.0, (1.0,))).collect()
+    assert sorted((r["request_id"] or 0, r["x"]) for r in got) == [(0, [3.0]), (1, [0.0]), (1, [1.0]), (1, [2.0])]
+    assert all(r["p"] == pytest.approx(1 / (1 + math.exp(-r["x"][0]))) for r in got)

@@ -71,3 +71,10 @@ def test_calendar_reports_ignore_the_session_time_zone(spark, sf001, query):
 def test_reports_read_only_their_columns(spark, sf001, query, unread):
     scans = [line for line in _plan(query(spark, sf001)).splitlines() if "FileScan parquet" in line]
     assert scans and not any(f"{c}:" in s.split("ReadSchema: ")[1] for s in scans for c in unread)
+
+
+def test_scoring_parses_each_body_in_one_step(spark, sf001):
+    m = model.production_model(spark, sf001)
+    scored = serving.scored_vectors(serving.first_receipt_rows(spark, sf001), m)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("from_json" in step for step in plan.splitlines()) == 1, plan
