Write the drifted feature tables of drift_simulation without a sort

Symptom: drift_simulation spilled while writing its tables. On 4.02 million feature rows (86 MB of Parquet, local[6], 5 GB heap) it spilled 13220 MB of memory and 1844 MB to disk.
Evidence: All of it came from the write stage. Spark sorts by partition columns before writing, so each task held 15 drifted copies of all its rows, up to 1510 MB.
Fix: Write one slot and strength at a time. Their columns are then constant, so Spark leaves the sort out and a row is written as soon as it is read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 939 -> 994 s, shuffle 0.00 -> 0.00 GB, spill 2.51 -> 0.00 GB, read 0.79 -> 3.28 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 872 -> 67 MB; at 6 GB of input CPU 4862 -> 4327 s, shuffle 0.00 -> 0.00 GB, spill 25.72 -> 0.00 GB, read 4.73 -> 19.68 GB, longest task 122 -> 39 s, peak JVM execution memory of a task 1208 -> 67 MB; with hot keys, at 1 GB of input CPU 1018 -> 935 s, shuffle 0.00 -> 0.00 GB, spill 2.51 -> 0.00 GB, read 0.79 -> 3.28 GB, longest task 47 -> 13 s, peak JVM execution memory of a task 872 -> 67 MB.

@@ -8,6 +8,7 @@ over a long ``(key, side, value)`` table; see :mod:`churnwatch.operators.psi`.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -258,8 +259,11 @@ def simulate_drift_into(spark: SparkSession, rows: DataFrame, model: ServingMode
     The drifted rows are kept as one feature table for each case, in
     ``<out_dir>/slot=<slot>/strength=<strength>``, for trials of the drift and training jobs.
     """
+    for i, (slot, strength) in enumerate(itertools.product(slots, strengths)):
+        # one case at a time: Spark sorts by partition columns that vary, and a task would hold its rows of all cases
+        case = drifted_rows(rows, (slot,), (strength,)).drop("original").withColumns({"slot": F.lit(slot), "strength": F.lit(float(strength))})
+        case.write.mode("append" if i else "overwrite").partitionBy("slot", "strength").parquet(out_dir)
     drifted = drifted_rows(rows, slots, strengths)
-    drifted.drop("original").write.mode("overwrite").partitionBy("slot", "strength").parquet(out_dir)
     at = lambda features: F.element_at(features, F.col("slot") + 1)
     current = drifted.select("slot", "strength", F.lit(P.CURRENT).alias("side"), at("features").alias("value"))
     baseline = rows.withColumn("slot", F.explode(F.array(*map(F.lit, slots)))).select(

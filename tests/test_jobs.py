@@ -1,5 +1,6 @@
 """End-to-end jobs: preparation, training, save and load, drift decisions, ingest and merge."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -327,3 +328,29 @@ def test_challenger_is_promoted_only_if_it_ranks_better(spark, tmp_path):
     assert [r["role"] for r in alone] == ["challenger"] and alone[0]["promote"]
     with pytest.raises(ValueError, match="can't read the stored feature table"):
         challenge(spark, table + "-missing", table, champion(1.0), "m")
+
+
+def test_drifted_tables_are_written_without_sorting_all_cases(spark, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from churnwatch.operators.registry import ServingModel
+    from churnwatch.plans.drift import simulate_drift_into
+
+    day = dt.date(2024, 1, 1)
+    given = [("a", day, 1.0, [0.0, 1.0]), ("a", day, 1.0, [0.0, 1.0]), (None, day, 0.0, [2.0, -3.0])]
+    rows = spark.createDataFrame(given, "customer_id string, snapshot_date date, churn double, features array<double>")
+    out, written, parquet = str(tmp_path / "drifted"), [], DataFrameWriter.parquet
+    rows.write.parquet(f"{out}/slot=9/strength=9.0")  # of an earlier run
+
+    def spy(writer, *args, **options):
+        written.append(writer._df)
+        return parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    result = simulate_drift_into(spark, rows, ServingModel("m", "1", 0.0, (1.0, 1.0)), out, (0, 1), (0.0, 0.5))
+    assert result.count() == 4
+    for table in written:  # what the writer adds for partition columns
+        assert "Sort" not in table.sortWithinPartitions("slot", "strength")._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted((r["slot"], r["strength"], r["customer_id"] or "", r["snapshot_date"], r["churn"], r["features"]) for r in spark.read.parquet(out).collect())
+    assert got == sorted((slot, d, c or "", s, y, [v + d * (i == slot) for i, v in enumerate(x)])
+                         for slot in (0, 1) for d in (0.0, 0.5) for c, s, y, x in given)
