Shuffle the scores of version_backtest twice instead of three times

Symptom: version_backtest wrote 306 MB of shuffle data and read 422 MB over 0.02 GB of input.
Evidence: All 7.6 million scores were shuffled to merge equal ones, then in curve order, then for their running sums. The first shuffle was also read twice, once to sample the order's bounds. It merged hardly any scores: 7613148 rows before, 7570740 after.
Fix: Put the scores in curve order first and count them there, since equal scores meet in one task anyway. Scores for each task go from 500,000 to 400,000, as sampled bounds deal them out less evenly; without that, the largest task's memory grew from 101 to 134 MB.
Effect: at 1 GB of input CPU 849 -> 804 s, shuffle 2.81 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4233 -> 3687 s, shuffle 17.54 -> 10.59 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 902 -> 866 s, shuffle 2.81 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -347,8 +347,8 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-#: A back-test gives each task about so many scores.
-SCORES_PER_TASK = 500_000
+#: A back-test gives each task about so many scores; with sampled range bounds, some tasks get a quarter more.
+SCORES_PER_TASK = 400_000
 
 
 def version_backtest(spark: SparkSession, data_dir: str, month=dt.date(2024, 11, 1), width: int = 23) -> DataFrame:
@@ -391,7 +391,7 @@ def version_backtest(spark: SparkSession, data_dir: str, month=dt.date(2024, 11,
                                     "label": np.repeat(pdf["label"].to_numpy(), k)})
 
     scored = rows.mapInPandas(score_all, "model int, score double, label double")
-    a = curves.areas(scored, ["model"], "score", "label", partitions=tasks if many else None)
+    a = curves.areas(scored, ["model"], "score", "label", partitions=tasks if many else None, few_ties=True)
     names = spark.createDataFrame([(i, m["model_name"], m["version"]) for i, m in enumerate(models)],
                                   "model int, model_name string, version string")
     return a.join(F.broadcast(names), "model").select(

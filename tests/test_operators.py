@@ -119,6 +119,20 @@ def test_curve_areas_match_brute_force_per_group(spark):
         assert abs(r["auc_roc"] - got[r["g"]]) < 0.002
 
 
+@pytest.mark.parametrize("partitions", [None, 5])
+def test_curve_points_are_the_same_when_few_ties_are_expected(spark, partitions):
+    rnd = random.Random(3)
+    rows = [(g, s, y) for g in (0, 1, None) for s in [0.5] * 60 + [round(rnd.random(), 2) for _ in range(60)] + [None, float("nan"), -0.0, 0.0]
+            for y in (1.0, 0.0, None)]
+    df = spark.createDataFrame(rows, "g int, score double, label double")
+
+    def points(few_ties):
+        return sorted(map(repr, curves.curve_points(df, ["g"], partitions=partitions, few_ties=few_ties).select("g", "score", "pos", "neg", "tp", "fp").collect()))
+
+    assert points(True) == points(False)
+    assert curves.areas(df.where("false"), ["g"], partitions=partitions, few_ties=True).collect() == []
+
+
 def test_tasks_of_a_curve_grow_with_its_partitions(spark):
     df = spark.range(6000).select((F.col("id") % 3).cast("int").alias("g"), (F.col("id") / 7).alias("score"), (F.col("id") % 2).cast("double").alias("label"))
     points = curves.curve_points(df, ["g"], partitions=60)

@@ -78,3 +78,17 @@ def test_scoring_parses_each_body_in_one_step(spark, sf001):
     scored = serving.scored_vectors(serving.first_receipt_rows(spark, sf001), m)
     plan = scored._jdf.queryExecution().optimizedPlan().toString()
     assert sum("from_json" in step for step in plan.splitlines()) == 1, plan
+
+
+def test_back_test_shuffles_scores_once_before_their_running_sums(spark, sf001, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def spy(df, *args, **options):
+        plans.append(_plan(df))
+        return checkpoint(df, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", spy)
+    model.version_backtest(spark, sf001)
+    after_scoring = plans[0].split("MapInPandas")[0]
+    assert len(plans) == 1 and after_scoring.count("Exchange") == 1, plans
