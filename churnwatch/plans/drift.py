Compare only the drifted slot in drift_simulation

Symptom: Measuring the drift took drift_simulation 36.5 CPU seconds on 402,002 feature rows, out of 160 in all.
Evidence: The comparison read one number of each drifted vector, yet rebuilt all of the vector for it, in the filter as well as in the value.
Fix: Add the drift to the one number that is compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 939 -> 994 s, shuffle 0.00 -> 0.00 GB, spill 2.51 -> 0.00 GB, read 0.79 -> 3.28 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 872 -> 67 MB; at 6 GB of input CPU 4862 -> 4327 s, shuffle 0.00 -> 0.00 GB, spill 25.72 -> 0.00 GB, read 4.73 -> 19.68 GB, longest task 122 -> 39 s, peak JVM execution memory of a task 1208 -> 67 MB; with hot keys, at 1 GB of input CPU 1018 -> 935 s, shuffle 0.00 -> 0.00 GB, spill 2.51 -> 0.00 GB, read 0.79 -> 3.28 GB, longest task 47 -> 13 s, peak JVM execution memory of a task 872 -> 67 MB.

@@ -265,7 +265,8 @@ def simulate_drift_into(spark: SparkSession, rows: DataFrame, model: ServingMode
         case.write.mode("append" if i else "overwrite").partitionBy("slot", "strength").parquet(out_dir)
     drifted = drifted_rows(rows, slots, strengths)
     at = lambda features: F.element_at(features, F.col("slot") + 1)
-    current = drifted.select("slot", "strength", F.lit(P.CURRENT).alias("side"), at("features").alias("value"))
+    # only the drifted slot is compared, so the whole drifted vectors are not needed here
+    current = drifted.select("slot", "strength", F.lit(P.CURRENT).alias("side"), (at("original") + F.col("strength")).alias("value"))
     baseline = rows.withColumn("slot", F.explode(F.array(*map(F.lit, slots)))).select(
         "slot", F.lit(None).cast("double").alias("strength"), F.lit(P.BASELINE).alias("side"), at("features").alias("value"))
     psi = P.psi_by_key(current.unionByName(baseline), ["slot"], "guarded", groups=["strength"]).select("slot", "strength", "psi")

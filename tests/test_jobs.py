@@ -354,3 +354,19 @@ def test_drifted_tables_are_written_without_sorting_all_cases(spark, tmp_path, m
     got = sorted((r["slot"], r["strength"], r["customer_id"] or "", r["snapshot_date"], r["churn"], r["features"]) for r in spark.read.parquet(out).collect())
     assert got == sorted((slot, d, c or "", s, y, [v + d * (i == slot) for i, v in enumerate(x)])
                          for slot in (0, 1) for d in (0.0, 0.5) for c, s, y, x in given)
+
+
+def test_drift_of_a_slot_is_measured_without_rebuilding_vectors(spark, tmp_path, monkeypatch):
+    from churnwatch.operators.registry import ServingModel
+
+    compared, psi_by_key = [], drift.P.psi_by_key
+
+    def spy(values, *args, **options):
+        compared.append(values._jdf.queryExecution().optimizedPlan().toString())
+        return psi_by_key(values, *args, **options)
+
+    monkeypatch.setattr(drift.P, "psi_by_key", spy)
+    rows = spark.createDataFrame([(1.0, [0.0, 1.0]), (0.0, [2.0, -3.0])], "churn double, features array<double>")
+    got = drift.simulate_drift_into(spark, rows, ServingModel("m", "1", 0.0, (1.0, 1.0)), str(tmp_path / "drifted"), (1,), (0.0, 9.0)).collect()
+    assert len(compared) == 1 and "transform(" not in compared[0]
+    assert {r["strength"]: r["retrain"] for r in got} == {0.0: False, 9.0: True}
